@@ -16,6 +16,37 @@ FEATURE_WEIGHTS = ("exchange_weight", "party_weight", "country_weight", "currenc
 FEATURE_NAMES = ("exchange", "party", "country", "currency")
 
 
+# Field of a text-field struct that receives any value that is not a JSON object.
+CORRUPT = "_corrupt_record"
+
+
+def text_fields(value: Column, names) -> Column:
+    """Struct of the named top-level fields as text, parsed in one streaming pass.
+
+    Strings come back as sent, numbers and booleans as their literal text,
+    JSON null and absent keys as NULL.  A value that is not a JSON object
+    (truncated text, arrays, numbers, bare strings) fills ``_corrupt_record``
+    instead; NULL and empty values give a NULL struct.
+    """
+    fields = ", ".join(f"`{n}`: string" for n in list(names) + [CORRUPT])
+    return F.from_json(value, f"struct<{fields}>")
+
+
+def is_object_struct(fields: Column) -> Column:
+    """True when ``text_fields`` parsed a JSON object."""
+    return fields.isNotNull() & fields[CORRUPT].isNull()
+
+
+def once(expr: Column, name: str) -> Column:
+    """``expr`` evaluated once per row, as a column named ``name``.
+
+    A one-element explode is a generator, and filters on its output are not
+    pushed below it, so an expensive parse is not copied into the filter and
+    run twice.
+    """
+    return F.explode(F.array(expr)).alias(name)
+
+
 def parse_json(value: Column) -> Column:
     """VARIANT of the text, or NULL when it is not valid JSON."""
     return F.try_parse_json(value)
@@ -116,3 +147,12 @@ def utc_iso_millis(ts: Column) -> Column:
         two(idiv(of_day, 60_000) % 60), F.lit(":"),
         two(idiv(of_day, 1000) % 60), F.lit("."),
         F.lpad((of_day % 1000).cast("string"), 3, "0"), F.lit("Z"))
+
+
+def present_only(items: list[Column]) -> Column:
+    """Array of the non-NULL items, in order.
+
+    ``array_except`` against a NULL drops the NULLs and keeps order; it is
+    code-generated, unlike a lambda filter.  Items must be distinct.
+    """
+    return F.array_except(F.array(*items), F.array(F.lit(None).cast("string")))

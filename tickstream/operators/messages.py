@@ -40,25 +40,50 @@ def on_topic(messages: DataFrame, topic: str = TRADE_TOPIC) -> DataFrame:
 
 
 def with_json(messages: DataFrame) -> DataFrame:
-    """Adds ``j``, the parsed VARIANT of ``value`` (NULL when not valid JSON)."""
-    return messages.withColumn("j", J.parse_json(F.col("value")))
+    """Adds ``j``, the parsed VARIANT of ``value`` (NULL when not valid JSON).
+
+    Used where the JSON kind of a field matters (string or number); the
+    plain field readers below use the cheaper ``text_fields`` parse.
+    """
+    return messages.select("*", J.once(J.parse_json(F.col("value")), "j"))
 
 
 def trade_objects(messages: DataFrame, topic: str = TRADE_TOPIC) -> DataFrame:
-    """Messages of the topic whose value parses as a JSON object, with ``j``."""
+    """Messages of the topic whose value parses as a JSON object, with VARIANT ``j``."""
     return with_json(on_topic(messages, topic)).filter(J.is_object(F.col("j")))
 
 
+def trade_fields(messages: DataFrame, names, topic: str = TRADE_TOPIC) -> DataFrame:
+    """JSON-object messages of the topic with struct ``t`` of the named fields as text."""
+    msgs = on_topic(messages, topic).select("*", J.once(J.text_fields(F.col("value"), names), "t"))
+    return msgs.filter(J.is_object_struct(F.col("t")))
+
+
 def batch_time(ts: str = "arrival_time", seconds: int = BATCH_SECONDS) -> Column:
     return J.floor_time(F.col(ts), seconds)
 
 
-def features_of(j: Column, weights=J.FEATURE_WEIGHTS) -> Column:
-    return F.array(*[J.field_number(j, w) for w in weights])
+def number(text: Column) -> Column:
+    """A double from numeric text (a JSON number's text included), else NULL."""
+    return text.try_cast("double")
+
 
+def whole(text: Column) -> Column:
+    """A bigint from numeric text that holds a whole number, else NULL."""
+    as_double = text.try_cast("double")
+    return F.coalesce(text.try_cast("bigint"),
+                      F.when(as_double == F.floor(as_double), as_double.try_cast("bigint")))
 
-def _all_present(features: Column) -> Column:
-    return F.forall(features, lambda x: x.isNotNull())
+
+def features_of(t: Column, weights=J.FEATURE_WEIGHTS) -> Column:
+    return F.array(*[number(t[w]) for w in weights])
+
+
+def all_present(t: Column, weights=J.FEATURE_WEIGHTS) -> Column:
+    cond = F.lit(True)
+    for w in weights:
+        cond = cond & number(t[w]).isNotNull()
+    return cond
 
 
 def feature_vectors(messages: DataFrame, weights=J.FEATURE_WEIGHTS,
@@ -68,26 +93,24 @@ def feature_vectors(messages: DataFrame, weights=J.FEATURE_WEIGHTS,
     ``features`` holds the four weights as doubles in exchange, party,
     country, currency order; price is not a feature.  A message missing a
     weight, or with one that is neither a number nor numeric text, gives no
-    row.  ``keep`` names extra JSON text fields to carry (for example the
+    row.  ``keep`` names extra JSON fields to carry as text (for example the
     weight texts that labels are decoded from).
     """
-    objs = trade_objects(messages)
-    cols = [F.col("msg_id"), batch_time().alias("batch_time"),
-            features_of(F.col("j"), weights).alias("features")]
-    cols += [J.field_text(F.col("j"), k).alias(k) for k in keep]
-    return objs.select(*cols).filter(_all_present(F.col("features")))
+    t = F.col("t")
+    objs = trade_fields(messages, list(weights) + [k for k in keep if k not in weights])
+    cols = [F.col("msg_id"), batch_time().alias("batch_time"), features_of(t, weights).alias("features")]
+    cols += [t[k].alias(k) for k in keep]
+    return objs.filter(all_present(t, weights)).select(*cols)
 
 
 def parse_trades(messages: DataFrame) -> DataFrame:
     """Typed trade rows of the trade topic; non-object messages are dropped."""
-    j = F.col("j")
-    return trade_objects(messages).select(
-        "msg_id",
-        J.iso_timestamp(J.field_text(j, "trade_time")).alias("trade_time"),
-        *[J.field_text(j, k).alias(k) for k in ("party", "counterparty", "symbol", "side",
-                                                  "currency")],
-        J.field_number(j, "price").alias("price"),
-        J.field_whole(j, "volume").alias("volume"),
+    names = ("trade_time", "party", "counterparty", "symbol", "side", "currency", "price", "volume")
+    t = F.col("t")
+    return trade_fields(messages, names).select(
+        "msg_id", J.iso_timestamp(t["trade_time"]).alias("trade_time"),
+        *[t[k].alias(k) for k in ("party", "counterparty", "symbol", "side", "currency")],
+        number(t["price"]).alias("price"), whole(t["volume"]).alias("volume"),
         F.size(F.json_object_keys("value")).alias("keys"))
 
 
@@ -97,36 +120,36 @@ def archive_rows(messages: DataFrame) -> DataFrame:
     Text fields and weight texts are kept exactly as sent; dates, times and
     numbers are converted, NULL when missing or not convertible.
     """
-    j = F.col("j")
-    return trade_objects(messages).select(
+    names = ("trade_date", "trade_time", "price", "volume") + LEG_TEXT_FIELDS + WEIGHT_FIELDS + MAXIMA_FIELDS
+    t = F.col("t")
+    return trade_fields(messages, names).select(
         "msg_id", "arrival_time",
-        J.field_text(j, "trade_date").try_cast("date").alias("trade_date"),
-        J.iso_timestamp(J.field_text(j, "trade_time")).alias("trade_time"),
-        *[J.field_text(j, k).alias(k) for k in LEG_TEXT_FIELDS],
-        J.field_number(j, "price").alias("price"),
-        J.field_whole(j, "volume").alias("volume"),
-        *[J.field_text(j, k).alias(k) for k in WEIGHT_FIELDS],
-        *[J.field_number(j, k).alias(k) for k in MAXIMA_FIELDS])
+        t["trade_date"].try_cast("date").alias("trade_date"),
+        J.iso_timestamp(t["trade_time"]).alias("trade_time"),
+        *[t[k].alias(k) for k in LEG_TEXT_FIELDS],
+        number(t["price"]).alias("price"), whole(t["volume"]).alias("volume"),
+        *[t[k].alias(k) for k in WEIGHT_FIELDS],
+        *[number(t[k]).alias(k) for k in MAXIMA_FIELDS])
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
-    """Trade-topic messages without a feature vector, with the first failed check."""
-    msgs = with_json(on_topic(messages))
-    j = F.col("j")
-    texts = [J.field_text(j, w) for w in J.FEATURE_WEIGHTS]
-    nums = [J.field_number(j, w) for w in J.FEATURE_WEIGHTS]
+    """Trade-topic messages without a feature vector, with the first failed check.
+
+    Only values that are not JSON objects are parsed a second time, to tell
+    invalid JSON from other JSON values.
+    """
+    t = F.col("t")
+    msgs = on_topic(messages).select(
+        "msg_id", "value", J.once(J.text_fields(F.col("value"), J.FEATURE_WEIGHTS), "t"))
     missing = F.lit(False)
-    for t in texts:
-        missing = missing | t.isNull()
-    bad = F.lit(False)
-    for n in nums:
-        bad = bad | n.isNull()
+    for w in J.FEATURE_WEIGHTS:
+        missing = missing | t[w].isNull()
     reason = (F.when(F.col("value").isNull(), "null")
               .when(F.col("value").rlike(r"^\s*$"), "empty")
-              .when(j.isNull(), "not_json")
-              .when(~J.is_object(j), "not_object")
+              .when(~J.is_object_struct(t) & J.parse_json(F.col("value")).isNull(), "not_json")
+              .when(~J.is_object_struct(t), "not_object")
               .when(missing, "missing_weight")
-              .when(bad, "bad_weight"))
+              .when(~all_present(t), "bad_weight"))
     return msgs.select("msg_id", reason.alias("reason"), "value").filter(F.col("reason").isNotNull())
 
 
@@ -135,16 +158,26 @@ def _kind(j: Column, key: str) -> Column:
 
 
 def validate_trades(messages: DataFrame) -> DataFrame:
-    """Violations of the declared trade spec for every trade message, in spec order."""
+    """Violations of the declared trade spec for every trade message, in spec order.
+
+    Each field's JSON kind and text are projected once; the checks then read
+    those columns, which keeps the per-row work to one lookup per field.
+    """
     j = F.col("j")
+    fields = MANDATORY_FIELDS + OPTIONAL_FIELDS
+    staged = trade_objects(messages).select(
+        "msg_id", *[_kind(j, f).alias(f"k_{f}") for f in fields],
+        *[J.field_text(j, f).alias(f"t_{f}") for f in ("trade_date", "trade_time", "side")],
+        *[(J.field_text(j, f) == "").alias(f"e_{f}") for f in MANDATORY_FIELDS])
     checks = []
     for name in MANDATORY_FIELDS:
-        kind = _kind(j, name)
-        text = J.field_text(j, name)
-        missing = kind.isNull() | (kind == "VOID") | ((kind == "STRING") & (text == ""))
+        kind = F.col(f"k_{name}")
+        missing = kind.isNull() | (kind == "VOID") | ((kind == "STRING") & F.col(f"e_{name}"))
         if name == "trade_date":
+            text = F.col("t_trade_date")
             bad = (kind != "STRING") | ~text.rlike(r"^\d{4}-\d{2}-\d{2}$") | text.try_cast("date").isNull()
         elif name == "trade_time":
+            text = F.col("t_trade_time")
             bad = (kind != "STRING") | ~text.rlike(
                 r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?Z$") | J.iso_timestamp(text).isNull()
         elif name == "price":
@@ -153,21 +186,17 @@ def validate_trades(messages: DataFrame) -> DataFrame:
             bad = ~((kind == "BIGINT") | kind.rlike(r"^DECIMAL\(\d+,0\)$"))
         else:
             bad = kind != "STRING"
-        checks.append(F.when(missing, F.lit(f"missing:{name}"))
-                      .when(bad, F.lit(f"type:{name}")))
-    side_kind = _kind(j, "side")
-    side_text = J.field_text(j, "side")
-    side_present = side_kind.isNotNull() & (side_kind != "VOID") & \
-        ~((side_kind == "STRING") & (side_text == ""))
-    checks.append(F.when(side_present & ~((side_kind == "STRING") & side_text.isin("B", "S")),
+        checks.append(F.when(missing, F.lit(f"missing:{name}")).when(bad, F.lit(f"type:{name}")))
+    side_kind = F.col("k_side")
+    side_present = side_kind.isNotNull() & (side_kind != "VOID") & ~((side_kind == "STRING") & F.col("e_side"))
+    checks.append(F.when(side_present & ~((side_kind == "STRING") & F.col("t_side").isin("B", "S")),
                          F.lit("side")))
     for name in OPTIONAL_FIELDS:
-        kind = _kind(j, name)
+        kind = F.col(f"k_{name}")
         checks.append(F.when(kind.isNotNull() & (kind != "VOID") & (kind != "STRING"),
                              F.lit(f"type:{name}")))
-    violations = F.array_compact(F.array(*checks))
-    return trade_objects(messages).select(
-        "msg_id", (F.size(violations) == 0).alias("valid"), violations.alias("violations"))
+    out = staged.select("msg_id", J.present_only(checks).alias("violations"))
+    return out.select("msg_id", (F.size("violations") == 0).alias("valid"), "violations")
 
 
 def decode_labels(messages: DataFrame) -> DataFrame:
@@ -183,8 +212,8 @@ def decode_labels(messages: DataFrame) -> DataFrame:
 def late_audit(messages: DataFrame, watermark_seconds: int = 30,
                seconds: int = BATCH_SECONDS) -> DataFrame:
     """Per UTC trade day: how late legs arrive after their trade time."""
-    legs = trade_objects(messages).select(
-        "arrival_time", J.iso_timestamp(J.field_text(F.col("j"), "trade_time")).alias("tt")) \
+    legs = trade_fields(messages, ("trade_time",)).select(
+        "arrival_time", J.iso_timestamp(F.col("t")["trade_time"]).alias("tt")) \
         .filter(F.col("tt").isNotNull())
     lag = (F.unix_micros("arrival_time") - F.unix_micros("tt")) / F.lit(1e6)
     legs = legs.select(J.utc_date(F.col("tt")).alias("trade_date"), lag.alias("lag"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.functions.codes import bucket_currency, char_code_id, id_number, weight_text
-from tickstream.functions.jsonfields import utc_date, utc_iso_millis
+from tickstream.functions.jsonfields import present_only, utc_date, utc_iso_millis
 
 BANK_COLUMNS = ("bank_key", "name", "country", "city", "branch", "swift")
 ORPHAN_REASONS = ("party_missing", "party_unusable", "counterparty_missing",
@@ -164,7 +164,7 @@ def orphans(executions: DataFrame, banks: DataFrame, symbols: DataFrame) -> Data
     for role, flag in (("party", "p_ok"), ("counterparty", "c_ok"), ("symbol", "s_ok")):
         checks.append(F.when(F.col(flag).isNull(), F.lit(f"{role}_missing")))
         checks.append(F.when(F.col(flag) == F.lit(False), F.lit(f"{role}_unusable")))
-    reasons = F.array_compact(F.array(*checks))
+    reasons = present_only(checks)
     return ex.select("trade_id", reasons.alias("reasons")).filter(F.size("reasons") > 0)
 
 

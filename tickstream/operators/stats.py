@@ -29,9 +29,10 @@ def feature_stats(vectors: DataFrame, by: str = "batch_time", nonzero: bool = Fa
 
 def batch_counts(messages: DataFrame, seconds: int = M.BATCH_SECONDS) -> DataFrame:
     """Trade-topic messages received per arrival batch and how many gave a vector."""
-    msgs = M.with_json(M.on_topic(messages))
-    j = F.col("j")
-    has_vector = J.is_object(j) & F.forall(M.features_of(j), lambda x: x.isNotNull())
+    msgs = M.on_topic(messages).select(
+        "arrival_time", J.once(J.text_fields(F.col("value"), J.FEATURE_WEIGHTS), "t"))
+    t = F.col("t")
+    has_vector = F.coalesce(J.is_object_struct(t) & M.all_present(t), F.lit(False))
     return msgs.groupBy(M.batch_time(seconds=seconds).alias("batch_time")).agg(
         F.count(F.lit(1)).alias("received"), F.count_if(has_vector).alias("vectors")) \
         .withColumn("dropped", F.col("received") - F.col("vectors"))
@@ -45,10 +46,10 @@ def batch_summary(messages: DataFrame, seconds: int = M.BATCH_SECONDS) -> DataFr
     same grouped aggregation.  Means and variances are NULL for a batch with
     no vector.
     """
-    msgs = M.with_json(M.on_topic(messages))
-    j = F.col("j")
-    feats = M.features_of(j)
-    vec = F.when(J.is_object(j) & F.forall(feats, lambda x: x.isNotNull()), feats)
+    msgs = M.on_topic(messages).select(
+        "arrival_time", J.once(J.text_fields(F.col("value"), J.FEATURE_WEIGHTS), "t"))
+    t = F.col("t")
+    vec = F.when(J.is_object_struct(t) & M.all_present(t), M.features_of(t))
     rows = msgs.select(M.batch_time(seconds=seconds).alias("batch_time"), vec.alias("features"))
     f = F.col("features")
     aggs = [F.count(F.lit(1)).alias("received"), F.count("features").alias("vectors")]

@@ -1,0 +1,124 @@
+"""Streaming k-means: one model carried across arrival batches.
+
+For each batch in time order, every vector goes to the nearest current
+centre; then, with decay a, a cluster of weight n and centre c that received
+m vectors of sum s becomes n' = a n + m and c' = (a n c + s) / n' (c is kept
+when n' is 0).  A half-life h gives a = 0.5 ** (1 / h).
+
+Batches depend on each other only through the model, which is k centres and
+k weights.  Vectors are cut into chunks of consecutive batches (boundaries
+from quantiles of the batch time, so a batch is never split); each chunk is
+folded in one executor task with numpy, starting from the model the previous
+chunk ended with.  Only the model (k rows) passes through the driver between
+chunks, and every chunk's output is written under the checkpoint root.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickstream.operators.clustering import standin_centres
+from tickstream.session import run_folder
+
+CHUNK_ROWS = 2_000_000
+FOLD_SCHEMA = ("kind string, msg_id bigint, batch_time timestamp, cluster int, after int, "
+               "centre array<double>, weight double")
+
+
+def decay_factor(decay: float = 1.0, half_life: float | None = None) -> float:
+    return 0.5 ** (1.0 / half_life) if half_life else decay
+
+
+def initial_model(vectors: DataFrame, k: int) -> dict:
+    """The first k distinct vectors of the earliest batch, each of weight 0."""
+    first = vectors.agg(F.min("batch_time")).first()[0]
+    if first is None:
+        return {"centres": [], "weights": []}
+    rows = standin_centres(vectors.filter(F.col("batch_time") == F.lit(first)), k) \
+        .orderBy("cluster").collect()
+    return {"centres": [list(r.centre) for r in rows], "weights": [0.0] * len(rows)}
+
+
+def _fold_task(model_json: str, decay: float):
+    """mapInPandas body: fold the task's batches in time order from ``model``."""
+    def run(frames):
+        import numpy as np
+        import pandas as pd
+
+        model = json.loads(model_json)
+        centres = np.array(model["centres"], dtype=float).reshape(len(model["centres"]), -1)
+        weights = np.array(model["weights"], dtype=float)
+        parts = [p for p in frames if len(p)]
+        empty = pd.DataFrame({"kind": [], "msg_id": [], "batch_time": [], "cluster": [], "after": [],
+                              "centre": [], "weight": []})
+        if parts and len(centres):
+            pdf = pd.concat(parts).sort_values(["batch_time", "msg_id"], kind="stable")
+            xs = np.stack(pdf["features"].to_numpy()).astype(float)
+            times = pdf["batch_time"].to_numpy()
+            ids = pdf["msg_id"].to_numpy()
+            starts = np.flatnonzero(np.r_[True, times[1:] != times[:-1]])
+            ends = np.r_[starts[1:], len(times)]
+            before = np.empty(len(xs), dtype=np.int32)
+            after = np.empty(len(xs), dtype=np.int32)
+            snaps = []
+            k = len(centres)
+            for s, e in zip(starts, ends):
+                xb = xs[s:e]
+                near = ((xb[:, None, :] - centres[None, :, :]) ** 2).sum(-1).argmin(1)
+                m = np.bincount(near, minlength=k).astype(float)
+                sums = np.zeros_like(centres)
+                np.add.at(sums, near, xb)
+                new_w = decay * weights + m
+                live = new_w > 0
+                centres[live] = (decay * weights[live, None] * centres[live] + sums[live]) / new_w[live, None]
+                weights = new_w
+                before[s:e] = near
+                after[s:e] = ((xb[:, None, :] - centres[None, :, :]) ** 2).sum(-1).argmin(1)
+                for c in range(k):
+                    snaps.append(("c", None, times[s], c, None, centres[c].tolist(), float(weights[c])))
+            yield pd.DataFrame({"kind": "v", "msg_id": ids, "batch_time": times, "cluster": before,
+                                "after": after, "centre": None, "weight": np.nan})
+            if snaps:
+                yield pd.DataFrame(snaps, columns=list(empty.columns))
+        yield pd.DataFrame([("s", None, None, c, None, centres[c].tolist(), float(weights[c]))
+                            for c in range(len(centres))], columns=list(empty.columns))
+    return run
+
+
+def fold(vectors: DataFrame, model: dict, decay: float = 1.0, chunk_rows: int = CHUNK_ROWS,
+         folder: str | None = None) -> tuple[DataFrame, dict]:
+    """Apply every batch of ``vectors`` (msg_id, batch_time, features) in time order.
+
+    Returns the fold output (``kind`` 'v' rows: each vector's cluster at
+    assignment and after its batch's update; 'c' rows: the centres after
+    each batch) and the final model.
+    """
+    spark = vectors.sparkSession
+    folder = folder or run_folder(spark, "streaming-kmeans")
+    vec = vectors.select("msg_id", "batch_time", "features")
+    n = vec.count()
+    chunks = max(1, math.ceil(n / chunk_rows))
+    micros = F.unix_micros("batch_time")
+    bounds: list[float] = []
+    if chunks > 1:
+        bounds = sorted(set(vec.select(micros.alias("t")).approxQuantile(
+            "t", [i / chunks for i in range(1, chunks)], 0.001)))
+    chunk = F.lit(0)
+    for b in bounds:
+        chunk = chunk + F.when(micros >= F.lit(int(b)), 1).otherwise(0)
+    keyed = vec.withColumn("_chunk", chunk)
+    for c in range(len(bounds) + 1):
+        part = keyed.filter(F.col("_chunk") == c).drop("_chunk").coalesce(1)
+        out = part.mapInPandas(_fold_task(json.dumps(model), decay), FOLD_SCHEMA)
+        path = f"{folder}/chunk={c}"
+        out.write.mode("overwrite").parquet(path)
+        state = spark.read.parquet(path).filter(F.col("kind") == "s").orderBy("cluster").collect()
+        if state:
+            model = {"centres": [list(r.centre) for r in state], "weights": [r.weight for r in state]}
+    result = spark.read.parquet(folder).drop("chunk") if n else \
+        spark.createDataFrame([], FOLD_SCHEMA)
+    return result, model
