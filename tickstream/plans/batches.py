@@ -246,3 +246,35 @@ def infer_trade_schema(spark: SparkSession, base: str) -> DataFrame:
 def report_feed_reader(spark: SparkSession, base: str) -> DataFrame:
     """Published batch reports read back, skipping non-JSON traffic and repeats."""
     return M.report_feed(_messages(spark, base))
+
+
+# A top-k report over the stored trades: the ten most traded symbols.
+DEFAULT_TRADES_SQL = """
+SELECT symbol, count(*) AS legs, round(avg(try_cast(price AS double)), 4) AS avg_price,
+       sum(try_cast(volume AS bigint)) AS volume
+FROM trades GROUP BY symbol ORDER BY legs DESC, symbol"""
+
+
+def json_table_sql_sample(spark: SparkSession, base: str, sql: str = DEFAULT_TRADES_SQL,
+                          name: str = "trades", folder: str | None = None) -> DataFrame:
+    """Store the trade messages as JSON lines, load them as a named table with an
+    inferred schema, run a user's SQL over it and show ten rows."""
+    folder = folder or run_folder(spark, "json_trades")
+    values = M.trade_fields(_messages(spark, base), ()).select("value")
+    values.write.mode("overwrite").text(f"{folder}/trades_json")
+    spark.read.json(f"{folder}/trades_json").createOrReplaceTempView(name)
+    return spark.sql(sql).limit(10)
+
+
+def labeled_trade_points(spark: SparkSession, base: str) -> DataFrame:
+    """A numeric label paired with numeric trade features, for regression and
+    streaming tests: label = the category's character-code id as a number;
+    features = party, counterparty and currency weights."""
+    from tickstream.functions.codes import char_code_id, id_number
+
+    names = ("category", "party_weight", "counterparty_weight", "currency_weight")
+    t = F.col("t")
+    weights = names[1:]
+    pts = M.trade_fields(_messages(spark, base), names).filter(M.all_present(t, weights))
+    return pts.select("msg_id", id_number(char_code_id(t["category"])).alias("label"),
+                      M.features_of(t, weights).alias("features"))
