@@ -18,9 +18,8 @@ def data_dir(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("tickstream-tests", master="local[8]",
-                            conf={"spark.sql.shuffle.partitions": "8"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tickstream-test-"))
+                            conf={"spark.sql.shuffle.partitions": "8"},
+                            checkpoint_dir=tempfile.mkdtemp(prefix="tickstream-test-"))
     yield session
     session.stop()
 

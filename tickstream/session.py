@@ -22,11 +22,18 @@ DEFAULT_CONF = {
 
 
 def build_session(app: str = "tickstream", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the tickstream defaults applied."""
+                  conf: dict[str, str] | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the tickstream defaults applied.
+
+    ``checkpoint_dir`` sets ``spark.checkpoint.dir`` (a static setting, so
+    only at build time) for sessions that do not get it from the cluster.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -48,8 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = jdir.get()
     if not root:
         root = tempfile.mkdtemp(prefix="tickstream-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
