@@ -16,6 +16,9 @@ CASES = [
     (B.late_trade_audit, B.LATE_TRADE_AUDIT_SQL, ["trade_date"]),
     (B.token_counts, B.TOKEN_COUNTS_SQL, ["batch_time", "token"]),
     (B.dedupe_trade_messages, B.DEDUPE_TRADE_MESSAGES_SQL, ["msg_id"]),
+    (B.decode_weight_labels, B.DECODE_WEIGHT_LABELS_SQL, ["msg_id"]),
+    (B.validate_trade_legs, B.VALIDATE_TRADE_LEGS_SQL, ["msg_id"]),
+    (B.leg_pair_check, B.LEG_PAIR_CHECK_SQL, ["msg_id"]),
 ]
 
 

@@ -59,6 +59,29 @@ def trade_fields(messages: DataFrame, names, topic: str = TRADE_TOPIC) -> DataFr
     return msgs.filter(J.is_object_struct(F.col("t")))
 
 
+def kind_fields(messages: DataFrame, names, topic: str = TRADE_TOPIC) -> DataFrame:
+    """JSON-object messages of the topic with struct ``v`` of the named fields as VARIANTs.
+
+    One streaming parse builds only the named fields; their JSON kinds
+    (string, number, boolean, null) stay visible for checks that need them.
+    """
+    schema = ", ".join(f"`{n}`: variant" for n in names) + f", `{J.CORRUPT}`: string"
+    msgs = on_topic(messages, topic).select(
+        "*", J.once(F.from_json(F.col("value"), f"struct<{schema}>"), "v"))
+    return msgs.filter(J.is_object_struct(F.col("v")))
+
+
+def vkind(v: Column, key: str) -> Column:
+    """JSON kind of a VARIANT field: STRING, BIGINT, DECIMAL(..), DOUBLE, BOOLEAN,
+    OBJECT<..>, ARRAY<..>, VOID for JSON null; NULL when absent."""
+    return F.schema_of_variant(v[key])
+
+
+def vtext(v: Column, key: str) -> Column:
+    """Text of a VARIANT field: strings as sent, numbers and booleans as text."""
+    return F.try_variant_get(v[key], "$", "string")
+
+
 def batch_time(ts: str = "arrival_time", seconds: int = BATCH_SECONDS) -> Column:
     return J.floor_time(F.col(ts), seconds)
 
@@ -163,12 +186,12 @@ def validate_trades(messages: DataFrame) -> DataFrame:
     Each field's JSON kind and text are projected once; the checks then read
     those columns, which keeps the per-row work to one lookup per field.
     """
-    j = F.col("j")
+    v = F.col("v")
     fields = MANDATORY_FIELDS + OPTIONAL_FIELDS
-    staged = trade_objects(messages).select(
-        "msg_id", *[_kind(j, f).alias(f"k_{f}") for f in fields],
-        *[J.field_text(j, f).alias(f"t_{f}") for f in ("trade_date", "trade_time", "side")],
-        *[(J.field_text(j, f) == "").alias(f"e_{f}") for f in MANDATORY_FIELDS])
+    staged = kind_fields(messages, fields).select(
+        "msg_id", *[vkind(v, f).alias(f"k_{f}") for f in fields],
+        *[vtext(v, f).alias(f"t_{f}") for f in ("trade_date", "trade_time", "side")],
+        *[(vtext(v, f) == "").alias(f"e_{f}") for f in MANDATORY_FIELDS])
     checks = []
     for name in MANDATORY_FIELDS:
         kind = F.col(f"k_{name}")
@@ -200,13 +223,17 @@ def validate_trades(messages: DataFrame) -> DataFrame:
 
 
 def decode_labels(messages: DataFrame) -> DataFrame:
-    """Labels decoded from the four feature weight texts of each trade message."""
-    j = F.col("j")
+    """Labels decoded from the four feature weight texts of each trade message.
+
+    Only weights sent as JSON strings are decoded; numbers, nulls and absent
+    weights give NULL.
+    """
+    v = F.col("v")
     cols = []
     for w, name in zip(J.FEATURE_WEIGHTS, J.FEATURE_NAMES):
-        text = F.when(_kind(j, w) == "STRING", J.field_text(j, w))
+        text = F.when(vkind(v, w) == "STRING", vtext(v, w))
         cols.append(decode_weight(text).alias(f"{name}_label"))
-    return trade_objects(messages).select("msg_id", *cols)
+    return kind_fields(messages, J.FEATURE_WEIGHTS).select("msg_id", *cols)
 
 
 def late_audit(messages: DataFrame, watermark_seconds: int = 30,
@@ -254,8 +281,8 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
 
 def _value_key(j: Column, key: str) -> Column:
     """A comparable key for a JSON value: kind-tagged, numbers by their double."""
-    kind = _kind(j, key)
-    text = J.field_text(j, key)
+    kind = vkind(j, key)
+    text = vtext(j, key)
     num = text.try_cast("double")
     return (F.when(kind == "STRING", F.concat(F.lit("s:"), text))
             .when(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"),
@@ -273,15 +300,16 @@ def leg_pair_check(messages: DataFrame) -> DataFrame:
     counterparty with the opposite side is positive.  Only counts are
     shuffled, so a heavily repeated execution costs no more than one row.
     """
-    j = F.col("j")
-    legs = trade_objects(messages).select(
+    j = F.col("v")
+    names = ("party", "counterparty", "symbol", "side", "trade_time", "price", "volume")
+    legs = kind_fields(messages, names).select(
         "msg_id",
-        J.field_text(j, "party").alias("party"),
-        J.field_text(j, "counterparty").alias("counterparty"),
-        J.field_text(j, "symbol").alias("symbol"),
-        J.field_text(j, "side").alias("side"),
-        F.when(_kind(j, "side") == "STRING", J.field_text(j, "side")).alias("side_s"),
-        F.when(_kind(j, "trade_time") == "STRING", J.field_text(j, "trade_time")).alias("k_tt"),
+        vtext(j, "party").alias("party"),
+        vtext(j, "counterparty").alias("counterparty"),
+        vtext(j, "symbol").alias("symbol"),
+        vtext(j, "side").alias("side"),
+        F.when(vkind(j, "side") == "STRING", vtext(j, "side")).alias("side_s"),
+        F.when(vkind(j, "trade_time") == "STRING", vtext(j, "trade_time")).alias("k_tt"),
         _value_key(j, "symbol").alias("k_sym"),
         _value_key(j, "price").alias("k_price"),
         _value_key(j, "volume").alias("k_vol"),

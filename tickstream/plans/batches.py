@@ -179,8 +179,10 @@ def validate_trade_legs(spark: SparkSession, base: str, quarantine: str | None =
 
     Rows with violations are also written to a quarantine table.
     """
-    rows = M.validate_trades(_messages(spark, base))
-    path = quarantine or f"{run_folder(spark, 'quarantine')}/invalid_trade_legs"
+    folder = run_folder(spark, "validation")
+    M.validate_trades(_messages(spark, base)).write.parquet(f"{folder}/checked")
+    rows = spark.read.parquet(f"{folder}/checked")
+    path = quarantine or f"{folder}/invalid_trade_legs"
     rows.filter(~F.col("valid")).write.mode("append").parquet(path)
     return rows
 
@@ -278,3 +280,85 @@ def labeled_trade_points(spark: SparkSession, base: str) -> DataFrame:
     pts = M.trade_fields(_messages(spark, base), names).filter(M.all_present(t, weights))
     return pts.select("msg_id", id_number(char_code_id(t["category"])).alias("label"),
                       M.features_of(t, weights).alias("features"))
+
+
+def _jtext(f: str) -> str:
+    return f"json_extract_string(value, '$.{f}')"
+
+
+def _jtype(f: str) -> str:
+    return f"json_type(value, '$.{f}')"
+
+
+def _decode_sql(f: str) -> str:
+    t = _jtext(f)
+    d = f"substr({t}, 3)"
+    return f"""CASE WHEN {_jtype(f)} IS DISTINCT FROM 'VARCHAR' THEN NULL
+     WHEN {t} = '0.00000000001' THEN ''
+     WHEN NOT regexp_full_match({t}, '0\\.[0-9]*') THEN NULL
+     WHEN {t} = '0.' THEN 'OTHER'
+     ELSE array_to_string(list_transform(
+       regexp_extract_all(lpad({d}, CAST(ceil(length({d}) / 3) * 3 AS INTEGER), '0'), '[0-9]{{3}}'),
+       lambda g: chr(CAST(g AS INTEGER))), '') END"""
+
+
+DECODE_WEIGHT_LABELS_SQL = "WITH " + OBJECTS_CTE + " SELECT msg_id, " + ", ".join(
+    f"{_decode_sql(w)} AS {n}_label" for w, n in zip(J.FEATURE_WEIGHTS, J.FEATURE_NAMES)) + " FROM objs"
+
+
+def _validate_sql() -> str:
+    checks = []
+    for f in M.MANDATORY_FIELDS:
+        ty, tx = _jtype(f), _jtext(f)
+        missing = f"({ty} IS NULL OR {ty} = 'NULL' OR ({ty} = 'VARCHAR' AND {tx} = ''))"
+        if f == "trade_date":
+            bad = (f"({ty} <> 'VARCHAR' OR NOT regexp_full_match({tx}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                   f"OR TRY_CAST({tx} AS DATE) IS NULL)")
+        elif f == "trade_time":
+            bad = (f"({ty} <> 'VARCHAR' OR NOT regexp_full_match({tx}, "
+                   f"'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{3}})?Z') "
+                   f"OR TRY_CAST(replace(replace({tx}, 'T', ' '), 'Z', '') AS TIMESTAMP) IS NULL)")
+        elif f == "price":
+            bad = f"({ty} NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT'))"
+        elif f == "volume":
+            bad = f"({ty} NOT IN ('BIGINT', 'UBIGINT', 'HUGEINT'))"
+        else:
+            bad = f"({ty} <> 'VARCHAR')"
+        checks.append(f"CASE WHEN {missing} THEN 'missing:{f}' WHEN {bad} THEN 'type:{f}' END")
+    sty, stx = _jtype("side"), _jtext("side")
+    checks.append(f"CASE WHEN {sty} IS NOT NULL AND {sty} <> 'NULL' AND NOT ({sty} = 'VARCHAR' AND {stx} = '') "
+                  f"AND NOT ({sty} = 'VARCHAR' AND {stx} IN ('B', 'S')) THEN 'side' END")
+    for f in M.OPTIONAL_FIELDS:
+        ty = _jtype(f)
+        checks.append(f"CASE WHEN {ty} IS NOT NULL AND {ty} <> 'NULL' AND {ty} <> 'VARCHAR' THEN 'type:{f}' END")
+    arr = "list_filter([" + ",\n  ".join(checks) + "], lambda x: x IS NOT NULL)"
+    return "WITH " + OBJECTS_CTE + f", v AS (SELECT msg_id, {arr} AS violations FROM objs) " \
+        "SELECT msg_id, len(violations) = 0 AS valid, violations FROM v"
+
+
+VALIDATE_TRADE_LEGS_SQL = _validate_sql()
+
+
+def _value_key_sql(f: str) -> str:
+    ty, tx = _jtype(f), _jtext(f)
+    return (f"CASE WHEN {ty} = 'VARCHAR' THEN 's:' || {tx} "
+            f"WHEN {ty} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN 'n:' || CAST(CAST({tx} AS DOUBLE) AS VARCHAR) "
+            f"WHEN {ty} = 'BOOLEAN' THEN 'b:' || {tx} END")
+
+
+LEG_PAIR_CHECK_SQL = "WITH " + OBJECTS_CTE + f""",
+legs AS (
+  SELECT msg_id, {_jtext('party')} AS party, {_jtext('counterparty')} AS counterparty,
+         {_jtext('symbol')} AS symbol, {_jtext('side')} AS side,
+         CASE WHEN {_jtype('side')} = 'VARCHAR' THEN {_jtext('side')} END AS side_s,
+         CASE WHEN {_jtype('trade_time')} = 'VARCHAR' THEN {_jtext('trade_time')} END AS k_tt,
+         {_value_key_sql('symbol')} AS k_sym, {_value_key_sql('price')} AS k_price,
+         {_value_key_sql('volume')} AS k_vol, {_value_key_sql('party')} AS k_party,
+         {_value_key_sql('counterparty')} AS k_cp
+  FROM objs)
+SELECT l.msg_id, l.party, l.counterparty, l.symbol, l.side FROM legs l
+WHERE NOT EXISTS (
+  SELECT 1 FROM legs m
+  WHERE m.k_tt = l.k_tt AND m.k_sym = l.k_sym AND m.k_price = l.k_price AND m.k_vol = l.k_vol
+    AND m.k_party = l.k_cp AND m.k_cp = l.k_party AND l.side_s IN ('B', 'S')
+    AND m.side_s = CASE l.side_s WHEN 'B' THEN 'S' ELSE 'B' END)"""

@@ -157,7 +157,13 @@ def clustering_score(spark: SparkSession, base: str, ks=(34,), runs: int = 10,
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    vec = _vectors(spark, base).select("features", array_to_vector("features").alias("fv")).cache()
+    vec = _vectors(spark, base).select("features", array_to_vector("features").alias("fv"))
+    # Every fit scans these vectors many times: cache them spread over all
+    # cores (a few large input files would otherwise leave most cores idle).
+    parallelism = spark.sparkContext.defaultParallelism
+    if vec.rdd.getNumPartitions() < parallelism:
+        vec = vec.repartition(parallelism)
+    vec = vec.cache()
     rows = []
     try:
         for k in ks:

@@ -228,8 +228,9 @@ def trade_production_job(spark: SparkSession, base: str, out: str | None = None)
     returns the legs.
     """
     ex, banks, symbols, ccps = (_t(spark, base, n) for n in ("executions", "banks", "symbols", "ccps"))
-    legs = R.production_legs(ex, banks, symbols, ccps)
     folder = out or run_folder(spark, "trade_production")
+    R.production_legs(ex, banks, symbols, ccps).write.mode("overwrite").parquet(f"{folder}/legs")
+    legs = spark.read.parquet(f"{folder}/legs")
     sinks.publish_messages(legs.select("value"), f"{folder}/messages", "trades")
     R.orphans(ex, banks, symbols).write.mode("append").parquet(f"{folder}/quarantine")
     return legs.select("trade_id", "leg", "trade_date", "trade_time", "party", "counterparty", "ccp",
