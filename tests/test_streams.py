@@ -1,6 +1,7 @@
 """Streaming jobs replayed over the message table, checked against table forms."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck, spark_rows
@@ -72,3 +73,21 @@ def test_sliding_tokens_match_batch_form(spark, sf001):
     total = got.agg(F.sum("count")).first()[0]
     per_msg = B.token_counts(spark, sf001).agg(F.sum("count")).first()[0]
     assert total == 6 * per_msg
+
+
+
+
+STREAM_CASES = [
+    (Q.trade_topic_stream, Q.TRADE_TOPIC_STREAM_SQL, ["msg_id"]),
+    (Q.trade_archive_job, Q.TRADE_ARCHIVE_JOB_SQL, ["msg_id"]),
+    (Q.topic_relay_job, Q.TOPIC_RELAY_JOB_SQL, ["topic"]),
+    (Q.sliding_token_counts, Q.SLIDING_TOKEN_COUNTS_SQL, ["window_start", "token"]),
+    (Q.trade_stream_report_job, Q.TRADE_STREAM_REPORT_JOB_SQL, ["batch_time"]),
+    (B.infer_trade_schema, B.INFER_TRADE_SCHEMA_SQL, ["field"]),
+    (B.report_feed_reader, B.REPORT_FEED_READER_SQL, ["time"]),
+]
+
+
+@pytest.mark.parametrize("query,sql,key", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
+def test_stream_matches_sql(spark, sf001, query, sql, key):
+    assert_same(query(spark, sf001), duck(sf001), sql, key)

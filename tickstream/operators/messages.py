@@ -206,7 +206,8 @@ def validate_trades(messages: DataFrame) -> DataFrame:
         elif name == "price":
             bad = ~(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"))
         elif name == "volume":
-            bad = ~((kind == "BIGINT") | kind.rlike(r"^DECIMAL\(\d+,0\)$"))
+            # Integer literals parse as BIGINT, or as DECIMAL(p,0) past 18 digits.
+            bad = ~((kind == "BIGINT") | kind.rlike(r"^DECIMAL\((19|[2-9][0-9]),0\)$"))
         else:
             bad = kind != "STRING"
         checks.append(F.when(missing, F.lit(f"missing:{name}")).when(bad, F.lit(f"type:{name}")))
@@ -331,18 +332,23 @@ def leg_pair_check(messages: DataFrame) -> DataFrame:
 def infer_schema(messages: DataFrame) -> DataFrame:
     """Field names and merged JSON kinds over all trade messages.
 
-    Kinds: string, boolean, array, object, bigint (whole numbers) and
-    double (other numbers).  Merge: one kind stays; bigint with double is
-    double; any other mix, or a key only ever null, is string.
+    Kinds: string, boolean, array, object, bigint (integer literals) and
+    double (other numbers, ``1.0`` included, as JSON schema inference reads
+    them).  Merge: one kind stays; bigint with double is double; any other
+    mix, or a key only ever null, is string.  The VARIANT gives each value's
+    kind and a text map gives its literal, which tells integers apart.
     """
-    fields = trade_objects(messages).select(
+    objs = trade_objects(messages).select(
+        F.from_json("value", "map<string,string>").alias("tm"),
         F.explode(F.try_variant_get(F.col("j"), "$", "map<string,variant>")).alias("field", "v"))
     sch = F.schema_of_variant(F.col("v"))
+    literal = F.col("tm")[F.col("field")]
+    number = sch.isin("BIGINT", "DOUBLE", "FLOAT") | sch.startswith("DECIMAL")
     kind = (F.when(sch == "STRING", "string").when(sch == "BOOLEAN", "boolean")
             .when(sch.startswith("ARRAY"), "array").when(sch.startswith("OBJECT"), "object")
-            .when((sch == "BIGINT") | sch.rlike(r"^DECIMAL\(\d+,0\)$"), "bigint")
-            .when((sch == "DOUBLE") | sch.startswith("DECIMAL") | (sch == "FLOAT"), "double"))
-    agg = fields.select("field", kind.alias("kind")).groupBy("field").agg(
+            .when(number & literal.rlike(r"^-?[0-9]+$"), "bigint")
+            .when(number, "double"))
+    agg = objs.select("field", kind.alias("kind")).groupBy("field").agg(
         F.collect_set("kind").alias("kinds"), F.count(F.lit(1)).alias("present"),
         F.count("kind").alias("non_null"))
     kinds = F.col("kinds")

@@ -231,7 +231,7 @@ def dedupe_trade_messages(spark: SparkSession, base: str) -> DataFrame:
 
 DEDUPE_TRADE_MESSAGES_SQL = """
 SELECT min(msg_id) AS msg_id, topic, value,
-       arg_min(arrival_time, msg_id) AS arrival_time, count(*) AS copies
+       make_timestamp(epoch_us(arg_min(arrival_time, msg_id))) AS arrival_time, count(*) AS copies
 FROM trade_messages GROUP BY topic, value"""
 
 
@@ -362,3 +362,34 @@ WHERE NOT EXISTS (
   WHERE m.k_tt = l.k_tt AND m.k_sym = l.k_sym AND m.k_price = l.k_price AND m.k_vol = l.k_vol
     AND m.k_party = l.k_cp AND m.k_cp = l.k_party AND l.side_s IN ('B', 'S')
     AND m.side_s = CASE l.side_s WHEN 'B' THEN 'S' ELSE 'B' END)"""
+
+
+INFER_TRADE_SCHEMA_SQL = "WITH " + OBJECTS_CTE + """,
+kv AS (SELECT value, unnest(json_keys(value)) AS field FROM objs),
+k AS (SELECT field, json_type(value, '$."' || field || '"') AS t FROM kv),
+kinds AS (
+  SELECT field, CASE t WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array'
+                       WHEN 'OBJECT' THEN 'object' WHEN 'BIGINT' THEN 'bigint' WHEN 'UBIGINT' THEN 'bigint'
+                       WHEN 'HUGEINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' END AS kind
+  FROM k)
+SELECT field,
+       CASE WHEN count(DISTINCT kind) = 1 THEN any_value(kind)
+            WHEN count(DISTINCT kind) = 2 AND bool_or(kind = 'bigint') AND bool_or(kind = 'double') THEN 'double'
+            ELSE 'string' END AS json_type,
+       count(*) AS present, count(kind) AS non_null
+FROM kinds GROUP BY field"""
+
+REPORT_FEED_READER_SQL = """
+WITH r AS (
+  SELECT msg_id, value FROM trade_messages
+  WHERE topic = 'kmstats' AND json_valid(value) AND json_type(value) = 'OBJECT'
+    AND json_type(value, '$.time') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')),
+x AS (
+  SELECT json_extract_string(value, '$.time') AS time, msg_id,
+         CASE WHEN json_type(value, '$."cluster-centers"') = 'ARRAY'
+              THEN CAST(json_array_length(value, '$."cluster-centers"') AS INTEGER) END AS centres,
+         CASE WHEN json_type(value, '$."cluster-nums"') = 'ARRAY'
+              THEN list_sum(TRY_CAST(json_extract(value, '$."cluster-nums"') AS BIGINT[])) END AS sampled
+  FROM r),
+f AS (SELECT time, arg_min({'c': centres, 's': sampled, 'm': msg_id}, msg_id) AS a FROM x GROUP BY time)
+SELECT time, a.c AS centres, CAST(a.s AS BIGINT) AS sampled, a.m AS msg_id FROM f"""

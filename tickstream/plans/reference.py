@@ -160,7 +160,7 @@ def enrich_executions(spark: SparkSession, base: str, quarantine: str | None = N
 
 
 ENRICH_EXECUTIONS_SQL = "WITH " + LEGS_CTE + """
-SELECT trade_id, exec_time, party_swift, party_country, counterparty_swift, counterparty_country,
+SELECT trade_id, make_timestamp(epoch_us(exec_time)) AS exec_time, party_swift, party_country, counterparty_swift, counterparty_country,
        ccp, exchange, symbol, currency, type, category, unit, side, price, volume FROM en"""
 
 
