@@ -141,58 +141,64 @@ def cluster_examples(drawn: DataFrame, limit: int = EXAMPLES, by: str = "batch_t
                 labels.alias("labels"))
 
 
-def _mean_vector(dims: int = 4) -> list[Column]:
-    return [F.avg(F.col("features")[i]).alias(f"_m{i}") for i in range(dims)]
-
-
-def _means(assigned: DataFrame, by: str) -> DataFrame:
-    return assigned.groupBy(by, "cluster").agg(*_mean_vector(), F.count(F.lit(1)).alias("size")) \
-        .select(by, "cluster", F.array(*[F.col(f"_m{i}") for i in range(4)]).alias("centre"), "size")
+def _weighted_means(assigned: DataFrame, by: str, dims: int = 4) -> DataFrame:
+    """Per (batch, cluster): the mean of its vectors, counted with multiplicity ``n``."""
+    f, n = F.col("features"), F.col("n")
+    aggs = [F.sum(n * f[i]).alias(f"_s{i}") for i in range(dims)] + [F.sum(n).alias("size")]
+    return assigned.groupBy(by, "cluster").agg(*aggs).select(
+        by, "cluster", F.array(*[F.col(f"_s{i}") / F.col("size") for i in range(dims)]).alias("centre"),
+        "size")
 
 
 def fit_batches(vectors: DataFrame, k: int = K, max_iter: int = MAX_ITER,
                 by: str = "batch_time") -> DataFrame:
     """Lloyd's k-means on every batch at once, starting from the stand-in centres.
 
-    Each round assigns the active vectors to their batch's centres and
-    recomputes the means; a batch is done when no vector changes cluster,
-    and its centres are then the means of exactly the vectors nearest to
-    them.  Clusters that lose all vectors are dropped, so no centre is
-    empty and a batch never has more centres than distinct vectors.
-    Finished batches leave the working set, and each round's state is
-    written under the checkpoint root, so lineage stays one round long and
-    a lost executor recomputes at most one round.
+    Vectors are first folded into distinct vectors with their multiplicity
+    (features take few distinct values), and the rounds run on those.  A
+    batch with at most k distinct vectors is solved outright: each distinct
+    vector is a centre.  For the others, each round assigns the distinct
+    vectors to their batch's centres and recomputes the weighted means; a
+    batch is done when no vector changes cluster, and its centres are then
+    the means of exactly the vectors nearest to them.  Clusters that lose
+    all vectors are dropped, so no centre is empty.  Finished batches leave
+    the working set, and each round's state is written under the checkpoint
+    root, so lineage stays one round long and a lost executor recomputes at
+    most one round.
     """
     spark = vectors.sparkSession
     folder = run_folder(spark, "kmeans")
-    vec = vectors.select(by, "msg_id", "features")
-    state = assign_clusters(vec, standin_centres(vec, k, by), by).select(by, "msg_id", "features",
-                                                                          "cluster")
+    weighted = vectors.groupBy(by, "features").agg(F.count(F.lit(1)).alias("n"))
+    weighted.write.parquet(f"{folder}/weighted")
+    weighted = spark.read.parquet(f"{folder}/weighted")
+    distinct = weighted.groupBy(by).agg(F.count(F.lit(1)).alias("_d"))
+    small = distinct.filter(F.col("_d") <= k).select(by)
     done_path = f"{folder}/done"
-    wrote = False
+    weighted.join(small, by, "left_semi").select(
+        by, F.lit(0).alias("cluster"), F.col("features").alias("centre"), F.col("n").alias("size")) \
+        .write.parquet(done_path)
+    large = weighted.join(small, by, "left_anti")
+    state = assign_clusters(large, standin_centres(large, k, by), by).select(by, "features", "n", "cluster")
     for it in range(max_iter):
-        centres = _means(state, by)
+        if it == 0 and state.isEmpty():
+            break
+        centres = _weighted_means(state, by)
         moved = assign_clusters(state.withColumnRenamed("cluster", "prev"),
                                 centres.select(by, "cluster", "centre"), by)
-        flags = moved.groupBy(by).agg(F.count_if(F.col("cluster") != F.col("prev")).alias("changed"))
         flags_path = f"{folder}/flags-{it}"
-        flags.write.parquet(flags_path)
+        moved.groupBy(by).agg(F.count_if(F.col("cluster") != F.col("prev")).alias("changed")) \
+            .write.parquet(flags_path)
         flags = spark.read.parquet(flags_path)
-        finished = centres.join(flags.filter("changed = 0").select(by), by, "left_semi")
-        if it == max_iter - 1:
-            finished = centres
-        finished.write.mode("append").parquet(done_path)
-        wrote = True
+        finished = centres if it == max_iter - 1 else \
+            centres.join(flags.filter("changed = 0").select(by), by, "left_semi")
+        finished.select(by, "cluster", "centre", "size").write.mode("append").parquet(done_path)
         active = flags.filter("changed > 0").select(by)
         if it == max_iter - 1 or active.isEmpty():
             break
         state_path = f"{folder}/state-{it}"
-        moved.join(active, by, "left_semi").select(by, "msg_id", "features", "cluster") \
-            .write.parquet(state_path)
+        moved.join(active, by, "left_semi").select(by, "features", "n", "cluster").write.parquet(state_path)
         state = spark.read.parquet(state_path)
-    if not wrote:
-        return spark.createDataFrame([], f"{by} timestamp, cluster int, centre array<double>, size bigint")
     final = spark.read.parquet(done_path)
     w = Window.partitionBy(by).orderBy("centre")
     return final.withColumn("cluster", (F.row_number().over(w) - 1).cast("int")) \
-        .select(by, "cluster", "centre", "size")
+        .select(by, "cluster", "centre", F.col("size").cast("bigint"))
