@@ -91,3 +91,34 @@ STREAM_CASES = [
 @pytest.mark.parametrize("query,sql,key", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
 def test_stream_matches_sql(spark, sf001, query, sql, key):
     assert_same(query(spark, sf001), duck(sf001), sql, key)
+
+
+def test_stream_dedupe_keeps_first_delivery(spark, tmp_path):
+    from tickstream.streaming import jobs
+    # Made-up messages.  The first run sees message 1; after a restart from the
+    # checkpoint, its copy 30 s later is dropped, other values and topics kept.
+    src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
+    schema = "msg_id long, topic string, value string, s long"
+
+    def deliver(rows):
+        spark.createDataFrame(rows, schema).withColumn("arrival_time", F.timestamp_seconds("s")) \
+            .drop("s").coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(spark.read.parquet(src).schema).parquet(src)
+        jobs.start_dedupe(stream, out, cp).awaitTermination()
+
+    t0 = 1772400000
+    deliver([(1, "trades", "a", t0)])
+    deliver([(2, "trades", "a", t0 + 30), (3, "trades", "b", t0 + 40), (4, "kmstats", "a", t0 + 41)])
+    kept = sorted(r.msg_id for r in spark.read.parquet(out).collect())
+    assert kept == [1, 3, 4]
+
+
+def test_bank_export_append(spark, sf001, tmp_path):
+    from tickstream.plans import reference as R
+    out = str(tmp_path / "exp")
+    first = R.export_bank_table(spark, sf001, out=out).count()
+    again = R.export_bank_table(spark, sf001, out=out, mode="append").count()
+    assert again == 2 * first
+    lines = spark.read.text(f"{out}/banks_csv").collect()
+    assert sum(1 for r in lines if r.value.startswith('"name"')) >= 1
+    assert len(lines) == 2 * first + sum(1 for r in lines if r.value.startswith('"name"'))

@@ -257,12 +257,14 @@ def sample_reference_rows(spark: SparkSession, base: str, n: int = 2, seed: int
     return R.sample_rows(R.usable_banks(_t(spark, base, "banks")), n, "bank_key", seed)
 
 
-def export_bank_table(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def export_bank_table(spark: SparkSession, base: str, out: str | None = None,
+                      mode: str = "overwrite") -> DataFrame:
     """Usable banks written as quoted CSV with header and as JSON lines; the JSON
-    lines file is read back and returned."""
+    lines file is read back and returned.  ``mode='append'`` adds the rows to
+    existing files instead, the CSV part as bare CSV without a header."""
     banks = R.usable_banks(_t(spark, base, "banks"))
     folder = out or run_folder(spark, "bank_export")
     sinks.export_csv(banks.select("name", "country", "city", "branch", "swift"), f"{folder}/banks_csv",
-                     quote_all=True, mode="overwrite")
-    sinks.export_json(banks, f"{folder}/banks_json")
+                     quote_all=mode != "append", mode=mode)
+    sinks.export_json(banks, f"{folder}/banks_json", mode=mode)
     return sinks.read_json_lines(spark, f"{folder}/banks_json", banks.schema)
