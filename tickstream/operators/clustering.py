@@ -35,8 +35,8 @@ def standin_centres(vectors: DataFrame, k: int = K, by: str = "batch_time") -> D
     """
     distinct = vectors.select(by, F.col("features").alias("centre")).distinct()
     w = Window.partitionBy(by).orderBy("centre")
-    return distinct.withColumn("cluster", F.row_number().over(w) - 1) \
-        .filter(F.col("cluster") < k).select(by, F.col("cluster").cast("int"), "centre")
+    return distinct.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k) \
+        .select(by, (F.col("_rank") - 1).cast("int").alias("cluster"), "centre")
 
 
 def centre_sets(centres: DataFrame, by: str = "batch_time") -> DataFrame:

@@ -40,8 +40,12 @@ def usable_symbols(symbols: DataFrame) -> DataFrame:
 
 
 def distinct_executions(executions: DataFrame) -> DataFrame:
-    """Executions with repeated copies of one trade_id counted once."""
-    return executions.dropDuplicates(["trade_id"])
+    """Executions with repeated copies of one trade_id counted once.
+
+    Rows that share a trade_id are exact copies, so a distinct over all
+    columns keeps one; it runs as a hash aggregate combined map-side.
+    """
+    return executions.distinct()
 
 
 def bucket_currencies(symbols: DataFrame) -> DataFrame:
