@@ -109,3 +109,12 @@ def test_report_is_json(spark, sf001):
         n = len(body["cluster-centers"])
         assert len(body["cluster-nums"]) == n == len(body["cluster-data"]) == len(body["cluster-labels"])
         assert all(len(x) <= 20 for x in body["cluster-data"])
+
+
+def test_rank_is_a_permutation_with_many_buckets(spark):
+    vec = _batch_vectors(spark, [1, 7, 300])
+    ranked = C.rank_in_batch(vec, bucket_rows=16).toPandas()
+    for _, grp in ranked.groupby("batch_time"):
+        assert sorted(grp["pos"]) == list(range(len(grp))) and (grp["n"] == len(grp)).all()
+    again = C.rank_in_batch(vec.repartition(5), bucket_rows=16).toPandas()
+    assert dict(zip(ranked.msg_id, ranked.pos)) == dict(zip(again.msg_id, again.pos))

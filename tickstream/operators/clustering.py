@@ -21,9 +21,9 @@ K = 5
 MAX_ITER = 100
 SAMPLE_SEED = 1
 EXAMPLES = 20
-# Hash buckets used to rank rows inside a batch without sorting a whole
-# batch in one task.
-RANK_BUCKETS = 64
+# Rows per hash bucket when ranking rows inside a batch, so that no task
+# sorts a whole large batch.
+BUCKET_ROWS = 1_000_000
 
 
 def standin_centres(vectors: DataFrame, k: int = K, by: str = "batch_time") -> DataFrame:
@@ -79,20 +79,22 @@ def sample_size(n: Column) -> Column:
 
 
 def rank_in_batch(vectors: DataFrame, by: str = "batch_time", order: str = "msg_id",
-                  buckets: int = RANK_BUCKETS) -> DataFrame:
+                  bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Adds ``pos``, a 0-based position of each row inside its batch, and ``n``.
 
-    Rows are hashed into buckets; each (batch, bucket) is ranked on its own
-    and offset by the sizes of the lower buckets.  The result is a fixed
-    permutation of the batch that depends only on the data, and no task
-    ever holds more than one bucket of one batch.
+    Rows are hashed into buckets of about ``bucket_rows`` rows - one bucket
+    for an ordinary batch, more for a large one - and each (batch, bucket)
+    is ranked on its own and offset by the sizes of the lower buckets.  The
+    result is a fixed permutation of the batch that depends only on the
+    data, and no task ever sorts more than one bucket, however large the
+    batch.
     """
-    b = vectors.withColumn("_b", F.pmod(F.xxhash64(F.col(order)), F.lit(buckets)))
+    counts = vectors.groupBy(by).agg(F.count(F.lit(1)).alias("n"))
+    buckets = F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(bucket_rows)))
+    b = vectors.join(counts, by).withColumn("_b", F.pmod(F.xxhash64(F.col(order)), buckets))
     sizes = b.groupBy(by, "_b").agg(F.count(F.lit(1)).alias("_c"))
     wb = Window.partitionBy(by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    wn = Window.partitionBy(by)
-    sizes = sizes.withColumn("_off", F.coalesce(F.sum("_c").over(wb), F.lit(0))) \
-        .withColumn("n", F.sum("_c").over(wn)).drop("_c")
+    sizes = sizes.withColumn("_off", F.coalesce(F.sum("_c").over(wb), F.lit(0))).drop("_c")
     w = Window.partitionBy(by, "_b").orderBy(order)
     ranked = b.withColumn("_r", F.row_number().over(w) - 1)
     return ranked.join(sizes, [by, "_b"]).withColumn("pos", F.col("_off") + F.col("_r")) \
