@@ -122,3 +122,20 @@ def test_bank_export_append(spark, sf001, tmp_path):
     lines = spark.read.text(f"{out}/banks_csv").collect()
     assert sum(1 for r in lines if r.value.startswith('"name"')) >= 1
     assert len(lines) == 2 * first + sum(1 for r in lines if r.value.startswith('"name"'))
+
+
+def test_fold_same_with_large_batch_steps(spark):
+    rng = np.random.default_rng(3)
+    rows, mid = [], 0
+    for b, size in enumerate([3, 40, 2, 25, 5]):
+        for _ in range(size):
+            mid += 1
+            rows.append((mid, b, [float(x) for x in rng.integers(0, 4, 2)]))
+    vec = spark.createDataFrame(rows, "msg_id long, b int, features array<double>") \
+        .withColumn("batch_time", F.timestamp_seconds(F.col("b") * 5 + 1772400000)).drop("b")
+    start = SK.initial_model(vec, 3)
+    whole, m1 = SK.fold(vec, start, decay=0.9, chunk_rows=10 ** 6)
+    split, m2 = SK.fold(vec, start, decay=0.9, chunk_rows=10)
+    assert np.allclose(m1["centres"], m2["centres"]) and np.allclose(m1["weights"], m2["weights"])
+    key = lambda df: sorted((r.msg_id, r.cluster, r.after) for r in df.filter("kind = 'v'").collect())
+    assert key(whole) == key(split)

@@ -9,8 +9,11 @@ Batches depend on each other only through the model, which is k centres and
 k weights.  Vectors are cut into chunks of consecutive batches (boundaries
 from quantiles of the batch time, so a batch is never split); each chunk is
 folded in one executor task with numpy, starting from the model the previous
-chunk ended with.  Only the model (k rows) passes through the driver between
-chunks, and every chunk's output is written under the checkpoint root.
+chunk ended with.  A batch larger than a chunk is not given to one task: it
+is applied by a distributed step (assignment against the k centres, sums per
+cluster combined map-side).  Only the model (k rows) passes through the
+driver between steps, and every step's output is written under the
+checkpoint root.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.operators.clustering import standin_centres
+from tickstream.operators.clustering import nearest, standin_centres
 from tickstream.session import run_folder
 
 CHUNK_ROWS = 2_000_000
@@ -89,6 +92,48 @@ def _fold_task(model_json: str, decay: float):
     return run
 
 
+def _centre_literal(centres: list[list[float]]) -> F.Column:
+    return F.array(*[F.struct(F.lit(i).alias("cluster"), F.array(*[F.lit(float(x)) for x in c]).alias("centre"))
+                     for i, c in enumerate(centres)])
+
+
+def _big_batch_step(batch: DataFrame, model: dict, decay: float, path: str) -> dict:
+    """Apply one large batch with distributed work; returns the updated model."""
+    import numpy as np
+
+    spark = batch.sparkSession
+    before = batch.withColumn("cluster", nearest(F.col("features"), _centre_literal(model["centres"]))["cluster"])
+    dims = len(model["centres"][0])
+    sums = before.groupBy("cluster").agg(F.count(F.lit(1)).alias("m"),
+                                         *[F.sum(F.col("features")[i]).alias(f"s{i}") for i in range(dims)]) \
+        .collect()
+    centres = np.array(model["centres"], dtype=float)
+    weights = np.array(model["weights"], dtype=float)
+    m = np.zeros(len(centres))
+    tot = np.zeros_like(centres)
+    for r in sums:
+        m[r.cluster] = r.m
+        tot[r.cluster] = [r[f"s{i}"] for i in range(dims)]
+    new_w = decay * weights + m
+    live = new_w > 0
+    centres[live] = (decay * weights[live, None] * centres[live] + tot[live]) / new_w[live, None]
+    model = {"centres": centres.tolist(), "weights": new_w.tolist()}
+    after = nearest(F.col("features"), _centre_literal(model["centres"]))["cluster"]
+    labels = before.select(F.lit("v").alias("kind"), "msg_id", "batch_time", F.col("cluster").cast("int"),
+                           after.cast("int").alias("after"), F.lit(None).cast("array<double>").alias("centre"),
+                           F.lit(None).cast("double").alias("weight"))
+    first = batch.select("batch_time").limit(1)
+    snaps = first.select(F.lit("c").alias("kind"), F.lit(None).cast("bigint").alias("msg_id"), "batch_time",
+                         F.inline(F.array(*[F.struct(F.lit(i).alias("cluster"), F.lit(None).cast("int").alias("after"),
+                                                     F.array(*[F.lit(float(x)) for x in c]).alias("centre"),
+                                                     F.lit(float(w)).alias("weight"))
+                                            for i, (c, w) in enumerate(zip(model["centres"], model["weights"]))])))
+    state = spark.createDataFrame([("s", None, None, i, None, c, float(w)) for i, (c, w) in
+                                   enumerate(zip(model["centres"], model["weights"]))], FOLD_SCHEMA)
+    labels.unionByName(snaps).unionByName(state).write.mode("overwrite").parquet(path)
+    return model
+
+
 def fold(vectors: DataFrame, model: dict, decay: float = 1.0, chunk_rows: int = CHUNK_ROWS,
          folder: str | None = None) -> tuple[DataFrame, dict]:
     """Apply every batch of ``vectors`` (msg_id, batch_time, features) in time order.
@@ -100,21 +145,31 @@ def fold(vectors: DataFrame, model: dict, decay: float = 1.0, chunk_rows: int =
     spark = vectors.sparkSession
     folder = folder or run_folder(spark, "streaming-kmeans")
     vec = vectors.select("msg_id", "batch_time", "features")
-    n = vec.count()
-    chunks = max(1, math.ceil(n / chunk_rows))
     micros = F.unix_micros("batch_time")
-    bounds: list[float] = []
+    sizes = vec.groupBy(micros.alias("t")).agg(F.count(F.lit(1)).alias("n"))
+    n = sizes.agg(F.sum("n")).first()[0] or 0
+    # Batches larger than a chunk: at most n / chunk_rows of them.
+    big = sorted(r.t for r in sizes.filter(F.col("n") > chunk_rows).select("t").collect())
+    chunks = max(1, math.ceil(n / chunk_rows))
+    bounds: set[int] = set()
     if chunks > 1:
-        bounds = sorted(set(vec.select(micros.alias("t")).approxQuantile(
-            "t", [i / chunks for i in range(1, chunks)], 0.001)))
+        bounds = {int(b) for b in vec.select(micros.alias("t")).approxQuantile(
+            "t", [i / chunks for i in range(1, chunks)], 0.001)}
+    for t in big:
+        bounds |= {t, t + 1}
+    edges = sorted(bounds)
     chunk = F.lit(0)
-    for b in bounds:
-        chunk = chunk + F.when(micros >= F.lit(int(b)), 1).otherwise(0)
+    for b in edges:
+        chunk = chunk + F.when(micros >= F.lit(b), 1).otherwise(0)
     keyed = vec.withColumn("_chunk", chunk)
-    for c in range(len(bounds) + 1):
-        part = keyed.filter(F.col("_chunk") == c).drop("_chunk").coalesce(1)
-        out = part.mapInPandas(_fold_task(json.dumps(model), decay), FOLD_SCHEMA)
+    big_set = set(big)
+    for c in range(len(edges) + 1):
+        part = keyed.filter(F.col("_chunk") == c).drop("_chunk")
         path = f"{folder}/chunk={c}"
+        if c > 0 and edges[c - 1] in big_set and model["centres"]:
+            model = _big_batch_step(part, model, decay, path)
+            continue
+        out = part.coalesce(1).mapInPandas(_fold_task(json.dumps(model), decay), FOLD_SCHEMA)
         out.write.mode("overwrite").parquet(path)
         state = spark.read.parquet(path).filter(F.col("kind") == "s").orderBy("cluster").collect()
         if state:
