@@ -137,22 +137,52 @@ def parse_trades(messages: DataFrame) -> DataFrame:
         F.size(F.json_object_keys("value")).alias("keys"))
 
 
+ARCHIVE_FIELDS = ("trade_date", "trade_time", "price", "volume") + LEG_TEXT_FIELDS + WEIGHT_FIELDS + MAXIMA_FIELDS
+
+
+def parsed_legs(messages: DataFrame, topic: str = TRADE_TOPIC) -> DataFrame:
+    """Every message of the topic with all leg fields as text, parsed once.
+
+    Columns: msg_id, arrival_time, batch_time, ``is_object`` and struct
+    ``t``.  Non-objects are kept (``is_object`` false) so that counts of
+    received messages, the archive and the feature vectors can all be
+    derived from this one parse.
+    """
+    return on_topic(messages, topic).select(
+        "msg_id", "arrival_time", batch_time().alias("batch_time"),
+        J.once(J.text_fields(F.col("value"), ARCHIVE_FIELDS), "t")) \
+        .withColumn("is_object", F.coalesce(J.is_object_struct(F.col("t")), F.lit(False)))
+
+
+def _archive_columns(t: Column) -> list[Column]:
+    return [t["trade_date"].try_cast("date").alias("trade_date"),
+            J.iso_timestamp(t["trade_time"]).alias("trade_time"),
+            *[t[k].alias(k) for k in LEG_TEXT_FIELDS],
+            number(t["price"]).alias("price"), whole(t["volume"]).alias("volume"),
+            *[t[k].alias(k) for k in WEIGHT_FIELDS],
+            *[number(t[k]).alias(k) for k in MAXIMA_FIELDS]]
+
+
 def archive_rows(messages: DataFrame) -> DataFrame:
     """Typed trade legs as archived: every JSON object of the trade topic.
 
     Text fields and weight texts are kept exactly as sent; dates, times and
     numbers are converted, NULL when missing or not convertible.
     """
-    names = ("trade_date", "trade_time", "price", "volume") + LEG_TEXT_FIELDS + WEIGHT_FIELDS + MAXIMA_FIELDS
     t = F.col("t")
-    return trade_fields(messages, names).select(
-        "msg_id", "arrival_time",
-        t["trade_date"].try_cast("date").alias("trade_date"),
-        J.iso_timestamp(t["trade_time"]).alias("trade_time"),
-        *[t[k].alias(k) for k in LEG_TEXT_FIELDS],
-        number(t["price"]).alias("price"), whole(t["volume"]).alias("volume"),
-        *[t[k].alias(k) for k in WEIGHT_FIELDS],
-        *[number(t[k]).alias(k) for k in MAXIMA_FIELDS])
+    return trade_fields(messages, ARCHIVE_FIELDS).select("msg_id", "arrival_time", *_archive_columns(t))
+
+
+def archive_from_parsed(parsed: DataFrame) -> DataFrame:
+    """The archive rows of messages already parsed by ``parsed_legs``."""
+    return parsed.filter("is_object").select("msg_id", "arrival_time", *_archive_columns(F.col("t")))
+
+
+def vectors_from_parsed(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Feature vectors of messages already parsed by ``parsed_legs``."""
+    t = F.col("t")
+    return parsed.filter(F.col("is_object") & all_present(t)).select(
+        "msg_id", "batch_time", features_of(t).alias("features"), *[t[k].alias(k) for k in keep])
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:

@@ -39,18 +39,25 @@ def batch_counts(messages: DataFrame, seconds: int = M.BATCH_SECONDS) -> DataFra
 
 
 def batch_summary(messages: DataFrame, seconds: int = M.BATCH_SECONDS) -> DataFrame:
-    """Messages received, vectors, and feature means and variances per arrival batch.
+    """Messages received, vectors, and feature means and variances per arrival batch."""
+    msgs = M.on_topic(messages).select(
+        M.batch_time(seconds=seconds).alias("batch_time"),
+        J.once(J.text_fields(F.col("value"), J.FEATURE_WEIGHTS), "t")) \
+        .withColumn("is_object", F.coalesce(J.is_object_struct(F.col("t")), F.lit(False)))
+    return summary_from_parsed(msgs)
+
+
+def summary_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Per arrival batch: received, vectors, feature means and sample variances.
 
-    One pass over the messages: the vector is NULL for messages that give
-    none, and the aggregates skip NULLs, so counts and moments come from the
-    same grouped aggregation.  Means and variances are NULL for a batch with
-    no vector.
+    One pass: the vector is NULL for messages that give none, and the
+    aggregates skip NULLs, so counts and moments come from the same grouped
+    aggregation.  Means and variances are NULL for a batch with no vector;
+    a single vector has variance 0.
     """
-    msgs = M.on_topic(messages).select(
-        "arrival_time", J.once(J.text_fields(F.col("value"), J.FEATURE_WEIGHTS), "t"))
     t = F.col("t")
-    vec = F.when(J.is_object_struct(t) & M.all_present(t), M.features_of(t))
-    rows = msgs.select(M.batch_time(seconds=seconds).alias("batch_time"), vec.alias("features"))
+    vec = F.when(F.col("is_object") & M.all_present(t), M.features_of(t))
+    rows = parsed.select("batch_time", vec.alias("features"))
     f = F.col("features")
     aggs = [F.count(F.lit(1)).alias("received"), F.count("features").alias("vectors")]
     aggs += [F.avg(f[i]).alias(f"mean_{n}") for i, n in enumerate(J.FEATURE_NAMES)]

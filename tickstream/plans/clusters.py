@@ -16,6 +16,7 @@ from tickstream.operators import clustering as C
 from tickstream.operators import messages as M
 from tickstream.operators import stats as S
 from tickstream.plans.batches import VECTORS_CTE
+from tickstream.session import run_folder
 from tickstream.sources.tables import read_table
 
 
@@ -140,7 +141,9 @@ def cluster_report(vectors: DataFrame, centres: DataFrame, seed: int = C.SAMPLE_
 
 def batch_cluster_report(spark: SparkSession, base: str, seed: int = C.SAMPLE_SEED) -> DataFrame:
     """Fit k-means per batch and publish one JSON report per non-empty batch."""
-    vec = _vectors(spark, base, keep=FEATURE_WEIGHTS)
+    folder = run_folder(spark, "batch_report")
+    _vectors(spark, base, keep=FEATURE_WEIGHTS).write.parquet(f"{folder}/vectors")
+    vec = spark.read.parquet(f"{folder}/vectors")
     centres = C.fit_batches(vec.select("batch_time", "msg_id", "features"))
     return cluster_report(vec, centres, seed)
 
