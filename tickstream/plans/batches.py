@@ -144,13 +144,14 @@ FROM objs"""
 def rejected_messages(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
     """Trade-topic messages that give no feature vector, with the first failed check.
 
-    The rows are written to a quarantine table (``quarantine``, or a fresh
-    folder under the checkpoint root) and returned as read back from it.
+    The rows are appended to a quarantine table (``quarantine``, or a fresh
+    folder under the checkpoint root) and returned.
     """
-    rows = M.rejected_messages(_messages(spark, base))
-    path = quarantine or f"{run_folder(spark, 'quarantine')}/rejected_messages"
-    rows.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    folder = run_folder(spark, "rejected")
+    M.rejected_messages(_messages(spark, base)).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    rows.write.mode("append").parquet(quarantine or f"{folder}/quarantine")
+    return rows
 
 
 REJECTED_MESSAGES_SQL = """

@@ -196,10 +196,12 @@ FROM executions"""
 
 def orphan_executions(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
     """Executions that cannot become trade legs, with every reason, quarantined."""
-    rows = R.orphans(_t(spark, base, "executions"), _t(spark, base, "banks"), _t(spark, base, "symbols"))
-    path = quarantine or f"{run_folder(spark, 'quarantine')}/orphan_executions"
-    rows.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    folder = run_folder(spark, "orphans")
+    R.orphans(_t(spark, base, "executions"), _t(spark, base, "banks"), _t(spark, base, "symbols")) \
+        .write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    rows.write.mode("append").parquet(quarantine or f"{folder}/quarantine")
+    return rows
 
 
 ORPHAN_EXECUTIONS_SQL = f"""
