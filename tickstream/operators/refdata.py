@@ -72,48 +72,74 @@ def reference_maxima(banks: DataFrame, symbols: DataFrame) -> DataFrame:
                                  "max_exchange")
 
 
-def _bank_side(banks: DataFrame, role: str) -> DataFrame:
-    return banks.select(F.col("bank_key").alias(f"{role}_key"), F.col("swift").alias(f"{role}_swift"),
-                        F.col("country").alias(f"{role}_country"))
+def _bank_side(banks: DataFrame, role: str, weights: bool = False) -> DataFrame:
+    cols = [F.col("bank_key").alias(f"{role}_key"), F.col("swift").alias(f"{role}_swift"),
+            F.col("country").alias(f"{role}_country")]
+    if weights:
+        cols += [weight_text(F.substring("swift", 1, 4)).alias(f"{role}_bank_weight"),
+                 weight_text(F.col("country")).alias(f"{role}_country_weight")]
+    return banks.select(*cols)
 
 
-def with_banks(executions: DataFrame, banks: DataFrame) -> DataFrame:
-    """Executions whose both banks are usable, with their SWIFT codes and countries."""
+def with_banks(executions: DataFrame, banks: DataFrame, weights: bool = False) -> DataFrame:
+    """Executions whose both banks are usable, with their SWIFT codes and countries.
+
+    With ``weights``, each bank's weight texts come along; they are encoded
+    once per bank row, before the join, not once per execution.
+    """
     ub = usable_banks(banks)
-    return executions.join(_bank_side(ub, "party"), "party_key") \
-        .join(_bank_side(ub, "counterparty"), "counterparty_key")
+    return executions.join(_bank_side(ub, "party", weights), "party_key") \
+        .join(_bank_side(ub, "counterparty", weights), "counterparty_key")
+
 
+SYMBOL_WEIGHTS = ("exchange_weight", "symbol_weight", "currency_weight")
+BANK_WEIGHTS = ("party_bank_weight", "party_country_weight", "counterparty_bank_weight",
+                "counterparty_country_weight")
 
-def enrich(executions: DataFrame, banks: DataFrame, symbols: DataFrame, ccps: DataFrame) -> DataFrame:
+
+def enrich(executions: DataFrame, banks: DataFrame, symbols: DataFrame, ccps: DataFrame,
+           weights: bool = False) -> DataFrame:
     """Executions with both banks, the clearing house code and the instrument attributes.
 
     Executions whose banks or instrument are missing or unusable drop out;
-    ``orphans`` lists them with reasons.
+    ``orphans`` lists them with reasons.  With ``weights``, the banks' and
+    the instrument's weight texts are added, encoded on the dimension rows.
     """
-    us = usable_symbols(symbols).select("symbol_key", "exchange", "symbol", "currency", "type",
-                                        "category", "unit")
+    us = usable_symbols(symbols)
+    sym_cols = ["symbol_key", "exchange", "symbol", "currency", "type", "category", "unit"]
+    if weights:
+        us = us.withColumns({"exchange_weight": weight_text(F.col("exchange")),
+                             "symbol_weight": weight_text(F.col("symbol")),
+                             "currency_weight": weight_text(bucket_currency(F.col("currency")))})
+        sym_cols += list(SYMBOL_WEIGHTS)
     cc = ccps.select("ccp_key", F.col("bic_code").alias("ccp"))
-    ex = with_banks(distinct_executions(executions), banks).join(us, "symbol_key") \
+    ex = with_banks(distinct_executions(executions), banks, weights).join(us.select(*sym_cols), "symbol_key") \
         .join(cc, "ccp_key", "left")
+    extra = list(BANK_WEIGHTS + SYMBOL_WEIGHTS) if weights else []
     return ex.select("trade_id", "exec_time", "party_swift", "party_country", "counterparty_swift",
                      "counterparty_country", "ccp", "exchange", "symbol", "currency", "type",
-                     "category", "unit", "side", "price", "volume")
+                     "category", "unit", "side", "price", "volume", *extra)
 
 
 def flip_side(side: Column) -> Column:
     return F.when(side == "B", "S").when(side == "S", "B").otherwise(side)
 
 
-def leg_pairs(df: DataFrame, shared: list[str]) -> DataFrame:
+def leg_pairs(df: DataFrame, shared: list[str], weights: bool = False) -> DataFrame:
     """Two legs per execution, without a shuffle.
 
-    Leg 0 is the party's view, leg 1 the counterparty's: banks, countries
-    and the side swap; ``shared`` columns are copied to both.
+    Leg 0 is the party's view, leg 1 the counterparty's: banks, countries,
+    bank weights and the side swap; ``shared`` columns are copied to both.
     """
     def leg(n: int, own: str, other: str, side: Column) -> Column:
-        return F.struct(F.lit(n).alias("leg"), F.col(f"{own}_swift").alias("party"),
-                        F.col(f"{other}_swift").alias("counterparty"), side.alias("side"),
-                        F.col(f"{own}_country").alias("country"))
+        fields = [F.lit(n).alias("leg"), F.col(f"{own}_swift").alias("party"),
+                  F.col(f"{other}_swift").alias("counterparty"), side.alias("side"),
+                  F.col(f"{own}_country").alias("country")]
+        if weights:
+            fields += [F.col(f"{own}_bank_weight").alias("party_weight"),
+                       F.col(f"{other}_bank_weight").alias("counterparty_weight"),
+                       F.col(f"{own}_country_weight").alias("country_weight")]
+        return F.struct(*fields)
 
     legs = F.array(leg(0, "party", "counterparty", F.col("side")),
                    leg(1, "counterparty", "party", flip_side(F.col("side"))))
@@ -143,11 +169,17 @@ def leg_weights(legs: DataFrame) -> DataFrame:
 
 
 def enriched_legs(executions: DataFrame, banks: DataFrame, symbols: DataFrame,
-                  ccps: DataFrame) -> DataFrame:
-    """Both legs of every enrichable execution with instrument attributes."""
+                  ccps: DataFrame, weights: bool = False) -> DataFrame:
+    """Both legs of every enrichable execution with instrument attributes.
+
+    With ``weights`` each leg also carries its six weight texts, encoded on
+    the bank and instrument rows before the joins.
+    """
     shared = ["exec_time", "ccp", "exchange", "symbol", "currency", "type", "category", "unit",
               "price", "volume"]
-    return leg_pairs(enrich(executions, banks, symbols, ccps), shared) \
+    if weights:
+        shared += list(SYMBOL_WEIGHTS)
+    return leg_pairs(enrich(executions, banks, symbols, ccps, weights), shared, weights) \
         .withColumn("leg", F.col("leg").cast("int"))
 
 
@@ -179,8 +211,8 @@ def production_legs(executions: DataFrame, banks: DataFrame, symbols: DataFrame,
     ``value`` is the JSON message of the leg.  The maxima are a single row
     computed once, so attaching them is a one-row broadcast.
     """
-    legs = stamp_times(enriched_legs(executions, banks, symbols, ccps))
-    legs = leg_weights(legs).withColumn("currency", F.upper("currency"))
+    legs = stamp_times(enriched_legs(executions, banks, symbols, ccps, weights=True))
+    legs = legs.withColumn("currency", F.upper("currency"))
     legs = legs.crossJoin(F.broadcast(reference_maxima(banks, symbols)))
     fields = ["trade_date", "trade_time", "party", "counterparty", "ccp", "exchange", "symbol",
               "currency", "side", "type", "category", "price", "volume", "unit", "country",

@@ -131,8 +131,8 @@ ATTACH_REFERENCE_MAXIMA_SQL = "WITH " + LEGS_CTE + "," + MAXIMA_CTE + \
 
 def encode_leg_weights(spark: SparkSession, base: str) -> DataFrame:
     """The six weight texts of every trade leg."""
-    legs = R.leg_weights(R.enriched_legs(_t(spark, base, "executions"), _t(spark, base, "banks"),
-                                         _t(spark, base, "symbols"), _t(spark, base, "ccps")))
+    legs = R.enriched_legs(_t(spark, base, "executions"), _t(spark, base, "banks"),
+                           _t(spark, base, "symbols"), _t(spark, base, "ccps"), weights=True)
     return legs.select("trade_id", "leg", "party_weight", "counterparty_weight", "exchange_weight",
                        "country_weight", "symbol_weight", "currency_weight")
 
