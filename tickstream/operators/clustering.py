@@ -160,13 +160,15 @@ def fit_batches(vectors: DataFrame, k: int = K, max_iter: int = MAX_ITER,
     (features take few distinct values), and the rounds run on those.  A
     batch with at most k distinct vectors is solved outright: each distinct
     vector is a centre.  For the others, each round assigns the distinct
-    vectors to their batch's centres and recomputes the weighted means; a
-    batch is done when no vector changes cluster, and its centres are then
-    the means of exactly the vectors nearest to them.  Clusters that lose
-    all vectors are dropped, so no centre is empty.  Finished batches leave
-    the working set, and each round's state is written under the checkpoint
-    root, so lineage stays one round long and a lost executor recomputes at
-    most one round.
+    vectors to the weighted means of the previous assignment; a batch is
+    done when no vector changes cluster, and its centres are then the means
+    of exactly the vectors nearest to them.  Clusters that lose all vectors
+    are dropped, so no centre is empty.
+
+    Each round writes one table under the checkpoint root - the new
+    assignment, flagged per batch as still moving or done - so lineage stays
+    one round long, a lost executor recomputes at most one round, and only
+    moving batches are carried into the next round.
     """
     spark = vectors.sparkSession
     folder = run_folder(spark, "kmeans")
@@ -175,32 +177,30 @@ def fit_batches(vectors: DataFrame, k: int = K, max_iter: int = MAX_ITER,
     weighted = spark.read.parquet(f"{folder}/weighted")
     distinct = weighted.groupBy(by).agg(F.count(F.lit(1)).alias("_d"))
     small = distinct.filter(F.col("_d") <= k).select(by)
-    done_path = f"{folder}/done"
-    weighted.join(small, by, "left_semi").select(
-        by, F.lit(0).alias("cluster"), F.col("features").alias("centre"), F.col("n").alias("size")) \
-        .write.parquet(done_path)
+    solved = weighted.join(small, by, "left_semi").select(
+        by, F.col("features").alias("centre"), F.col("n").alias("size"))
     large = weighted.join(small, by, "left_anti")
     state = assign_clusters(large, standin_centres(large, k, by), by).select(by, "features", "n", "cluster")
+    rounds = []
     for it in range(max_iter):
-        if it == 0 and state.isEmpty():
+        centres = _weighted_means(state, by).select(by, "cluster", "centre")
+        moved = assign_clusters(state.withColumnRenamed("cluster", "prev"), centres, by)
+        moving = moved.groupBy(by).agg(F.max((F.col("cluster") != F.col("prev")).cast("int")).alias("_moving"))
+        path = f"{folder}/round-{it}"
+        moved.join(moving, by).select(by, "features", "n", "cluster", "_moving").write.parquet(path)
+        result = spark.read.parquet(path)
+        if it == max_iter - 1:
+            rounds.append(result)
             break
-        centres = _weighted_means(state, by)
-        moved = assign_clusters(state.withColumnRenamed("cluster", "prev"),
-                                centres.select(by, "cluster", "centre"), by)
-        flags_path = f"{folder}/flags-{it}"
-        moved.groupBy(by).agg(F.count_if(F.col("cluster") != F.col("prev")).alias("changed")) \
-            .write.parquet(flags_path)
-        flags = spark.read.parquet(flags_path)
-        finished = centres if it == max_iter - 1 else \
-            centres.join(flags.filter("changed = 0").select(by), by, "left_semi")
-        finished.select(by, "cluster", "centre", "size").write.mode("append").parquet(done_path)
-        active = flags.filter("changed > 0").select(by)
-        if it == max_iter - 1 or active.isEmpty():
+        rounds.append(result.filter(F.col("_moving") == 0))
+        state = result.filter(F.col("_moving") == 1).select(by, "features", "n", "cluster")
+        if state.isEmpty():
             break
-        state_path = f"{folder}/state-{it}"
-        moved.join(active, by, "left_semi").select(by, "features", "n", "cluster").write.parquet(state_path)
-        state = spark.read.parquet(state_path)
-    final = spark.read.parquet(done_path)
+    fitted = [_weighted_means(r.select(by, "features", "n", "cluster"), by).select(by, "centre", "size")
+              for r in rounds]
+    final = solved
+    for part in fitted:
+        final = final.unionByName(part)
     w = Window.partitionBy(by).orderBy("centre")
     return final.withColumn("cluster", (F.row_number().over(w) - 1).cast("int")) \
         .select(by, "cluster", "centre", F.col("size").cast("bigint"))
