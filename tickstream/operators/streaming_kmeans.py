@@ -12,7 +12,7 @@ folded in one executor task with numpy, starting from the model the previous
 chunk ended with.  A batch larger than a chunk is not given to one task: it
 is applied by a distributed step (assignment against the k centres, sums per
 cluster combined map-side).  Only the model (k rows) passes through the
-driver between steps, and every step's output is written under the
+Spark driver between steps, and every step's output is written under the
 checkpoint root.
 """
 

@@ -155,7 +155,7 @@ def clustering_score(spark: SparkSession, base: str, ks=(34,), runs: int = 10,
     Fits MLlib k-means over all feature vectors of the table, once per seed
     (seeds 1 to ``runs``); the fit with the lowest within-cluster cost wins,
     and the score is the mean Euclidean distance of the vectors to their
-    centre under it.  Only the k centres of each fit reach the driver.
+    centre under it.  Only the k centres of each fit reach Spark's driver.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
