@@ -89,6 +89,11 @@ def rank_in_batch(vectors: DataFrame, by: str = "batch_time", order: str = "msg_
     data, and no task ever sorts more than one bucket, however large the
     batch.
     """
+    return _ranked(vectors, by, order, bucket_rows)[0]
+
+
+def _ranked(vectors: DataFrame, by: str, order: str, bucket_rows: int) -> tuple[DataFrame, DataFrame]:
+    """``rank_in_batch`` and the per-batch row counts (by, n) it is built on."""
     counts = vectors.groupBy(by).agg(F.count(F.lit(1)).alias("n"))
     buckets = F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(bucket_rows)))
     b = vectors.join(counts, by).withColumn("_b", F.pmod(F.xxhash64(F.col(order)), buckets))
@@ -97,8 +102,9 @@ def rank_in_batch(vectors: DataFrame, by: str = "batch_time", order: str = "msg_
     sizes = sizes.withColumn("_off", F.coalesce(F.sum("_c").over(wb), F.lit(0))).drop("_c")
     w = Window.partitionBy(by, "_b").orderBy(order)
     ranked = b.withColumn("_r", F.row_number().over(w) - 1)
-    return ranked.join(sizes, [by, "_b"]).withColumn("pos", F.col("_off") + F.col("_r")) \
+    out = ranked.join(sizes, [by, "_b"]).withColumn("pos", F.col("_off") + F.col("_r")) \
         .drop("_b", "_r", "_off")
+    return out, counts
 
 
 def sample_batches(vectors: DataFrame, seed: int = SAMPLE_SEED, by: str = "batch_time",
@@ -109,9 +115,8 @@ def sample_batches(vectors: DataFrame, seed: int = SAMPLE_SEED, by: str = "batch
     batch's fixed permutation: uniform, independent across draws, and the
     same for the same seed and data whatever the partitioning.
     """
-    ranked = rank_in_batch(vectors, by, order)
-    batches = ranked.groupBy(by).agg(F.first("n").alias("n")) \
-        .withColumn("size", sample_size(F.col("n"))).filter(F.col("size") > 0)
+    ranked, counts = _ranked(vectors, by, order, BUCKET_ROWS)
+    batches = counts.withColumn("size", sample_size(F.col("n"))).filter(F.col("size") > 0)
     draws = batches.select(by, "n", F.explode(F.sequence(F.lit(1), F.col("size"))).alias("draw")) \
         .withColumn("pos", F.pmod(F.xxhash64(F.lit(seed), F.unix_micros(F.col(by)), F.col("draw")),
                                   F.col("n")))
