@@ -264,7 +264,7 @@ def json_table_sql_sample(spark: SparkSession, base: str, sql: str = DEFAULT_TRA
     inferred schema, run a user's SQL over it and show ten rows."""
     folder = folder or run_folder(spark, "json_trades")
     values = M.trade_fields(_messages(spark, base), ()).select("value")
-    values.write.mode("overwrite").text(f"{folder}/trades_json")
+    values.write.text(f"{folder}/trades_json")
     spark.read.json(f"{folder}/trades_json").createOrReplaceTempView(name)
     return spark.sql(sql).limit(10)
 

@@ -37,8 +37,8 @@ def clean_symbol_lines(spark: SparkSession, base: str, out: str | None = None) -
     lines = _lines(spark, base)
     clean = I.clean_lines(lines)
     folder = out or run_folder(spark, "symbol_clean")
-    clean.select("line").write.mode("overwrite").text(f"{folder}/symbols_csv")
-    I.clean_audit(lines).write.mode("overwrite").parquet(f"{folder}/audit")
+    clean.select("line").write.text(f"{folder}/symbols_csv")
+    I.clean_audit(lines).write.parquet(f"{folder}/audit")
     return clean
 
 
@@ -184,8 +184,8 @@ def run_refresh(spark: SparkSession, base: str, mode: str, refreshed: str | None
     capped = I.cap_run(I.pending(I.candidates(I.clean_lines(lines), types), done), cap)
     quotes = I.latest_quotes(read_table(spark, base, "quote_responses"))
     rows = I.refreshed_rows(capped, quotes, mode)
-    out = f"{path}_run"
-    rows.write.mode("overwrite").parquet(out)
+    out = f"{run_folder(spark, 'refresh_rows')}/rows"
+    rows.write.parquet(out)
     written = spark.read.parquet(out)
     sinks.export_csv(written.drop("line_no"), path, quote_all=False, mode="append")
     audit = lines.agg(F.count(F.lit(1)).alias("lines_read")).crossJoin(

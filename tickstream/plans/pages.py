@@ -78,9 +78,10 @@ def bank_directory_job(spark: SparkSession, base: str, out: str | None = None) -
     """Bank rows from the latest fetch of each page, published as JSON lines and
     as a quoted CSV with header name,country,city,branch,swift."""
     rows = P.bank_rows(P.latest_pages(read_table(spark, base, "bank_pages")))
-    folder = out or run_folder(spark, "bank_directory")
-    rows.write.mode("overwrite").parquet(f"{folder}/rows")
-    rows = spark.read.parquet(f"{folder}/rows")
+    stage = run_folder(spark, "bank_directory")
+    folder = out or stage
+    rows.write.parquet(f"{stage}/rows")
+    rows = spark.read.parquet(f"{stage}/rows")
     sinks.export_json(rows, f"{folder}/banks_json")
     sinks.export_csv(rows.select("name", "country", "city", "branch", "swift"), f"{folder}/banks_csv")
     return rows

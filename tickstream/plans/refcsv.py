@@ -47,8 +47,8 @@ def reference_publish_job(spark: SparkSession, base: str, out: str | None = None
     """
     split = RC.split_lines(read_table(spark, base, "ref_csv_lines"))
     folder = out or run_folder(spark, "reference_tables")
-    snapshot = f"{folder}/_lines"
-    split.write.mode("overwrite").parquet(snapshot)
+    snapshot = f"{run_folder(spark, 'reference_lines')}/lines"
+    split.write.parquet(snapshot)
     split = spark.read.parquet(snapshot)
     headers = split.select("file_name", "header").dropDuplicates(["file_name"]).collect()
     for row in headers:

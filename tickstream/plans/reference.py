@@ -230,9 +230,10 @@ def trade_production_job(spark: SparkSession, base: str, out: str | None = None)
     returns the legs.
     """
     ex, banks, symbols, ccps = (_t(spark, base, n) for n in ("executions", "banks", "symbols", "ccps"))
-    folder = out or run_folder(spark, "trade_production")
-    R.production_legs(ex, banks, symbols, ccps).write.mode("overwrite").parquet(f"{folder}/legs")
-    legs = spark.read.parquet(f"{folder}/legs")
+    stage = run_folder(spark, "trade_production")
+    folder = out or stage
+    R.production_legs(ex, banks, symbols, ccps).write.parquet(f"{stage}/legs")
+    legs = spark.read.parquet(f"{stage}/legs")
     sinks.publish_messages(legs.select("value"), f"{folder}/messages", "trades")
     R.orphans(ex, banks, symbols).write.mode("append").parquet(f"{folder}/quarantine")
     return legs.select("trade_id", "leg", "trade_date", "trade_time", "party", "counterparty", "ccp",
@@ -260,7 +261,7 @@ def sample_reference_rows(spark: SparkSession, base: str, n: int = 2, seed: int
 
 
 def export_bank_table(spark: SparkSession, base: str, out: str | None = None,
-                      mode: str = "overwrite") -> DataFrame:
+                      mode: str = "errorifexists") -> DataFrame:
     """Usable banks written as quoted CSV with header and as JSON lines; the JSON
     lines file is read back and returned.  ``mode='append'`` adds the rows to
     existing files instead, the CSV part as bare CSV without a header."""

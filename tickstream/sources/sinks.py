@@ -33,14 +33,15 @@ def quoted(col: str) -> F.Column:
     return F.concat(F.lit('"'), F.replace(F.col(col), F.lit('"'), F.lit('""')), F.lit('"'))
 
 
-def export_csv(df: DataFrame, path: str, quote_all: bool = True, mode: str = "overwrite") -> None:
+def export_csv(df: DataFrame, path: str, quote_all: bool = True, mode: str = "errorifexists") -> None:
     """CSV with a header and every non-null value quoted, inner quotes doubled.
 
     Values are quoted by expressions and the writer's own quoting is turned
     off, so NULL is written as an empty, unquoted field and reads back as
-    NULL while '' is written as "" and reads back as ''.  In ``append`` mode
-    the rows are added as bare CSV without a header, as a later run adds to
-    an existing file.  Without ``quote_all`` values are written bare.
+    NULL while '' is written as "" and reads back as ''.  By default an
+    existing target is an error, never replaced; in ``append`` mode the rows
+    are added as bare CSV without a header, as a later run adds to an
+    existing file.  Without ``quote_all`` values are written bare.
     """
     header = mode != "append"
     cols = df.columns
@@ -71,7 +72,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType, header:
             .csv(path))
 
 
-def export_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def export_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """JSON lines, one object per row; NULL fields are omitted and read back as NULL."""
     df.write.mode(mode).json(path)
 
