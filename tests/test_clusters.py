@@ -118,3 +118,14 @@ def test_rank_is_a_permutation_with_many_buckets(spark):
         assert sorted(grp["pos"]) == list(range(len(grp))) and (grp["n"] == len(grp)).all()
     again = C.rank_in_batch(vec.repartition(5), bucket_rows=16).toPandas()
     assert dict(zip(ranked.msg_id, ranked.pos)) == dict(zip(again.msg_id, again.pos))
+
+
+def test_clustering_score_sane(spark):
+    import os
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rows = Q.clustering_score(spark, base, ks=(2, 3), runs=3, max_iter=5).collect()
+    assert [r.k for r in rows] == [2, 3]
+    for r in rows:
+        assert 1 <= r.best_seed <= 3 and r.cost >= 0 and r.mean_distance >= 0
+    again = Q.clustering_score(spark, base, ks=(2,), runs=3, max_iter=5).collect()[0]
+    assert (again.best_seed, again.cost) == (rows[0].best_seed, rows[0].cost)

@@ -8,6 +8,8 @@ report use real Lloyd fits.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,15 +170,17 @@ def clustering_score(spark: SparkSession, base: str, ks=(34,), runs: int = 10,
         vec = vec.repartition(parallelism)
     vec = vec.cache()
     rows = []
+
+    def fit(k: int, seed: int):
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="fv").fit(vec)
+        return seed, model.summary.trainingCost, model
+
     try:
         for k in ks:
-            best = None
-            for seed in range(1, runs + 1):
-                model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="fv").fit(vec)
-                cost = model.summary.trainingCost
-                if best is None or cost < best[1]:
-                    best = (seed, cost, model)
-            seed, cost, model = best
+            # The fits are independent; driver threads overlap their many small jobs.
+            with ThreadPoolExecutor(max_workers=4) as pool:
+                fits = list(pool.map(lambda s: fit(k, s), range(1, runs + 1)))
+            seed, cost, model = min(fits, key=lambda f: (f[1], f[0]))
             # At most k rows: a proven bound, so broadcasting them is safe.
             centres = spark.createDataFrame(
                 [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
