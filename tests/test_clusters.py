@@ -128,4 +128,5 @@ def test_clustering_score_sane(spark):
     for r in rows:
         assert 1 <= r.best_seed <= 3 and r.cost >= 0 and r.mean_distance >= 0
     again = Q.clustering_score(spark, base, ks=(2,), runs=3, max_iter=5).collect()[0]
-    assert (again.best_seed, again.cost) == (rows[0].best_seed, rows[0].cost)
+    assert again.best_seed == rows[0].best_seed
+    assert abs(again.cost - rows[0].cost) <= 1e-9 * rows[0].cost

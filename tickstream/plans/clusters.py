@@ -180,7 +180,11 @@ def clustering_score(spark: SparkSession, base: str, ks=(34,), runs: int = 10,
             # The fits are independent; driver threads overlap their many small jobs.
             with ThreadPoolExecutor(max_workers=4) as pool:
                 fits = list(pool.map(lambda s: fit(k, s), range(1, runs + 1)))
-            seed, cost, model = min(fits, key=lambda f: (f[1], f[0]))
+            # Fits that reach the same clustering differ in cost only by rounding in
+            # the parallel sums; among those, the lowest seed wins, so the choice
+            # does not depend on task timing.
+            best = min(f[1] for f in fits)
+            seed, cost, model = min((f for f in fits if f[1] <= best + 1e-9 * abs(best)), key=lambda f: f[0])
             # At most k rows: a proven bound, so broadcasting them is safe.
             centres = spark.createDataFrame(
                 [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
