@@ -169,3 +169,42 @@ def test_report_job_restart_repeats_nothing(spark, sf001, tmp_path):
     assert sorted(first, key=key) == sorted(again, key=key)
     reports = spark.read.parquet(f"{folder}/reports")
     assert reports.count() == reports.select("value").distinct().count() > 0
+
+
+def test_watermarked_windows_subset_of_backfill(spark, sf001):
+    live = {r.window_start: r.legs for r in Q.watermarked_window_stats(spark, sf001).collect()}
+    full = {r.window_start: r.legs for r in B.event_window_feature_stats(spark, sf001).collect()}
+    assert live and set(live) <= set(full)
+    assert all(live[w] <= full[w] for w in live)
+
+
+def test_labeled_points_match_weights(spark, sf001):
+    pts = {r.msg_id: r for r in B.labeled_trade_points(spark, sf001).collect()}
+    vec = {r.msg_id: r for r in B.trade_feature_vectors(spark, sf001).collect()}
+    assert pts
+    common = [m for m in pts if m in vec]
+    assert common
+    for m in common[:200]:
+        assert pts[m].features[0] == vec[m].features[1]  # party weight
+        assert pts[m].label >= 0
+
+
+def test_json_table_sample_matches_direct_count(spark, sf001, tmp_path):
+    got = B.json_table_sql_sample(spark, sf001, folder=str(tmp_path / "j")).collect()
+    assert 0 < len(got) <= 10
+    parsed = B.parse_trade_messages(spark, sf001)
+    top = got[0]
+    assert parsed.filter(F.col("symbol") == top.symbol).count() == top.legs
+
+
+def test_predict_labels_are_nearest_after_update(spark, sf001):
+    folder = Q._kmeans_run(spark, sf001)
+    labels = spark.read.parquet(f"{folder}/labels").toPandas()
+    centres = spark.read.parquet(f"{folder}/centres").toPandas()
+    vec = B.trade_feature_vectors(spark, sf001).toPandas().set_index("msg_id")
+    by_batch = {t: np.array([c for _, c in sorted(zip(g.cluster, g.centre))]) for t, g in centres.groupby("batch_time")}
+    sample = labels.head(500)
+    for row in sample.itertuples():
+        cs = by_batch[row.batch_time]
+        x = np.array(vec.loc[row.msg_id, "features"])
+        assert ((cs - x) ** 2).sum(1).argmin() == row.after
