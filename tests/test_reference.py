@@ -72,3 +72,15 @@ def test_export_round_trip(spark, sf001):
                                 want.select("name", "country", "city", "branch", "swift").schema)
     cols = want.select("name", "country", "city", "branch", "swift")
     assert csv.exceptAll(cols).count() == 0 and cols.exceptAll(csv).count() == 0
+
+
+def test_csv_quoting_round_trip(spark, tmp_path):
+    # Made-up bank rows for the test: inner quote, comma, empty text, NULL, padding.
+    rows = [('Say "Hi" Bank', "Côte d'Ivoire", "A, B", "", None), ("  padded  ", None, "x", "y", "z")]
+    df = spark.createDataFrame(rows, "name string, country string, city string, branch string, swift string")
+    path = str(tmp_path / "csv")
+    sinks.export_csv(df, path)
+    text = sorted(r.value for r in spark.read.text(path).collect())
+    assert '"Say ""Hi"" Bank","Côte d\'Ivoire","A, B","",' in text
+    back = sinks.read_csv_export(spark, path, df.schema)
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0

@@ -33,26 +33,34 @@ def quoted(col: str) -> F.Column:
     return F.concat(F.lit('"'), F.replace(F.col(col), F.lit('"'), F.lit('""')), F.lit('"'))
 
 
+# Field separator for writing whole, already formatted CSV lines as one field:
+# a control character that the text never holds, so the writer quotes nothing.
+_LINE_SEP = "\u0001"
+
+
 def export_csv(df: DataFrame, path: str, quote_all: bool = True, mode: str = "errorifexists") -> None:
     """CSV with a header and every non-null value quoted, inner quotes doubled.
 
-    Values are quoted by expressions and the writer's own quoting is turned
-    off, so NULL is written as an empty, unquoted field and reads back as
-    NULL while '' is written as "" and reads back as ''.  By default an
-    existing target is an error, never replaced; in ``append`` mode the rows
-    are added as bare CSV without a header, as a later run adds to an
-    existing file.  Without ``quote_all`` values are written bare.
+    Each line is built by expressions - quoted values joined by commas, NULL
+    as an empty unquoted field - and written as a single field, so the
+    writer adds no quoting of its own; '' is written as "" and reads back
+    as '', NULL reads back as NULL.  The header line is the field's name,
+    so every part file starts with it.  By default an existing target is an
+    error, never replaced; in ``append`` mode the rows are added without a
+    header, as a later run adds to an existing file.  Without ``quote_all``
+    values are written bare.
     """
     header = mode != "append"
     cols = df.columns
     if quote_all:
-        out = df.select(*[quoted(c).alias(f'"{c}"') for c in cols])
-        quote = ""
+        fields = [F.coalesce(quoted(c), F.lit("")) for c in cols]
+        head = ",".join(f'"{c}"' for c in cols)
     else:
-        out, quote = df, '"'
-    (out.write.mode(mode)
+        fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]
+        head = ",".join(cols)
+    (df.select(F.concat_ws(",", *fields).alias(head)).write.mode(mode)
      .option("header", str(header).lower())
-     .option("quote", quote).option("escape", '"')
+     .option("sep", _LINE_SEP).option("quote", "").option("escapeQuotes", "false")
      .option("nullValue", "").option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
