@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tickstream.llm.components import connected_components
-from tickstream.llm.tables import stored
+from tickstream.llm.tables import free_name, stored
 from tickstream.llm.words import WordHashes, rows, split_words, windows
 from tickstream.sources.tables import read_table
 
@@ -204,6 +204,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                     .otherwise(F.col("doc_id")).alias("component_id")))
 
 
+def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """Keep the document with the smallest ``doc_id`` of each group, columns unchanged.
+
+    Rows without ``doc_id`` stay; rows that repeat one stay or go together.
+    """
+    key = free_name(docs, "copy_id")
+    copies = stored(near_duplicates(docs, size, percent).where("component_id <> doc_id")
+                    .select(F.col("doc_id").alias(key)).distinct(), "copies")
+    return docs.join(copies, docs["doc_id"] == copies[key], "left_anti")
+
+
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return near_duplicates(read_table(spark, base, "documents"), size=3, percent=90)
