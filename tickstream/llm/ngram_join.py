@@ -21,7 +21,8 @@ from tickstream.llm.tables import free_name, stored
 from tickstream.llm.words import WordHashes, rows, split_words, windows
 from tickstream.sources.tables import read_table
 
-CELLS = 1 << 18
+CELLS = 1 << 21
+SLICES = 64
 MOST_MATCHES = 4
 # Cost of comparing two documents, in postings read.
 COMPARE_COST = 20
@@ -32,30 +33,45 @@ def _shingles(text: str | None, hashes: WordHashes, size: int) -> np.ndarray:
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(46)).astype(np.int64)
+    return (shingles >> np.uint64(43)).astype(np.int64)
 
 
 def _count_cells(batches, size):
-    """Documents per cell of hashed shingles, summed over one task."""
+    """Documents per cell of hashed shingles, summed over one task, in slices."""
     hashes, counts = WordHashes(), np.zeros(CELLS, np.int64)
     for part in rows(batches):
         cells = [_cells(_shingles(text, hashes, size)) for (text,) in part]
         counts += np.bincount(np.concatenate(cells), minlength=CELLS)
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["cell", "n"])
+    slices = [part.tobytes() for part in np.split(counts.astype(np.uint32), SLICES)]
+    yield pa.RecordBatch.from_arrays([pa.array(range(SLICES)), pa.array(slices)],
+                                     ["slice", "counts"])
+
+
+def _add_slices(batches):
+    """The sum of each slice over all tasks."""
+    sums = {}
+    for batch in batches:
+        for number, counts in zip(batch["slice"].to_pylist(), batch["counts"]):
+            sums[number] = sums.get(number, 0) + np.frombuffer(
+                counts.as_buffer(), np.uint32).astype(np.int64)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(sums, pa.int64()), pa.array([total.tobytes() for total in sums.values()],
+                                              pa.binary())], ["slice", "counts"])
 
 
 def shingle_frequencies(docs: DataFrame, size: int) -> np.ndarray:
-    """Estimated frequency of the shingles of each cell, as 2 log2(n): 256 KB at any scale.
+    """Estimated frequency of the shingles of each cell, as 2 log2(n): 2 MB at any scale.
 
     What a cell holds above the median cell is put down to its frequent shingles.
     """
-    cells = (docs.select("text").mapInArrow(partial(_count_cells, size=size), "cell long, n long")
-             .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.zeros(CELLS)
-    counts[cells["cell"]] = cells["n"]
+    schema = "slice long, counts binary"
+    slices = (docs.select("text").mapInArrow(partial(_count_cells, size=size), schema)
+              .repartition("slice").mapInArrow(_add_slices, schema).toPandas())
+    counts = np.zeros((SLICES, CELLS // SLICES))
+    for number, total in zip(slices["slice"], slices["counts"]):
+        counts[number] = np.frombuffer(total, np.int64)
     spare = np.median(counts) + 3 * np.sqrt(np.median(counts))
-    return np.rint(2 * np.log2(np.maximum(counts - spare, 1))).astype(np.uint8)
+    return np.rint(2 * np.log2(np.maximum(counts.ravel() - spare, 1))).astype(np.uint8)
 
 
 def _prefix(shingles: np.ndarray, levels: np.ndarray, percent: int) -> tuple[int, np.ndarray]:
