@@ -18,7 +18,7 @@ from tickstream.sources.tables import read_table
 
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # Items that one task packs, and the share of a sequence that counts as nearly full.
-TASK_ITEMS = 200_000
+TASK_ITEMS = 20_000
 NEARLY_FULL = 0.995
 
 
@@ -91,7 +91,7 @@ def pack_items(items: DataFrame, capacity: int) -> DataFrame:
     """
     moves, size, last = None, items.count(), False
     while True:
-        parts = -(-size // TASK_ITEMS)
+        parts = max(-(-size // TASK_ITEMS), 1)
         packed = stored(items.select("bin", "size").repartition(parts, F.hash("bin"))
                         .mapInArrow(partial(_pack_part, capacity=capacity),
                                     "bin long, into long, place long, filled long"), "packed")
