@@ -148,7 +148,12 @@ def _measure(batches, lexicon):
 
 
 def _fit_model(sample: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression by Newton steps, with a small penalty."""
+    """Logistic regression by Newton steps, with a small penalty.
+
+    A text without any term is added as a harmless one, so that nothing is toxic
+    where there are no labels.
+    """
+    sample = np.vstack([sample, np.zeros(3)])
     x, y = np.column_stack([np.ones(len(sample)), sample[:, :2]]), sample[:, 2]
     beta = np.zeros(3)
     for _ in range(30):
