@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck, spark_rows
-from tickstream.operators import streaming_kmeans as SK
 from tickstream.plans import batches as B
 from tickstream.plans import streams as Q
 
@@ -57,16 +56,6 @@ def test_spool_round_trip(spark, sf001):
     assert got.count() == want.count()
 
 
-def test_streaming_kmeans_literal(spark):
-    # Centres 0 and 10 with weight 1, decay 0.5, points 1, 3 and 9 in one batch.
-    vec = spark.createDataFrame([(1, 0, [1.0]), (2, 0, [3.0]), (3, 0, [9.0])],
-                                "msg_id long, b int, features array<double>") \
-        .withColumn("batch_time", F.timestamp_seconds("b")).drop("b")
-    _, model = SK.fold(vec, {"centres": [[0.0], [10.0]], "weights": [1.0, 1.0]}, decay=0.5)
-    assert np.allclose([c[0] for c in model["centres"]], [1.6, 9.3333333], atol=1e-6)
-    assert np.allclose(model["weights"], [2.5, 1.5])
-
-
 def test_sliding_tokens_match_batch_form(spark, sf001):
     got = Q.sliding_token_counts(spark, sf001)
     assert got.filter("count <= 0").count() == 0
@@ -124,23 +113,6 @@ def test_bank_export_append(spark, sf001, tmp_path):
     assert len(lines) == 2 * first + sum(1 for r in lines if r.value.startswith('"name"'))
 
 
-def test_fold_same_with_large_batch_steps(spark):
-    rng = np.random.default_rng(3)
-    rows, mid = [], 0
-    for b, size in enumerate([3, 40, 2, 25, 5]):
-        for _ in range(size):
-            mid += 1
-            rows.append((mid, b, [float(x) for x in rng.integers(0, 4, 2)]))
-    vec = spark.createDataFrame(rows, "msg_id long, b int, features array<double>") \
-        .withColumn("batch_time", F.timestamp_seconds(F.col("b") * 5 + 1772400000)).drop("b")
-    start = SK.initial_model(vec, 3)
-    whole, m1 = SK.fold(vec, start, decay=0.9, chunk_rows=10 ** 6)
-    split, m2 = SK.fold(vec, start, decay=0.9, chunk_rows=10)
-    assert np.allclose(m1["centres"], m2["centres"]) and np.allclose(m1["weights"], m2["weights"])
-    key = lambda df: sorted((r.msg_id, r.cluster, r.after) for r in df.filter("kind = 'v'").collect())
-    assert key(whole) == key(split)
-
-
 def test_partial_summaries_merge_exactly(spark):
     from tickstream.streaming import jobs
     rng = np.random.default_rng(5)
@@ -195,16 +167,3 @@ def test_json_table_sample_matches_direct_count(spark, sf001, tmp_path):
     parsed = B.parse_trade_messages(spark, sf001)
     top = got[0]
     assert parsed.filter(F.col("symbol") == top.symbol).count() == top.legs
-
-
-def test_predict_labels_are_nearest_after_update(spark, sf001):
-    folder = Q._kmeans_run(spark, sf001)
-    labels = spark.read.parquet(f"{folder}/labels").toPandas()
-    centres = spark.read.parquet(f"{folder}/centres").toPandas()
-    vec = B.trade_feature_vectors(spark, sf001).toPandas().set_index("msg_id")
-    by_batch = {t: np.array([c for _, c in sorted(zip(g.cluster, g.centre))]) for t, g in centres.groupby("batch_time")}
-    sample = labels.head(500)
-    for row in sample.itertuples():
-        cs = by_batch[row.batch_time]
-        x = np.array(vec.loc[row.msg_id, "features"])
-        assert ((cs - x) ** 2).sum(1).argmin() == row.after

@@ -61,8 +61,8 @@ def decode_weight(weight: Column) -> Column:
     value gives NULL.  Code points are rebuilt through UTF-16 code units, so
     groups up to 999 map to their characters without wrapping.
     """
-    digits = F.regexp_extract(weight, r"^0\.(\d*)$", 1)
-    valid = weight.rlike(r"^0\.\d*$")
+    digits = F.regexp_extract(weight, r"^0\.(\d*)\z", 1)
+    valid = weight.rlike(r"^0\.\d*\z")
     width = F.ceil(F.length(digits) / F.lit(3)) * 3
     groups = F.regexp_extract_all(F.lpad(digits, width.cast("int"), "0"), F.lit(r"(\d{3})"), 1)
     hex_units = F.array_join(

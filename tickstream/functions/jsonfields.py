@@ -16,25 +16,36 @@ FEATURE_WEIGHTS = ("exchange_weight", "party_weight", "country_weight", "currenc
 FEATURE_NAMES = ("exchange", "party", "country", "currency")
 
 
-# Field of a text-field struct that receives any value that is not a JSON object.
-CORRUPT = "_corrupt_record"
+# Only what the JSON standard allows: no single quotes, no NaN or Infinity.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def object_fields(value: Column, names, kind: str) -> Column:
+    """Struct of the named top-level fields as ``kind``, parsed in one streaming pass.
+
+    NULL for anything but exactly one JSON object: truncated text, arrays,
+    numbers, bare strings, and an object with other text after it.  To catch
+    the latter, the text is parsed as the only element of an array.
+    """
+    fields = ", ".join(f"`{n}`: {kind}" for n in [*names, "_"])
+    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<struct<{fields}>>", STRICT)
+    only = F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, found[0]))
+    return F.when(value.rlike(r"^\s*\{[\s\S]*\}\s*\z"), only[0])
 
 
 def text_fields(value: Column, names) -> Column:
-    """Struct of the named top-level fields as text, parsed in one streaming pass.
+    """The named fields of a JSON object as text.
 
     Strings come back as sent, numbers and booleans as their literal text,
-    JSON null and absent keys as NULL.  A value that is not a JSON object
-    (truncated text, arrays, numbers, bare strings) fills ``_corrupt_record``
-    instead; NULL and empty values give a NULL struct.
+    JSON null and absent keys as NULL.  The struct is NULL when the value is
+    not a JSON object.
     """
-    fields = ", ".join(f"`{n}`: string" for n in list(names) + [CORRUPT])
-    return F.from_json(value, f"struct<{fields}>")
+    return object_fields(value, names, "string")
 
 
 def is_object_struct(fields: Column) -> Column:
-    """True when ``text_fields`` parsed a JSON object."""
-    return fields.isNotNull() & fields[CORRUPT].isNull()
+    """True when ``object_fields`` parsed a JSON object."""
+    return fields.isNotNull()
 
 
 def once(expr: Column, name: str) -> Column:
@@ -48,8 +59,10 @@ def once(expr: Column, name: str) -> Column:
 
 
 def parse_json(value: Column) -> Column:
-    """VARIANT of the text, or NULL when it is not valid JSON."""
-    return F.try_parse_json(value)
+    """VARIANT of the text, or NULL when it is not valid JSON, or has text after it."""
+    parsed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    closed = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.when(closed, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def is_object(variant: Column) -> Column:
@@ -73,25 +86,6 @@ def field_kind(variant: Column, key: str) -> Column:
     return F.schema_of_variant(field(variant, key))
 
 
-def field_number(variant: Column, key: str, kind: str = "double") -> Column:
-    """A number read from a JSON number or numeric text, else NULL.
-
-    Booleans are not numbers: their text 'true' does not cast.
-    """
-    return field_text(variant, key).try_cast(kind)
-
-
-def field_whole(variant: Column, key: str) -> Column:
-    """A bigint from a JSON number or numeric text, else NULL."""
-    text = field_text(variant, key)
-    return F.coalesce(text.try_cast("bigint"), _integral_double(text))
-
-
-def _integral_double(text: Column) -> Column:
-    as_double = text.try_cast("double")
-    return F.when(as_double == F.floor(as_double), as_double.try_cast("bigint"))
-
-
 def _path(key: str) -> str:
     return key if key.replace("_", "").isalnum() else f"['{key}']"
 

@@ -9,16 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field followed by its comma: a quoted field (doubled quotes inside)
-# or a run of non-comma characters.  Applied to the line with a comma added.
-CSV_FIELD = r'("(?:[^"]|"")*"|[^,]*),'
+# One CSV field followed by its comma; commas between two quotes belong to the field.
+# Possessive, so that long fields take no stack.  Applied to the line with a comma added.
+CSV_FIELD = r'((?:[^",]++|"[^"]*+"|")*+),'
 SCRIPT = r"(?is)<script\b.*?</script\s*>"
 COMMENT = r"(?s)<!--.*?-->"
-ANCHOR = r"(?is)<a\b([^>]*)>(.*?)</a\s*>"
-HREF = r'(?is)\bhref\s*=\s*"([^"]*)"'
-ROW = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
-CELL = r"(?is)<td\b[^>]*>(.*?)</td\s*>"
-TAG = r"(?s)<[^>]*>"
+# The rest of a start tag after its name; a > between quotes does not end it.
+ATTRIBUTES = r"""((?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>"""
+ANCHOR = rf"(?is)<a{ATTRIBUTES}(.*?)</a\s*>"
+# Name and value of one attribute, the value with its quotes.
+ATTRIBUTE = r"""(?s)([^\s"'>/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'>]++))?"""
+# Rows and cells may leave out their end tags.
+ROW = rf"(?is)<tr{ATTRIBUTES}(.*?)(?=</?tr[\s>]|</table|\z)"
+CELL = rf"(?is)<td{ATTRIBUTES}(.*?)(?=</?t[dhr][\s>]|</table|\z)"
+TAG = r"""(?s)</?[A-Za-z!?](?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+>"""
 EDGE_SPACE = r"^\s+|\s+$"
 
 
@@ -37,6 +41,14 @@ def strip_noise(html: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(html, SCRIPT, ""), COMMENT, "")
 
 
+def attribute(attributes: Column, name: str) -> Column:
+    """Value of an attribute without its quotes; NULL without the attribute, '' without a value."""
+    names = F.transform(F.regexp_extract_all(attributes, F.lit(ATTRIBUTE), 1), F.lower)
+    values = F.regexp_extract_all(attributes, F.lit(ATTRIBUTE), 2)
+    at = F.array_position(names, name)
+    return F.when(at > 0, F.regexp_replace(F.get(values, at - 1), r"""^["']|["']\z""", ""))
+
+
 def inner_text(fragment: Column) -> Column:
     """Text of an HTML fragment: all tags removed, white space trimmed, entities kept."""
     return F.regexp_replace(F.regexp_replace(fragment, TAG, ""), EDGE_SPACE, "")

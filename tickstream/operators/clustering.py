@@ -167,7 +167,8 @@ def fit_batches(vectors: DataFrame, k: int = K, max_iter: int = MAX_ITER,
     vector is a centre.  For the others, each round assigns the distinct
     vectors to the weighted means of the previous assignment; a batch is
     done when no vector changes cluster, and its centres are then the means
-    of exactly the vectors nearest to them.  Clusters that lose all vectors
+    of exactly the vectors nearest to them.  Centres are numbered anew in
+    ascending order each round, so ties go to the same cluster as in the result.  Clusters that lose all vectors
     are dropped, so no centre is empty.
 
     Each round writes one table under the checkpoint root - the new
@@ -188,7 +189,9 @@ def fit_batches(vectors: DataFrame, k: int = K, max_iter: int = MAX_ITER,
     state = assign_clusters(large, standin_centres(large, k, by), by).select(by, "features", "n", "cluster")
     rounds = []
     for it in range(max_iter):
-        centres = _weighted_means(state, by).select(by, "cluster", "centre")
+        in_order = Window.partitionBy(by).orderBy("centre")
+        centres = _weighted_means(state, by).select(
+            by, (F.row_number().over(in_order) - 1).cast("int").alias("cluster"), "centre")
         moved = assign_clusters(state.withColumnRenamed("cluster", "prev"), centres, by)
         moving = moved.groupBy(by).agg(F.max((F.col("cluster") != F.col("prev")).cast("int")).alias("_moving"))
         path = f"{folder}/round-{it}"

@@ -65,9 +65,8 @@ def kind_fields(messages: DataFrame, names, topic: str = TRADE_TOPIC) -> DataFra
     One streaming parse builds only the named fields; their JSON kinds
     (string, number, boolean, null) stay visible for checks that need them.
     """
-    schema = ", ".join(f"`{n}`: variant" for n in names) + f", `{J.CORRUPT}`: string"
     msgs = on_topic(messages, topic).select(
-        "*", J.once(F.from_json(F.col("value"), f"struct<{schema}>"), "v"))
+        "*", J.once(J.object_fields(F.col("value"), names, "variant"), "v"))
     return msgs.filter(J.is_object_struct(F.col("v")))
 
 
@@ -86,14 +85,20 @@ def batch_time(ts: str = "arrival_time", seconds: int = BATCH_SECONDS) -> Column
     return J.floor_time(F.col(ts), seconds)
 
 
+NUMERIC = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+
+
 def number(text: Column) -> Column:
-    """A double from numeric text (a JSON number's text included), else NULL."""
-    return text.try_cast("double")
+    """A double from numeric text (a JSON number's text included), else NULL.
+
+    Words that a cast would take, such as NaN, Infinity or 0.5d, are not numbers.
+    """
+    return F.when(text.rlike(NUMERIC), text.try_cast("double"))
 
 
 def whole(text: Column) -> Column:
     """A bigint from numeric text that holds a whole number, else NULL."""
-    as_double = text.try_cast("double")
+    as_double = number(text)
     return F.coalesce(text.try_cast("bigint"),
                       F.when(as_double == F.floor(as_double), as_double.try_cast("bigint")))
 
@@ -155,7 +160,8 @@ def parsed_legs(messages: DataFrame, topic: str = TRADE_TOPIC) -> DataFrame:
 
 
 def _archive_columns(t: Column) -> list[Column]:
-    return [t["trade_date"].try_cast("date").alias("trade_date"),
+    return [F.when(t["trade_date"].rlike(r"^\d{4}-\d{2}-\d{2}\z"), t["trade_date"].try_cast("date"))
+            .alias("trade_date"),
             J.iso_timestamp(t["trade_time"]).alias("trade_time"),
             *[t[k].alias(k) for k in LEG_TEXT_FIELDS],
             number(t["price"]).alias("price"), whole(t["volume"]).alias("volume"),
@@ -304,10 +310,10 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
     repeated very often (an empty value, a heartbeat) is folded map-side
     and never gathered into one task.
     """
-    first = F.min(F.struct("msg_id", "arrival_time"))
-    return messages.groupBy("topic", "value").agg(first.alias("f"), F.count(F.lit(1)).alias("copies")) \
-        .select(F.col("f.msg_id").alias("msg_id"), "topic", "value",
-                F.col("f.arrival_time").alias("arrival_time"), "copies")
+    return messages.groupBy("topic", "value").agg(
+        F.min("msg_id").alias("first_id"), F.min_by("arrival_time", "msg_id").alias("arrival_time"),
+        F.count(F.lit(1)).alias("copies")) \
+        .select(F.col("first_id").alias("msg_id"), "topic", "value", "arrival_time", "copies")
 
 
 def _value_key(j: Column, key: str) -> Column:

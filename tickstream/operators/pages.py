@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.functions.text import ANCHOR, CELL, HREF, ROW, inner_text, strip_noise
+from tickstream.functions.text import ANCHOR, CELL, ROW, attribute, inner_text, strip_noise
 
 # Scheme and host at the start of a URL, removed to get the path plus query.
 URL_ORIGIN = r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*"
@@ -26,10 +26,9 @@ def page_links(pages: DataFrame) -> DataFrame:
     attrs = F.regexp_extract_all(clean, F.lit(ANCHOR), 1)
     inner = F.regexp_extract_all(clean, F.lit(ANCHOR), 2)
     anchors = F.transform(F.arrays_zip(attrs.alias("a"), inner.alias("t")), lambda x: F.struct(
-        x["a"].rlike(HREF).alias("has_href"),
-        F.regexp_extract(x["a"], HREF, 1).alias("path"),
+        attribute(x["a"], "href").alias("path"),
         inner_text(x["t"]).alias("text")))
-    kept = F.filter(anchors, lambda x: x["has_href"] & (x["text"] != ""))
+    kept = F.filter(anchors, lambda x: x["path"].isNotNull() & (x["text"] != ""))
     return pages.select("page_id", "fetched_at", "country", F.posexplode(kept).alias("pos", "a")) \
         .select("page_id", "fetched_at", "country", (F.col("pos") + 1).cast("int").alias("pos"),
                 F.col("a.text").alias("text"), F.col("a.path").alias("path"))
@@ -53,9 +52,9 @@ def bank_rows(pages: DataFrame) -> DataFrame:
     """Bank rows from page tables: rows of at least 5 td cells whose first
     cell, without its first '.', is empty or all digits."""
     clean = strip_noise(F.col("html"))
-    rows = F.regexp_extract_all(clean, F.lit(ROW), 1)
+    rows = F.regexp_extract_all(clean, F.lit(ROW), 2)
     cells = F.transform(rows, lambda r: F.transform(
-        F.regexp_extract_all(r, F.lit(CELL), 1), lambda c: inner_text(c)))
+        F.regexp_extract_all(r, F.lit(CELL), 2), lambda c: inner_text(c)))
     counted = F.filter(cells, lambda c: (F.size(c) >= 5) & F.regexp_replace(
         c[0], r"^([^.]*)\.", "$1").rlike(r"^[0-9]*$"))
     return pages.select("page_id", "country", F.posexplode(counted).alias("pos", "c")).select(

@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 from tickstream.functions.text import csv_fields
 
 
+def headers(lines: DataFrame) -> DataFrame:
+    """``file_name`` and field names ``header`` of each file, from its line 1."""
+    return lines.filter(F.col("line_no") == 1).dropDuplicates(["file_name"]).select(
+        "file_name", csv_fields(F.col("line")).alias("header"))
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Data lines of every file with their fields and the header's field count.
 
@@ -21,10 +27,8 @@ def split_lines(lines: DataFrame) -> DataFrame:
     are kept as split.
     """
     fields = lines.withColumn("fields", csv_fields(F.col("line")))
-    headers = fields.filter(F.col("line_no") == 1).select(
-        "file_name", F.col("fields").alias("header"))
     data = fields.filter((F.col("line_no") > 1) & (F.col("line") != ""))
-    return data.join(headers, "file_name", "left").select(
+    return data.join(headers(lines), "file_name", "left").select(
         "file_name", "line_no", "line", "fields", "header",
         F.size("fields").alias("n_fields"), F.size("header").alias("header_fields"),
         (F.size("fields") != F.size("header")).alias("flagged"))

@@ -263,7 +263,9 @@ def json_table_sql_sample(spark: SparkSession, base: str, sql: str = DEFAULT_TRA
     """Store the trade messages as JSON lines, load them as a named table with an
     inferred schema, run a user's SQL over it and show ten rows."""
     folder = folder or run_folder(spark, "json_trades")
-    values = M.trade_fields(_messages(spark, base), ()).select("value")
+    # Line breaks stand only between the parts of a JSON text, never inside a string.
+    values = M.trade_fields(_messages(spark, base), ()).select(
+        F.regexp_replace("value", r"[\r\n]+", " ").alias("value"))
     values.write.text(f"{folder}/trades_json")
     spark.read.json(f"{folder}/trades_json").createOrReplaceTempView(name)
     return spark.sql(sql).limit(10)

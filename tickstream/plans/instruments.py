@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -179,8 +180,9 @@ def run_refresh(spark: SparkSession, base: str, mode: str, refreshed: str | None
         done = sinks.read_csv_export(spark, path, REFRESHED_SCHEMA, header=False) \
             .select(F.col("Symbol").alias("symbol"))
         done.limit(1).collect()
-    except Exception:
-        done = None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
     capped = I.cap_run(I.pending(I.candidates(I.clean_lines(lines), types), done), cap)
     quotes = I.latest_quotes(read_table(spark, base, "quote_responses"))
     rows = I.refreshed_rows(capped, quotes, mode)

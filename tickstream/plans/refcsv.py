@@ -10,7 +10,7 @@ from tickstream.session import run_folder
 from tickstream.sources.tables import read_table
 
 # DuckDB: fields of a CSV line, the same split and unquoting rule.
-FIELDS_SQL = """list_transform(regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
+FIELDS_SQL = """list_transform(regexp_extract_all(line || ',', '((?:[^",]+|"[^"]*"|")*),', 1),
   lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
                  THEN replace(substr(f, 2, length(f) - 2), '""', '"') ELSE f END)"""
 SPLIT_CTE = f"""
@@ -28,9 +28,8 @@ def read_reference_csv(spark: SparkSession, base: str, file: str = "ccps.csv") -
     count kept and flagged.  The header line (one row) names the columns."""
     lines = read_table(spark, base, "ref_csv_lines").filter(F.col("file_name") == file)
     split = RC.split_lines(lines)
-    header = split.select("header").limit(1).collect()
-    columns = list(header[0].header) if header else []
-    return RC.file_table(split, columns)
+    header = RC.headers(lines).first()
+    return RC.file_table(split, list(header.header) if header else [])
 
 
 READ_REFERENCE_CSV_SQL = "WITH " + SPLIT_CTE + """
@@ -45,15 +44,15 @@ def reference_publish_job(spark: SparkSession, base: str, out: str | None = None
     Each table has string columns named by its file's header; publishing
     fails if a target table already exists.  Returns every split line.
     """
-    split = RC.split_lines(read_table(spark, base, "ref_csv_lines"))
+    lines = read_table(spark, base, "ref_csv_lines")
+    split = RC.split_lines(lines)
     folder = out or run_folder(spark, "reference_tables")
     snapshot = f"{run_folder(spark, 'reference_lines')}/lines"
     split.write.parquet(snapshot)
     split = spark.read.parquet(snapshot)
-    headers = split.select("file_name", "header").dropDuplicates(["file_name"]).collect()
-    for row in headers:
-        name = row.file_name.rsplit(".", 1)[0]
-        RC.file_table(split.filter(F.col("file_name") == row.file_name), list(row.header or [])) \
+    for row in RC.headers(lines).collect():
+        name, columns = row.file_name.rsplit(".", 1)[0], list(row.header)
+        RC.file_table(split.filter(F.col("file_name") == row.file_name), columns).select(columns) \
             .write.mode("errorifexists").parquet(f"{folder}/{name}")
     return split.select("file_name", "line_no", "n_fields", "header_fields", "flagged", "fields")
 

@@ -33,19 +33,13 @@ def quoted(col: str) -> F.Column:
     return F.concat(F.lit('"'), F.replace(F.col(col), F.lit('"'), F.lit('""')), F.lit('"'))
 
 
-# Field separator for writing whole, already formatted CSV lines as one field:
-# a control character that the text never holds, so the writer quotes nothing.
-_LINE_SEP = "\u0001"
-
-
 def export_csv(df: DataFrame, path: str, quote_all: bool = True, mode: str = "errorifexists") -> None:
     """CSV with a header and every non-null value quoted, inner quotes doubled.
 
     Each line is built by expressions - quoted values joined by commas, NULL
-    as an empty unquoted field - and written as a single field, so the
-    writer adds no quoting of its own; '' is written as "" and reads back
-    as '', NULL reads back as NULL.  The header line is the field's name,
-    so every part file starts with it.  By default an existing target is an
+    as an empty unquoted field - and written as text; '' is written as ""
+    and reads back as '', NULL reads back as NULL, and line breaks stay inside
+    their quotes.  The first row of each part file has the header before it.  By default an existing target is an
     error, never replaced; in ``append`` mode the rows are added without a
     header, as a later run adds to an existing file.  Without ``quote_all``
     values are written bare.
@@ -58,12 +52,12 @@ def export_csv(df: DataFrame, path: str, quote_all: bool = True, mode: str = "er
     else:
         fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]
         head = ",".join(cols)
-    (df.select(F.concat_ws(",", *fields).alias(head)).write.mode(mode)
-     .option("header", str(header).lower())
-     .option("sep", _LINE_SEP).option("quote", "").option("escapeQuotes", "false")
-     .option("nullValue", "").option("emptyValue", "")
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .csv(path))
+    lines = df.select(F.concat_ws(",", *fields).alias("line"))
+    if header:
+        # The lower 33 bits of this id count the rows of a partition, and so of a part file.
+        first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+        lines = lines.select(F.when(first, F.concat(F.lit(f"{head}\n"), "line")).otherwise(F.col("line")))
+    lines.write.mode(mode).text(path)
 
 
 # Read-side null marker that no text field holds: an unquoted empty field
@@ -81,8 +75,8 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType, header:
 
 
 def export_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """JSON lines, one object per row; NULL fields are omitted and read back as NULL."""
-    df.write.mode(mode).json(path)
+    """JSON lines, one object of all columns per row, NULL fields as null."""
+    df.write.mode(mode).option("ignoreNullFields", "false").json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
