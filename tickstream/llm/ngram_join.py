@@ -26,6 +26,8 @@ SLICES = 64
 MOST_MATCHES = 4
 # Cost of comparing two documents, in postings read.
 COMPARE_COST = 20
+# Parts in which the rows of one set are looked up, so that no large group of equal sets meets.
+PARTS = 64
 
 
 def _shingles(text: str | None, hashes: WordHashes, size: int) -> np.ndarray:
@@ -186,9 +188,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     signed = stored(docs.mapInArrow(
         partial(_signatures, size=size, percent=percent, levels=levels),
         "doc_id long, n_shingles long, print binary, matches int, weight double,"
-        " tokens array<long>"), "signatures")
+        " tokens array<long>").withColumn("part", F.pmod(F.hash("doc_id"), F.lit(PARTS))),
+        "signatures")
     known = signed.where("doc_id is not null and n_shingles > 0")
-    classes = known.groupBy("print").agg(F.min("doc_id").alias("first_id"))
+    parts = known.groupBy("print", "part").agg(F.min("doc_id").alias("first_id"))
+    classes = parts.groupBy("print").agg(F.min("first_id").alias("first_id"))
     nodes = known.join(classes.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id",
                        "left_semi")
     postings = stored(_shared_postings(nodes), "postings")
@@ -214,7 +218,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     found = (classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
              .select("print", F.coalesce("component", "first_id").alias("component_id")))
-    return (signed.select("doc_id", "n_shingles", "print").join(found, "print", "left")
+    found = parts.select("print", "part").join(found, "print")
+    return (signed.select("doc_id", "n_shingles", "print", "part")
+            .join(found, ["print", "part"], "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.col("component_id"))
                     .otherwise(F.col("doc_id")).alias("component_id")))
