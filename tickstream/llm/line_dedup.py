@@ -22,8 +22,8 @@ from tickstream.llm.words import LOWER, rows
 from tickstream.sources.tables import read_table
 
 SHARD_LINES = 500_000
-# Copies of each shard's arrays, so that the look-ups of a very common line are shared out.
-COPIES = 4
+# Look-ups that one copy of a shard's arrays serves; a very common line is in many copies.
+COPY_LOOKUPS = 500_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -152,9 +152,15 @@ def repeated_lines(docs: DataFrame, min_docs: int, min_chars: int) -> DataFrame:
                                "doc_id long, hash long, print long"), "line_hashes")
     index = line_index(lines)
     shards = index.agg(F.coalesce(F.max("shard"), F.lit(0)) + 1).first()[0]
-    copies = index.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))))
-    probes = (lines.withColumn("shard", F.pmod("hash", F.lit(shards)))
-              .withColumn("copy", F.pmod(F.hash("doc_id"), F.lit(COPIES))))
+    probes = lines.withColumn("shard", F.pmod("hash", F.lit(shards)))
+    # One small row per shard, stored so that the joins know its size.
+    served = stored(probes.groupBy("shard").agg(
+        F.ceil(F.count("*") / COPY_LOOKUPS).alias("n_copies")), "copies")
+    copies = (index.join(served, "shard")
+              .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)))
+              .drop("n_copies"))
+    probes = (probes.join(served, "shard")
+              .withColumn("copy", F.pmod(F.hash("doc_id"), "n_copies")).drop("n_copies"))
     return (copies.unionByName(probes, allowMissingColumns=True)
             .repartition("shard", "copy")
             .sortWithinPartitions("shard", "copy", F.col("bits").isNull())
