@@ -9,6 +9,7 @@ are compared in full.
 
 from __future__ import annotations
 
+import zlib
 from functools import partial
 
 import numpy as np
@@ -28,6 +29,8 @@ MOST_MATCHES = 4
 COMPARE_COST = 20
 # Parts in which the rows of one set are looked up, so that no large group of equal sets meets.
 PARTS = 64
+# 64-bit words of a set's parity sketch.
+SKETCH_WORDS = 16
 
 
 def _shingles(text: str | None, hashes: WordHashes, size: int) -> np.ndarray:
@@ -44,7 +47,7 @@ def _count_cells(batches, size):
     for part in rows(batches):
         cells = [_cells(_shingles(text, hashes, size)) for (text,) in part]
         counts += np.bincount(np.concatenate(cells), minlength=CELLS)
-    slices = [part.tobytes() for part in np.split(counts.astype(np.uint32), SLICES)]
+    slices = [zlib.compress(part, 1) for part in np.split(counts.astype(np.uint32), SLICES)]
     yield pa.RecordBatch.from_arrays([pa.array(range(SLICES)), pa.array(slices)],
                                      ["slice", "counts"])
 
@@ -55,7 +58,7 @@ def _add_slices(batches):
     for batch in batches:
         for number, counts in zip(batch["slice"].to_pylist(), batch["counts"]):
             sums[number] = sums.get(number, 0) + np.frombuffer(
-                counts.as_buffer(), np.uint32).astype(np.int64)
+                zlib.decompress(counts.as_buffer()), np.uint32).astype(np.int64)
     yield pa.RecordBatch.from_arrays(
         [pa.array(sums, pa.int64()), pa.array([total.tobytes() for total in sums.values()],
                                               pa.binary())], ["slice", "counts"])
@@ -89,24 +92,31 @@ def _prefix(shingles: np.ndarray, levels: np.ndarray, percent: int) -> tuple[int
     return best, order[:count - overlap + best]
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of the sketch's cells, whether the set has an odd number of shingles in it."""
+    size = 64 * SKETCH_WORDS
+    cells = (shingles % np.uint64(size)).astype(np.int64)
+    return np.packbits(np.bincount(cells, minlength=size) % 2 == 1).view(np.int64)
+
+
 def _signatures(batches, size, percent, levels):
     hashes, levels = WordHashes(), levels.value
     for part in rows(batches):
         out = []
         for doc_id, text in part:
             shingles = _shingles(text, hashes, size)
-            matches, tokens, weight = 0, None, 0.0
+            matches, tokens, weight = 0, None, 0
             if len(shingles):
                 matches, chosen = _prefix(shingles, levels, percent)
-                weight = float(levels[_cells(shingles)].mean())
+                weight = int(100 * levels[_cells(shingles)].mean())
                 tokens = shingles[chosen].view(np.int64)
             out.append((doc_id, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), matches,
-                        weight, tokens))
+                        weight, tokens, _sketch(shingles)))
         yield pa.RecordBatch.from_arrays(
             [pa.array(column, kind) for column, kind in zip(zip(*out), (
-                pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.float64(),
-                pa.list_(pa.int64())))],
-            ["doc_id", "n_shingles", "print", "matches", "weight", "tokens"])
+                pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int32(),
+                pa.list_(pa.int64()), pa.list_(pa.int64())))],
+            ["doc_id", "n_shingles", "print", "matches", "weight", "tokens", "sketch"])
 
 
 def _shared_postings(nodes: DataFrame) -> DataFrame:
@@ -114,12 +124,12 @@ def _shared_postings(nodes: DataFrame) -> DataFrame:
 
     ``place`` counts all tokens before this one, ``before`` only shared ones.
     """
-    postings = nodes.select("doc_id", "n_shingles", "matches", "weight",
-                            F.posexplode("tokens").alias("place", "token"))
+    postings = nodes.select("doc_id", F.posexplode("tokens").alias("place", "token"))
     shared = postings.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
     in_order = Window.partitionBy("doc_id").orderBy("place")
     return (postings.join(shared.select("token"), "token", "left_semi")
-            .withColumn("before", F.row_number().over(in_order) - 1))
+            .withColumn("before", F.row_number().over(in_order) - 1)
+            .join(nodes.select("doc_id", "n_shingles", "matches", "weight"), "doc_id"))
 
 
 def _candidates(one: DataFrame, two: DataFrame, percent: int, apart: str) -> DataFrame:
@@ -139,6 +149,23 @@ def _candidates(one: DataFrame, two: DataFrame, percent: int, apart: str) -> Dat
         .where("n >= least").drop("least"))
 
 
+def _close_enough(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Drop pairs ``a``, ``b`` that their sketches prove to be too different.
+
+    A shingle that only one of two sets has changes one cell, so the sketches
+    differ in at most as many cells as the sets do in shingles.  No similar pair
+    is lost, and few others need their whole texts.
+    """
+    known = signed.select("doc_id", "n_shingles", "sketch")
+    both = (pairs.join(known.toDF("a", "n_a", "sketch_a"), "a")
+            .join(known.toDF("b", "n_b", "sketch_b"), "b"))
+    apart = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i]))
+                for i in range(SKETCH_WORDS))
+    total = F.col("n_a") + F.col("n_b")
+    return (both.where((100 + percent) * (total - apart) >= 2 * percent * total)
+            .select("a", "b").distinct())
+
+
 def _compare(batches, size, percent):
     """The pairs whose sets are similar enough."""
     hashes, last, one = WordHashes(), None, None
@@ -187,9 +214,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     levels = spark.sparkContext.broadcast(shingle_frequencies(docs, size))
     signed = stored(docs.mapInArrow(
         partial(_signatures, size=size, percent=percent, levels=levels),
-        "doc_id long, n_shingles long, print binary, matches int, weight double,"
-        " tokens array<long>").withColumn("part", F.pmod(F.hash("doc_id"), F.lit(PARTS))),
-        "signatures")
+        "doc_id long, n_shingles long, print binary, matches int, weight int,"
+        " tokens array<long>, sketch array<long>")
+        .withColumn("part", F.pmod(F.hash("doc_id"), F.lit(PARTS))), "signatures")
     known = signed.where("doc_id is not null and n_shingles > 0")
     parts = known.groupBy("print", "part").agg(F.min("doc_id").alias("first_id"))
     classes = parts.groupBy("print").agg(F.min("first_id").alias("first_id"))
@@ -202,7 +229,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     stars = (_candidates(postings.join(hubs, ["token", "doc_id"]), postings, percent,
                          "a.doc_id <> b.doc_id")
              .groupBy("b").agg(F.max_by("a", "n").alias("a")))
-    links = stored(similar_pairs(stored(stars, "stars"), docs, size, percent), "links")
+    stars = stored(_close_enough(stars, signed, percent), "stars")
+    links = stored(similar_pairs(stars, docs, size, percent), "links")
     groups = connected_components(links)
 
     grouped = (postings.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -213,7 +241,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     grouped = stored(grouped.join(split, "token", "left_semi"), "postings")
     pairs = _candidates(grouped, grouped, percent,
                         "a.doc_id < b.doc_id and a.component <> b.component")
-    more = similar_pairs(stored(pairs.select("a", "b"), "pairs"), docs, size, percent)
+    pairs = stored(_close_enough(pairs, signed, percent), "pairs")
+    more = similar_pairs(pairs, docs, size, percent)
     groups = connected_components(groups.toDF("a", "b").union(more))
 
     found = (classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
