@@ -1,6 +1,7 @@
 """Clustering queries: DuckDB statements where the result is fixed, laws elsewhere."""
 
 import json
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -111,13 +112,18 @@ def test_report_is_json(spark, sf001):
         assert all(len(x) <= 20 for x in body["cluster-data"])
 
 
-def test_rank_is_a_permutation_with_many_buckets(spark):
-    vec = _batch_vectors(spark, [1, 7, 300])
-    ranked = C.rank_in_batch(vec, bucket_rows=16).toPandas()
-    for _, grp in ranked.groupby("batch_time"):
-        assert sorted(grp["pos"]) == list(range(len(grp))) and (grp["n"] == len(grp)).all()
-    again = C.rank_in_batch(vec.repartition(5), bucket_rows=16).toPandas()
-    assert dict(zip(ranked.msg_id, ranked.pos)) == dict(zip(again.msg_id, again.pos))
+def test_sample_reaches_every_row_alike(spark):
+    vec = _batch_vectors(spark, [6]).cache()
+    drawn = Counter()
+    for seed in range(60):
+        drawn.update(r.msg_id for r in C.sample_batches(vec, seed).select("msg_id").collect())
+    # 4 draws for each of 60 seeds over 6 rows: 40 each, give or take.
+    assert len(drawn) == 6 and min(drawn.values()) >= 18 and max(drawn.values()) <= 66
+
+
+def test_sample_limits_batches_before_the_shuffle(spark):
+    plan = C.sample_batches(_batch_vectors(spark, [300]))._jdf.queryExecution().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
 def test_clustering_score_sane(spark):

@@ -21,9 +21,8 @@ K = 5
 MAX_ITER = 100
 SAMPLE_SEED = 1
 EXAMPLES = 20
-# Rows per hash bucket when ranking rows inside a batch, so that no task
-# sorts a whole large batch.
-BUCKET_ROWS = 1_000_000
+# The largest sample of a batch.
+MOST_DRAWS = 130
 
 
 def standin_centres(vectors: DataFrame, k: int = K, by: str = "batch_time") -> DataFrame:
@@ -75,53 +74,28 @@ def clustering_cost(assigned: DataFrame, by: str = "batch_time") -> DataFrame:
 def sample_size(n: Column) -> Column:
     """Draws for a batch of n rows: 130 if n/2 > 130, 0.75 n if n/2 < 70, else n/2."""
     h = F.floor(n / 2)
-    return F.when(h > 130, F.lit(130)).when(h < 70, F.floor(n * 0.75)).otherwise(h).cast("int")
-
-
-def rank_in_batch(vectors: DataFrame, by: str = "batch_time", order: str = "msg_id",
-                  bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """Adds ``pos``, a 0-based position of each row inside its batch, and ``n``.
-
-    Rows are hashed into buckets of about ``bucket_rows`` rows - one bucket
-    for an ordinary batch, more for a large one - and each (batch, bucket)
-    is ranked on its own and offset by the sizes of the lower buckets.  The
-    result is a fixed permutation of the batch that depends only on the
-    data, and no task ever sorts more than one bucket, however large the
-    batch.
-    """
-    return _ranked(vectors, by, order, bucket_rows)[0]
-
-
-def _ranked(vectors: DataFrame, by: str, order: str, bucket_rows: int) -> tuple[DataFrame, DataFrame]:
-    """``rank_in_batch`` and the per-batch row counts (by, n) it is built on."""
-    counts = vectors.groupBy(by).agg(F.count(F.lit(1)).alias("n"))
-    buckets = F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(bucket_rows)))
-    b = vectors.join(counts, by).withColumn("_b", F.pmod(F.xxhash64(F.col(order)), buckets))
-    sizes = b.groupBy(by, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    wb = Window.partitionBy(by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("_off", F.coalesce(F.sum("_c").over(wb), F.lit(0))).drop("_c")
-    w = Window.partitionBy(by, "_b").orderBy(order)
-    ranked = b.withColumn("_r", F.row_number().over(w) - 1)
-    out = ranked.join(sizes, [by, "_b"]).withColumn("pos", F.col("_off") + F.col("_r")) \
-        .drop("_b", "_r", "_off")
-    return out, counts
+    return F.when(h > MOST_DRAWS, F.lit(MOST_DRAWS)).when(h < 70, F.floor(n * 0.75)).otherwise(h).cast("int")
 
 
 def sample_batches(vectors: DataFrame, seed: int = SAMPLE_SEED, by: str = "batch_time",
                    order: str = "msg_id") -> DataFrame:
     """Exact-size sample with replacement from each batch: (by, draw, row columns).
 
-    Draw d of a batch picks position hash(seed, batch, d) mod n of the
-    batch's fixed permutation: uniform, independent across draws, and the
-    same for the same seed and data whatever the partitioning.
+    Each draw picks one of the batch's n positions.  At most 130 different ones
+    come up, so only that many rows are needed: the first in an order shuffled
+    by the seed, of which every partition sends on no more than 130 per batch.
+    The i-th lowest position drawn stands for the i-th of these rows.  The same
+    seed and data give the same draws whatever the partitioning or batch size.
     """
-    ranked, counts = _ranked(vectors, by, order, BUCKET_ROWS)
-    batches = counts.withColumn("size", sample_size(F.col("n"))).filter(F.col("size") > 0)
-    draws = batches.select(by, "n", F.explode(F.sequence(F.lit(1), F.col("size"))).alias("draw")) \
-        .withColumn("pos", F.pmod(F.xxhash64(F.lit(seed), F.unix_micros(F.col(by)), F.col("draw")),
-                                  F.col("n")))
-    return draws.drop("n").join(ranked.drop("n"), [by, "pos"]).drop("pos") \
-        .withColumn("draw", F.col("draw").cast("int"))
+    shuffled = Window.partitionBy(by).orderBy(F.xxhash64(F.lit(seed), F.col(order)), order)
+    rows = vectors.withColumn("_row", F.row_number().over(shuffled)).filter(F.col("_row") <= MOST_DRAWS)
+    counts = vectors.groupBy(by).agg(F.count(F.lit(1)).alias("n"))
+    draws = counts.withColumn("size", sample_size(F.col("n"))).filter(F.col("size") > 0) \
+        .select(by, "n", F.explode(F.sequence(F.lit(1), F.col("size"))).alias("draw")) \
+        .withColumn("_pos", F.pmod(F.xxhash64(F.lit(seed), F.unix_micros(F.col(by)), F.col("draw")),
+                                   F.col("n"))) \
+        .withColumn("_row", F.dense_rank().over(Window.partitionBy(by).orderBy("_pos")))
+    return draws.select(by, "_row", F.col("draw").cast("int")).join(rows, [by, "_row"]).drop("_row")
 
 
 def cluster_sizes(centres: DataFrame, assigned: DataFrame, drawn: DataFrame,

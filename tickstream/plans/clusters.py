@@ -22,10 +22,21 @@ from tickstream.session import run_folder
 from tickstream.sources.tables import read_table
 
 
+# Distinct vectors per partition when k-means fits are scored.
+PART_VECTORS = 50_000
+
+
 def _vectors(spark: SparkSession, base: str, keep=()) -> DataFrame:
     return M.feature_vectors(read_table(spark, base, "trade_messages"), keep=keep)
 
 
+def _stored_vectors(spark: SparkSession, base: str, keep=()) -> DataFrame:
+    """The vectors, parsed once and written to the shared folder for several uses."""
+    folder = run_folder(spark, "vectors")
+    _vectors(spark, base, keep).write.parquet(f"{folder}/vectors")
+    return spark.read.parquet(f"{folder}/vectors")
+
+
 def _assigned(spark: SparkSession, base: str, keep=()) -> tuple[DataFrame, DataFrame]:
     vec = _vectors(spark, base, keep)
     centres = C.standin_centres(vec)
@@ -86,15 +97,16 @@ def batch_report_sample(spark: SparkSession, base: str, seed: int = C.SAMPLE_SEE
 
 def cluster_sizes(spark: SparkSession, base: str, seed: int = C.SAMPLE_SEED) -> DataFrame:
     """Rows per stand-in centre over the whole batch and over the report sample."""
-    assigned, centres = _assigned(spark, base)
-    drawn = C.sample_batches(assigned, seed)
-    return C.cluster_sizes(centres, assigned, drawn)
+    vec = _stored_vectors(spark, base)
+    centres = C.standin_centres(vec)
+    drawn = C.assign_clusters(C.sample_batches(vec, seed), centres)
+    return C.cluster_sizes(centres, C.assign_clusters(vec, centres), drawn)
 
 
 def cluster_examples(spark: SparkSession, base: str, seed: int = C.SAMPLE_SEED) -> DataFrame:
     """First 20 sampled rows of each stand-in cluster in draw order, with labels."""
-    assigned, _ = _assigned(spark, base, keep=FEATURE_WEIGHTS)
-    return C.cluster_examples(C.sample_batches(assigned, seed))
+    vec = _stored_vectors(spark, base, keep=FEATURE_WEIGHTS)
+    return C.cluster_examples(C.assign_clusters(C.sample_batches(vec, seed), C.standin_centres(vec)))
 
 
 def batch_kmeans_centres(spark: SparkSession, base: str, k: int = C.K,
@@ -143,9 +155,7 @@ def cluster_report(vectors: DataFrame, centres: DataFrame, seed: int = C.SAMPLE_
 
 def batch_cluster_report(spark: SparkSession, base: str, seed: int = C.SAMPLE_SEED) -> DataFrame:
     """Fit k-means per batch and publish one JSON report per non-empty batch."""
-    folder = run_folder(spark, "batch_report")
-    _vectors(spark, base, keep=FEATURE_WEIGHTS).write.parquet(f"{folder}/vectors")
-    vec = spark.read.parquet(f"{folder}/vectors")
+    vec = _stored_vectors(spark, base, keep=FEATURE_WEIGHTS)
     centres = C.fit_batches(vec.select("batch_time", "msg_id", "features"))
     return cluster_report(vec, centres, seed)
 
@@ -154,7 +164,8 @@ def clustering_score(spark: SparkSession, base: str, ks=(34,), runs: int = 10,
                      max_iter: int = 20) -> DataFrame:
     """Score each k by the mean distance to the centre under the best of ``runs`` fits.
 
-    Fits MLlib k-means over all feature vectors of the table, once per seed
+    Fits MLlib k-means over the distinct feature vectors, weighted by how often
+    they occur, once per seed
     (seeds 1 to ``runs``); the fit with the lowest within-cluster cost wins,
     and the score is the mean Euclidean distance of the vectors to their
     centre under it.  Only the k centres of each fit reach Spark's driver.
@@ -162,17 +173,18 @@ def clustering_score(spark: SparkSession, base: str, ks=(34,), runs: int = 10,
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    vec = _vectors(spark, base).select("features", array_to_vector("features").alias("fv"))
-    # Every fit scans these vectors many times: cache them spread over all
-    # cores (a few large input files would otherwise leave most cores idle).
-    parallelism = spark.sparkContext.defaultParallelism
-    if vec.rdd.getNumPartitions() < parallelism:
-        vec = vec.repartition(parallelism)
-    vec = vec.cache()
+    folder = run_folder(spark, "score")
+    _vectors(spark, base).groupBy("features").agg(F.count(F.lit(1)).cast("double").alias("n")) \
+        .write.parquet(f"{folder}/distinct")
+    distinct = spark.read.parquet(f"{folder}/distinct")
+    # Starting centres depend on how rows are dealt out, so the data alone decides that.
+    parts = distinct.count() // PART_VECTORS + 1
+    vec = distinct.repartition(parts, "features").sortWithinPartitions("features") \
+        .select("features", "n", array_to_vector("features").alias("fv")).cache()
     rows = []
 
     def fit(k: int, seed: int):
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="fv").fit(vec)
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="fv", weightCol="n").fit(vec)
         return seed, model.summary.trainingCost, model
 
     try:
@@ -189,10 +201,10 @@ def clustering_score(spark: SparkSession, base: str, ks=(34,), runs: int = 10,
             centres = spark.createDataFrame(
                 [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
                 "cluster int, centre array<double>")
-            dist = model.transform(vec).select("features", F.col("prediction").cast("int").alias("cluster")) \
+            dist = model.transform(vec).select("features", "n", F.col("prediction").cast("int").alias("cluster")) \
                 .join(F.broadcast(centres), "cluster") \
-                .select(F.sqrt(C.squared_distance(F.col("features"), F.col("centre"))).alias("d"))
-            mean_d = dist.agg(F.avg("d")).first()[0]
+                .select("n", F.sqrt(C.squared_distance(F.col("features"), F.col("centre"))).alias("d"))
+            mean_d = dist.agg(F.sum(F.col("n") * F.col("d")) / F.sum("n")).first()[0]
             rows.append((k, runs, seed, float(cost), None if mean_d is None else float(mean_d)))
     finally:
         vec.unpersist()
