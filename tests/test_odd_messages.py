@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tickstream.operators import messages as M
 
 T0 = dt.datetime(2026, 3, 2, 12, 0, 0)
@@ -59,3 +61,13 @@ def test_labels_only_from_text(spark):
     got = {r.msg_id: r for r in M.decode_labels(_messages(spark)).collect()}
     assert got[1].currency_label == "USD" and got[6].currency_label is None
     assert got[4].exchange_label is None and got[5].party_label is None
+
+
+def test_whole_and_fractional_volumes_are_numbers(spark):
+    # Made-up messages: the same trade leg with its volume written in three ways.
+    values = [GOOD.replace('"volume":100', f'"volume":{text}') for text in ("100", "100.0", '"100"')]
+    rows = [(i, "trades", value) for i, value in enumerate(values)]
+    messages = spark.createDataFrame(rows, "msg_id long, topic string, value string") \
+        .withColumn("arrival_time", F.timestamp_seconds(F.lit(1772400000)))
+    got = {r.msg_id: r.violations for r in M.validate_trades(messages).collect()}
+    assert "type:volume" not in got[0] + got[1] and "type:volume" in got[2]

@@ -234,16 +234,13 @@ def validate_trades(messages: DataFrame) -> DataFrame:
         missing = kind.isNull() | (kind == "VOID") | ((kind == "STRING") & F.col(f"e_{name}"))
         if name == "trade_date":
             text = F.col("t_trade_date")
-            bad = (kind != "STRING") | ~text.rlike(r"^\d{4}-\d{2}-\d{2}$") | text.try_cast("date").isNull()
+            bad = (kind != "STRING") | ~text.rlike(r"^\d{4}-\d{2}-\d{2}\z") | text.try_cast("date").isNull()
         elif name == "trade_time":
             text = F.col("t_trade_time")
             bad = (kind != "STRING") | ~text.rlike(
-                r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?Z$") | J.iso_timestamp(text).isNull()
-        elif name == "price":
+                r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?Z\z") | J.iso_timestamp(text).isNull()
+        elif name in ("price", "volume"):
             bad = ~(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"))
-        elif name == "volume":
-            # Integer literals parse as BIGINT, or as DECIMAL(p,0) past 18 digits.
-            bad = ~((kind == "BIGINT") | kind.rlike(r"^DECIMAL\((19|[2-9][0-9]),0\)$"))
         else:
             bad = kind != "STRING"
         checks.append(F.when(missing, F.lit(f"missing:{name}")).when(bad, F.lit(f"type:{name}")))

@@ -321,10 +321,8 @@ def _validate_sql() -> str:
             bad = (f"({ty} <> 'VARCHAR' OR NOT regexp_full_match({tx}, "
                    f"'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{3}})?Z') "
                    f"OR TRY_CAST(replace(replace({tx}, 'T', ' '), 'Z', '') AS TIMESTAMP) IS NULL)")
-        elif f == "price":
+        elif f in ("price", "volume"):
             bad = f"({ty} NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT'))"
-        elif f == "volume":
-            bad = f"({ty} NOT IN ('BIGINT', 'UBIGINT', 'HUGEINT'))"
         else:
             bad = f"({ty} <> 'VARCHAR')"
         checks.append(f"CASE WHEN {missing} THEN 'missing:{f}' WHEN {bad} THEN 'type:{f}' END")

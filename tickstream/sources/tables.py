@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Tables of the trade-stream data model, one Parquet dataset each.
 TABLES = ("trade_messages", "executions", "banks", "symbols", "ccps", "exchanges",
-          "quote_responses", "bank_pages", "symbol_lines", "ref_csv_lines", "chart_matrices",
+          "exchange_codes", "quote_responses", "bank_pages", "symbol_lines", "ref_csv_lines", "chart_matrices",
           "region_lists")
 
 
