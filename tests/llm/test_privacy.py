@@ -62,6 +62,18 @@ def test_terms_that_stand_only_near_an_identifier(spark):
     assert len(found) == len(texts) and terms == {"Zanthippe", "wrote"}
 
 
+def test_terms_are_marked_far_from_the_identifier_and_without_it(spark):
+    far = "Zanthippe " + "filler " * 30 + "zan@made-up.example and zanthippe"
+    alone = "a letter to ZANTHIPPE, as yet unread"
+    docs = revealing_docs(spark).union(spark.createDataFrame(
+        [(2000, far), (2001, alone)], "doc_id long, text string"))
+    terms = {row["doc_id"]: [(term["start"], term["end"]) for term in row["terms"]]
+             for row in personal_data(docs).where("doc_id >= 2000").collect()}
+    assert terms == {2000: [(0, 9), (len(far) - 9, len(far))], 2001: [(12, 21)]}
+    texts = [row["text"] for row in sanitise(docs).where("doc_id >= 2000").collect()]
+    assert len(texts) == 2 and not any("zanthippe" in text.lower() for text in texts)
+
+
 def test_sanitised_texts(spark, docs, no_docs):
     rows = {row["doc_id"]: row["text"] for row in sanitise(revealing_docs(spark)).collect()}
     assert rows[None] == "[email]" and rows[1000] is None and rows[1001] == ""

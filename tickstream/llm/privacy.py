@@ -3,7 +3,7 @@
 Identifiers with a fixed form are found by pattern.  Other terms are judged by
 how much they reveal: if a term stands near one identifier in several different
 texts and hardly anywhere else, seeing the term is as good as seeing the
-identifier, and it is treated as personal data too.
+identifier, and it is treated as personal data too, in every text that has it.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-WANTED_CELLS = 1 << 20
+WANTED_CELLS = 1 << 22
 
 
 def _emails(text: str):
@@ -73,9 +73,9 @@ def identifiers(text: str) -> list[tuple[int, int, int]]:
 
 
 def _neighbours(text: str, spans: list, reach: int, hashes: WordHashes) -> list[tuple]:
-    """Words of four or more letters near an identifier: hashes of both and of the
-    surroundings, and the word's place.  ``reach`` words, of 20 characters on average
-    at most, are looked at on either side.
+    """Words of four or more letters near an identifier: hashes of the identifier, the
+    word and the surroundings.  ``reach`` words, of 20 characters on average at most, are
+    looked at on either side.
     """
     out, width = [], 20 * reach
     for _, start, end in spans:
@@ -87,32 +87,35 @@ def _neighbours(text: str, spans: list, reach: int, hashes: WordHashes) -> list[
         words = [(word.encode().translate(LOWER), *span) for word, *span in before + after]
         context = hashes[b" ".join(word for word, _, _ in words)]
         entity = hashes[text[start:end].encode().translate(LOWER)]
-        out += [(entity, hashes[word], context, first, last) for word, first, last in words
+        out += [(entity, hashes[word], context) for word, first, last in words
                 if len(word) > 3 and not any(a < last and first < b for _, a, b in spans)]
     return out
 
 
-def _scan(batches, reach):
-    hashes = WordHashes()
-    signed = pa.list_(pa.struct([(name, pa.int64()) for name in ("start", "kind", "end")]))
-    near = pa.list_(pa.struct([(name, pa.int64()) for name in (
-        "entity", "word", "context", "start", "end")]))
+def _signed(value: int) -> int:
+    return value - (1 << 63)
+
+
+def _surroundings(batches, reach):
+    """The words near the identifiers of each text."""
+    hashes, names = WordHashes(), ("entity", "word", "context")
+    near = pa.list_(pa.struct([(name, pa.int64()) for name in names]))
     for part in rows(batches):
-        ids, spans, words = [], [], []
-        for doc_id, text in part:
-            found = identifiers(text or "")
-            ids.append(doc_id)
-            spans.append([{"start": a, "kind": kind, "end": b} for kind, a, b in found])
-            words.append([dict(zip(("entity", "word", "context", "start", "end"),
-                                   (*(h - (1 << 63) for h in row[:3]), *row[3:])))
-                          for row in _neighbours(text or "", found, reach, hashes)])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(spans, signed), pa.array(words, near)],
-            ["doc_id", "spans", "near"])
+        words = [[dict(zip(names, map(_signed, row))) for row in _neighbours(
+            text or "", identifiers(text or ""), reach, hashes)] for (text,) in part]
+        yield pa.RecordBatch.from_arrays([pa.array(words, near)], ["near"])
 
 
 def _cells(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(44)).astype(np.int64)
+    return (hashes >> np.uint64(42)).astype(np.int64)
+
+
+def _cell_bits(values: DataFrame, name: str):
+    """A bit array, sent to all tasks, of the cells in which the hashes of a column fall."""
+    cell = F.shiftrightunsigned(F.col(name).bitwiseXOR(F.lit(-(1 << 63))), 42)
+    bits = np.zeros(WANTED_CELLS, bool)
+    bits[values.select(cell.alias("cell")).distinct().toPandas()["cell"]] = True
+    return values.sparkSession.sparkContext.broadcast(np.packbits(bits))
 
 
 def _count_words(batches, wanted):
@@ -128,39 +131,63 @@ def _count_words(batches, wanted):
          pa.array(counts.values(), pa.int64())], ["word", "n"])
 
 
-def revealing_terms(docs: DataFrame, near: DataFrame, disclosure: float,
-                    min_texts: int) -> DataFrame:
-    """``entity``, ``word`` and ``share`` of the words that give an identifier away.
+def revealing_terms(docs: DataFrame, disclosure: float, min_texts: int,
+                    reach: int) -> DataFrame:
+    """``word`` and ``share`` of the words that give an identifier away.
 
     ``share`` is the part of the information in the identifier that the word
     carries: their pointwise mutual information over the identifier's own
     information, from document counts over the whole corpus.  A pair counts only
     if it stands in ``min_texts`` different surroundings, so copies prove nothing.
     """
-    spark = docs.sparkSession
-    contexts = near.select("entity", "word", "context").distinct()
-    pairs = stored(contexts.groupBy("entity", "word").agg(F.count("*").alias("n_pair"))
-                   .where(F.col("n_pair") >= min_texts), "pairs")
-    cell = F.shiftrightunsigned(F.col("word").bitwiseXOR(F.lit(-(1 << 63))), 44)
-    cells = pairs.select(cell.alias("cell")).distinct().toPandas()["cell"]
-    wanted = np.zeros(WANTED_CELLS, bool)
-    wanted[cells] = True
-    wanted = spark.sparkContext.broadcast(np.packbits(wanted))
-    words = (docs.select("text").mapInArrow(partial(_count_words, wanted=wanted),
+    found = stored(docs.select("text").mapInArrow(
+        partial(_surroundings, reach=reach),
+        "near array<struct<entity: long, word: long, context: long>>"), "surroundings")
+    near = found.select(F.inline("near"))
+    pairs = stored(near.groupBy("entity", "word").agg(
+        F.count_distinct("context").alias("n_pair"))
+        .where(F.col("n_pair") >= min_texts), "pairs")
+    words = (docs.select("text").mapInArrow(partial(_count_words, wanted=_cell_bits(pairs, "word")),
                                             "word long, n long")
              .groupBy("word").agg(F.sum("n").alias("n_word")))
-    entities = (near.select("entity", "context").distinct()
-                .groupBy("entity").agg(F.count("*").alias("n_entity")))
+    entities = near.groupBy("entity").agg(F.count_distinct("context").alias("n_entity"))
     n_docs = float(docs.count())
     share = (F.log(F.col("n_pair") * n_docs / F.col("n_word") / F.col("n_entity"))
              / F.log(n_docs / F.col("n_entity")))
     return (pairs.join(words, "word").join(entities, "entity").where(F.col("n_entity") < n_docs)
-            .select("entity", "word", share.alias("share")).where(F.col("share") >= disclosure))
+            .groupBy("word").agg(F.max(share).alias("share")).where(F.col("share") >= disclosure))
+
+
+def _scan(batches, wanted):
+    """Identifiers of each text, and the places of words whose cell is wanted."""
+    hashes, wanted = WordHashes(), np.unpackbits(wanted.value).astype(bool)
+    spans_type, places_type = (pa.list_(pa.struct([(name, pa.int64()) for name in names]))
+                               for names in (("start", "kind", "end"), ("word", "start", "end")))
+    for part in rows(batches):
+        ids, spans, places = [], [], []
+        for doc_id, text in part:
+            found, own = identifiers(text or ""), []
+            words = hashes.of(split_words(text, PLAIN))
+            hits = wanted[_cells(words)]
+            if hits.any():
+                taken = np.zeros(len(text) + 1, bool)
+                for _, start, end in found:
+                    taken[start:end] = True
+                own = [{"word": _signed(word), "start": match.start(), "end": match.end()}
+                       for match, word, hit in zip(_WORD.finditer(text), words.tolist(),
+                                                   hits.tolist())
+                       if hit and not taken[match.start():match.end()].any()]
+            ids.append(doc_id)
+            spans.append([{"start": a, "kind": kind, "end": b} for kind, a, b in found])
+            places.append(own)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids, pa.int64()), pa.array(spans, spans_type),
+             pa.array(places, places_type)], ["doc_id", "spans", "places"])
 
 
 def personal_data(docs: DataFrame, disclosure: float = 0.7, min_texts: int = 3,
                   reach: int = 8) -> DataFrame:
-    """Identifiers in each text, and nearby terms that reveal them.
+    """Identifiers in each text, and the terms that reveal one, wherever they stand.
 
     Returns per row of ``docs``: ``doc_id``, ``spans`` (the identifiers) and
     ``terms`` (the rest), arrays of ``start``, ``kind`` (a place in ``KINDS``) and
@@ -168,13 +195,13 @@ def personal_data(docs: DataFrame, disclosure: float = 0.7, min_texts: int = 3,
     empty texts have none.  Repeated rows each get their own result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    revealing = stored(revealing_terms(docs, disclosure, min_texts, reach), "revealing_terms")
     found = stored(docs.mapInArrow(
-        partial(_scan, reach=reach), "doc_id long, spans array<struct<start: long, kind: long,"
-        " end: long>>, near array<struct<entity: long, word: long, context: long, start: long,"
-        " end: long>>").withColumn("row", F.monotonically_increasing_id()), "identifiers")
-    near = found.select("row", F.inline("near"))
-    terms = (near.join(revealing_terms(docs, near, disclosure, min_texts), ["entity", "word"])
-             .groupBy("row", "start", "end").agg(F.max("share").alias("share"))
+        partial(_scan, wanted=_cell_bits(revealing, "word")),
+        "doc_id long, spans array<struct<start: long, kind: long, end: long>>,"
+        " places array<struct<word: long, start: long, end: long>>")
+        .withColumn("row", F.monotonically_increasing_id()), "identifiers")
+    terms = (found.select("row", F.inline("places")).join(revealing, "word")
              .groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
                  "start", F.lit(KINDS.index("term")).cast("long").alias("kind"), "end", "share")))
                  .alias("terms")))
