@@ -74,6 +74,22 @@ def test_terms_are_marked_far_from_the_identifier_and_without_it(spark):
     assert len(texts) == 2 and not any("zanthippe" in text.lower() for text in texts)
 
 
+def test_copies_neither_hide_nor_prove_a_revealing_term(spark):
+    draw = random.Random(5)
+    usual = [f"{a}{b}word" for a in "bdfgklmn" for b in "aeiou"]
+    texts = [" ".join(draw.choices(usual, k=20)) for _ in range(3000)]
+    for number in range(3):
+        texts[number] += " Zanthippe answered zan@made-up.example " + texts[number + 10]
+    for number in range(100, 500):
+        texts[number] += " answered"
+    texts += [texts[0]] * 2000
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    rows = personal_data(docs).where("size(terms) > 0").collect()
+    terms = {texts[row["doc_id"]][term["start"]:term["end"]] for row in rows
+             for term in row["terms"]}
+    assert terms == {"Zanthippe"} and len(rows) == 2003
+
+
 def test_sanitised_texts(spark, docs, no_docs):
     rows = {row["doc_id"]: row["text"] for row in sanitise(revealing_docs(spark)).collect()}
     assert rows[None] == "[email]" and rows[1000] is None and rows[1001] == ""

@@ -15,6 +15,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickstream.llm.tables import free_name, stored
@@ -96,14 +97,22 @@ def _signed(value: int) -> int:
     return value - (1 << 63)
 
 
+def _text_hash(text: str | None) -> int:
+    return xxhash.xxh3_64_intdigest((text or "").encode())
+
+
 def _surroundings(batches, reach):
-    """The words near the identifiers of each text."""
+    """The hash of each text, and the words near its identifiers."""
     hashes, names = WordHashes(), ("entity", "word", "context")
     near = pa.list_(pa.struct([(name, pa.int64()) for name in names]))
     for part in rows(batches):
-        words = [[dict(zip(names, map(_signed, row))) for row in _neighbours(
-            text or "", identifiers(text or ""), reach, hashes)] for (text,) in part]
-        yield pa.RecordBatch.from_arrays([pa.array(words, near)], ["near"])
+        copies, words = [], []
+        for (text,) in part:
+            copies.append(_signed(_text_hash(text)))
+            words.append([dict(zip(names, map(_signed, row))) for row in _neighbours(
+                text or "", identifiers(text or ""), reach, hashes)])
+        yield pa.RecordBatch.from_arrays([pa.array(copies, pa.int64()), pa.array(words, near)],
+                                         ["copy", "near"])
 
 
 def _cells(hashes: np.ndarray) -> np.ndarray:
@@ -118,17 +127,36 @@ def _cell_bits(values: DataFrame, name: str):
     return values.sparkSession.sparkContext.broadcast(np.packbits(bits))
 
 
-def _count_words(batches, wanted):
-    """Documents per word, for words whose cell is wanted."""
-    hashes, counts = WordHashes(), Counter()
-    wanted = np.unpackbits(wanted.value).astype(bool)
+def _count_words(batches, wanted, copied):
+    """Texts per word, for words whose cell is wanted.
+
+    Texts that may have copies elsewhere get a row each, under their hash, so that
+    they can be counted once; all others are summed in one row without a hash.
+    """
+    hashes, counts, seen = WordHashes(), Counter(), set()
+    wanted, copied = (np.unpackbits(bits.value).astype(bool) for bits in (wanted, copied))
+
+    def batch(copies, words, times):
+        return pa.RecordBatch.from_arrays(
+            [pa.array(copies, pa.int64()), pa.array(words, pa.list_(pa.int64())),
+             pa.array(times, pa.list_(pa.int64()))], ["copy", "words", "times"])
+
     for part in rows(batches):
+        copies, listed = [], []
         for (text,) in part:
+            copy = _text_hash(text)
+            if copy in seen:
+                continue
             words = np.unique(hashes.of(split_words(text, PLAIN)))
-            counts.update(words[wanted[_cells(words)]].tolist())
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([word - (1 << 63) for word in counts], pa.int64()),
-         pa.array(counts.values(), pa.int64())], ["word", "n"])
+            words = words[wanted[_cells(words)]].tolist()
+            if copied[copy >> 42]:
+                seen.add(copy)
+                copies.append(_signed(copy))
+                listed.append(list(map(_signed, words)))
+            else:
+                counts.update(words)
+        yield batch(copies, listed, [[1] * len(words) for words in listed])
+    yield batch([None], [list(map(_signed, counts))], [list(counts.values())])
 
 
 def revealing_terms(docs: DataFrame, disclosure: float, min_texts: int,
@@ -137,24 +165,31 @@ def revealing_terms(docs: DataFrame, disclosure: float, min_texts: int,
 
     ``share`` is the part of the information in the identifier that the word
     carries: their pointwise mutual information over the identifier's own
-    information, from document counts over the whole corpus.  A pair counts only
-    if it stands in ``min_texts`` different surroundings, so copies prove nothing.
+    information, from counts of different texts over the whole corpus.  A pair
+    counts only if it stands in ``min_texts`` different surroundings.  So copies
+    prove nothing, and hide nothing.
     """
     found = stored(docs.select("text").mapInArrow(
         partial(_surroundings, reach=reach),
-        "near array<struct<entity: long, word: long, context: long>>"), "surroundings")
-    near = found.select(F.inline("near"))
+        "copy long, near array<struct<entity: long, word: long, context: long>>"), "surroundings")
+    near = found.select("copy", F.inline("near"))
     pairs = stored(near.groupBy("entity", "word").agg(
-        F.count_distinct("context").alias("n_pair"))
-        .where(F.col("n_pair") >= min_texts), "pairs")
-    words = (docs.select("text").mapInArrow(partial(_count_words, wanted=_cell_bits(pairs, "word")),
-                                            "word long, n long")
-             .groupBy("word").agg(F.sum("n").alias("n_word")))
-    entities = near.groupBy("entity").agg(F.count_distinct("context").alias("n_entity"))
-    n_docs = float(docs.count())
-    share = (F.log(F.col("n_pair") * n_docs / F.col("n_word") / F.col("n_entity"))
-             / F.log(n_docs / F.col("n_entity")))
-    return (pairs.join(words, "word").join(entities, "entity").where(F.col("n_entity") < n_docs)
+        F.count_distinct("copy").alias("n_pair"), F.count_distinct("context").alias("n_context"))
+        .where(F.col("n_context") >= min_texts), "pairs")
+    texts = stored(found.groupBy("copy").agg(F.count("*").alias("n")), "texts")
+    counted = docs.select("text").mapInArrow(
+        partial(_count_words, wanted=_cell_bits(pairs, "word"),
+                copied=_cell_bits(texts.where("n > 1"), "copy")),
+        "copy long, words array<long>, times array<long>")
+    words = (counted.withColumn("task", F.when(F.col("copy").isNull(), F.spark_partition_id()))
+             .dropDuplicates(["copy", "task"])
+             .select(F.explode(F.arrays_zip("words", "times")).alias("of"))
+             .groupBy(F.col("of.words").alias("word")).agg(F.sum("of.times").alias("n_word")))
+    entities = near.groupBy("entity").agg(F.count_distinct("copy").alias("n_entity"))
+    n_texts = float(texts.count())
+    share = (F.log(F.col("n_pair") * n_texts / F.col("n_word") / F.col("n_entity"))
+             / F.log(n_texts / F.col("n_entity")))
+    return (pairs.join(words, "word").join(entities, "entity").where(F.col("n_entity") < n_texts)
             .groupBy("word").agg(F.max(share).alias("share")).where(F.col("share") >= disclosure))
 
 
