@@ -40,3 +40,28 @@ def test_junk_goes_and_usual_texts_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     gone = {row["doc_id"] for row in judge_quality(docs).where("not kept").collect()}
     assert gone == set(range(0, 900, 30))
+
+
+def test_outliers_in_a_group_full_of_symbols(spark):
+    draw, rows = random.Random(3), []
+
+    def words(n, low=2, high=9):
+        return ["".join(draw.choices("abcdefgh", k=draw.randint(low, high))) for _ in range(n)]
+
+    def lines(own, size=10):
+        return "\n".join(" ".join(own[at:at + size]) for at in range(0, len(own), size))
+
+    for number in range(400):
+        own = words(draw.randint(60, 400))
+        rows.append((f"web {number}", lines(own), "en", "web"))
+        marked = [word + "#" * (at % 8 == 0) for at, word in enumerate(own)]
+        rows.append((f"code {number}", lines(marked), "en", "code"))
+    rows += [(f"junk {number}", lines([word + "#$#$" for word in words(200)]), "en", "code")
+             for number in range(20)]
+    names = [name for name, *_ in rows]
+    docs = spark.createDataFrame([(number, *row[1:]) for number, row in enumerate(rows)],
+                                 "doc_id long, text string, lang string, source string")
+    found = judge_quality(docs).where("not kept").collect()
+    assert {names[row["doc_id"]] for row in found} == {
+        f"junk {number}" for number in range(20)}
+    assert not any(row["base_failed"] for row in found)

@@ -99,6 +99,22 @@ def _invert(frames):
                             "centre": centres, "inverse": inverses})
 
 
+def _first_estimate(good: DataFrame) -> DataFrame:
+    """Medians of each group, and median deviations from them, each statistic on its own."""
+    medians = good.groupBy(*GROUP).agg(F.array(*(
+        F.percentile_approx(name, 0.5) for name in FEATURES)).alias("centre")).select(
+        F.col("lang").alias("g_lang"), F.col("source").alias("g_source"), "centre")
+    same = [F.col(name).eqNullSafe(F.col(f"g_{name}")) for name in GROUP]
+    weights = [F.pow(F.greatest(F.lit(least), 1.4826 * F.percentile_approx(
+        F.abs(F.col(name) - F.col("centre")[i]), 0.5)), F.lit(-2.0))
+        for i, (name, least) in enumerate(FEATURES.items())]
+    cells = [weights[i] if i == j else F.lit(0.0)
+             for i in range(len(FEATURES)) for j in range(len(FEATURES))]
+    return stored(good.join(stored(medians, "medians"), same[0] & same[1])
+                  .groupBy("g_lang", "g_source", "centre").agg(F.array(*cells).alias("inverse")),
+                  "estimates")
+
+
 def _fit(rows_: DataFrame) -> DataFrame:
     names = list(FEATURES)
     sums = F.array(*(F.sum(name) for name in names))
@@ -126,8 +142,9 @@ def judge_quality(docs: DataFrame, cutoff: float = 35.0, core: float = 0.75, rou
     Plain rules: fewer than 20 words, or over 30 % repeated words.  The others of
     a ``lang`` and ``source`` form a group; sources with fewer than
     ``least_group`` of them share one per language, and where that is too small
-    as well nothing is rejected by distance.  Each round estimates centre and
-    covariance from the ``core`` share of texts closest to the last estimate.
+    as well nothing is rejected by distance.  The first estimate is made of medians;
+    each round estimates centre and covariance from the ``core`` share of texts
+    closest to the last one.
     ``cutoff`` is a squared distance.  Null languages and sources are groups like
     others; null and empty texts have no words and fail.  Returns ``doc_id``, the
     counts, ``base_failed``, ``distance`` and ``kept`` per row.
@@ -149,8 +166,7 @@ def judge_quality(docs: DataFrame, cutoff: float = 35.0, core: float = 0.75, rou
         "features")
 
     good = features.where("not base_failed")
-    near = good.withColumn("all_zero", F.col("symbols") + F.col("dup_lines") + F.col("repeats"))
-    estimates = _fit(near.where("all_zero = 0"))
+    estimates = _first_estimate(good)
     for _ in range(rounds):
         measured = _distances(good, estimates)
         limits = (measured.groupBy(*GROUP).agg(
