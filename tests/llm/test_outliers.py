@@ -42,7 +42,7 @@ def test_junk_goes_and_usual_texts_stay(spark):
     assert gone == set(range(0, 900, 30))
 
 
-def test_outliers_in_a_group_full_of_symbols(spark):
+def test_outliers_in_one_statistic_and_in_groups_full_of_symbols(spark):
     draw, rows = random.Random(3), []
 
     def words(n, low=2, high=9):
@@ -51,11 +51,18 @@ def test_outliers_in_a_group_full_of_symbols(spark):
     def lines(own, size=10):
         return "\n".join(" ".join(own[at:at + size]) for at in range(0, len(own), size))
 
+    copied, again = [" ".join(words(7)) for _ in range(2)], words(24)
+    planted = {
+        "size": lines(words(20_000)), "word_length": lines(words(200, 20, 30)),
+        "symbols": lines([word + "#" for word in words(200)]),
+        "dup_lines": "\n".join(f"{line}\n{' '.join(words(7))}" for line in copied * 12),
+        "repeats": lines(words(50) + again + words(55) + again + words(47))}
     for number in range(400):
         own = words(draw.randint(60, 400))
         rows.append((f"web {number}", lines(own), "en", "web"))
         marked = [word + "#" * (at % 8 == 0) for at, word in enumerate(own)]
         rows.append((f"code {number}", lines(marked), "en", "code"))
+    rows += [(name, text, "en", "web") for name, text in planted.items()]
     rows += [(f"junk {number}", lines([word + "#$#$" for word in words(200)]), "en", "code")
              for number in range(20)]
     names = [name for name, *_ in rows]
@@ -63,5 +70,5 @@ def test_outliers_in_a_group_full_of_symbols(spark):
                                  "doc_id long, text string, lang string, source string")
     found = judge_quality(docs).where("not kept").collect()
     assert {names[row["doc_id"]] for row in found} == {
-        f"junk {number}" for number in range(20)}
+        *planted, *(f"junk {number}" for number in range(20))}
     assert not any(row["base_failed"] for row in found)

@@ -7,6 +7,8 @@ junk in a group does not shift them.
 
 from __future__ import annotations
 
+import math
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -21,26 +23,28 @@ from tickstream.sources.tables import read_table
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+MEASURED = (*COUNTS, "n_lines")
 
 # Statistics that are compared, and the least standard deviation that each is given:
 # most groups have no symbols or repeats at all.
-FEATURES = {"size": 0.5, "word_length": 0.25, "symbols": 0.1, "dup_lines": 0.1, "repeats": 0.15}
+FEATURES = {"size": 0.5, "word_length": 0.25, "symbols": 0.1, "dup_lines": 0.1, "repeats": 0.07}
 PAIRS = list(combinations_with_replacement(range(len(FEATURES)), 2))
 GROUP = ("lang", "source")
 
 
 def text_statistics(text: str | None, hashes: WordHashes, run: int = 8) -> tuple[int, ...]:
-    """The counts named in ``COUNTS``.
+    """The counts named in ``MEASURED``.
 
-    Words stand between ASCII white space.  A duplicate line has a word and equals
-    an earlier line.  A repeated word is part of ``run`` words that the text has
+    Words stand between ASCII white space.  Lines without a word do not count; a
+    duplicate line equals an earlier one.  A repeated word is part of ``run`` words that the text has
     twice or more.
     """
     text = text or ""
     data, words = text.encode(), split_words(text, None)
-    seen, dup_lines = set(), 0
+    seen, dup_lines, n_lines = set(), 0, 0
     for line in data.split(b"\n"):
         if line.strip():
+            n_lines += 1
             dup_lines += line in seen
             seen.add(line)
     repeated = 0
@@ -53,7 +57,7 @@ def text_statistics(text: str | None, hashes: WordHashes, run: int = 8) -> tuple
             edges[run:] -= np.bincount(starts, minlength=len(words) + 1)[:-run]
             repeated = int((np.cumsum(edges) > 0).sum())
     return (len(words), len(text) - (len(data) - len(data.translate(None, SPACES))),
-            len(data) - len(data.translate(None, SYMBOLS)), dup_lines, repeated)
+            len(data) - len(data.translate(None, SYMBOLS)), dup_lines, repeated, n_lines)
 
 
 def _measure(batches):
@@ -61,14 +65,17 @@ def _measure(batches):
     for part in rows(batches):
         out = [(doc_id, lang, source, *text_statistics(text, hashes))
                for doc_id, lang, source, text in part]
-        kinds = [pa.int64(), pa.string(), pa.string()] + [pa.int64()] * len(COUNTS)
+        kinds = [pa.int64(), pa.string(), pa.string()] + [pa.int64()] * len(MEASURED)
         yield pa.RecordBatch.from_arrays(
             [pa.array(column, kind) for column, kind in zip(zip(*out), kinds)],
-            ["doc_id", *GROUP, *COUNTS])
+            ["doc_id", *GROUP, *MEASURED])
 
 
 def _features(stats: DataFrame) -> DataFrame:
-    """The compared statistics; short texts' mean word length counts less, as it varies more."""
+    """The compared statistics.
+
+    Mean word length and duplicate lines count less in short texts, as they vary more.
+    """
     words = F.greatest("n_words", F.lit(1))
     usual = stats.where("not base_failed").groupBy("lang").agg(
         F.percentile_approx(F.col("word_chars") / F.col("n_words"), 0.5).alias("usual"))
@@ -77,13 +84,35 @@ def _features(stats: DataFrame) -> DataFrame:
                        F.col("lang").eqNullSafe(F.col("usual_lang")), "left")
             .withColumns({"size": F.log(words), "symbols": F.sqrt(F.col("n_symbols") / words),
                           "word_length": length * F.sqrt(words / (words + 100.0)),
-                          "dup_lines": F.sqrt(F.col("n_dup_lines") / words),
+                          "dup_lines": F.sqrt(F.col("n_dup_lines") / (F.col("n_lines") + 4.0)),
                           "repeats": F.sqrt(F.col("n_repeat_words") / words)})
             .drop("usual", "usual_lang"))
 
 
-def _invert(frames):
-    """Centre and inverse covariance of each group, from its sums."""
+def _chi_square(x: float) -> tuple[float, float]:
+    """Distribution functions at ``x`` for as many degrees of freedom as statistics, and two more."""
+    step = math.sqrt(2 * x / math.pi) * math.exp(-x / 2)
+    total, freedom = math.erf(math.sqrt(x / 2)), 1
+    while freedom < len(FEATURES):
+        total, freedom = total - step, freedom + 2
+        step *= x / freedom
+    return total, total - step
+
+
+def usual_distance(share: float) -> float:
+    """The squared distance within which ``share`` of normally distributed texts lie."""
+    low, high = 0.0, 200.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if _chi_square(middle)[0] < share else (low, middle)
+    return high
+
+
+def _invert(frames, widen):
+    """Centre and inverse covariance of each group, from its sums.
+
+    ``widen`` makes up for the spread that the rows left out would have added.
+    """
     size, floors = len(FEATURES), np.array(list(FEATURES.values()))
     for frame in frames:
         centres, inverses = [], []
@@ -92,6 +121,7 @@ def _invert(frames):
             cov = np.empty((size, size))
             for (i, j), total in zip(PAIRS, products):
                 cov[i, j] = cov[j, i] = total / n - centre[i] * centre[j]
+            cov *= widen
             cov += np.diag(np.maximum(floors ** 2 - np.diag(cov), 1e-9))
             centres.append(centre.tolist())
             inverses.append(np.linalg.inv(cov).ravel().tolist())
@@ -115,13 +145,13 @@ def _first_estimate(good: DataFrame) -> DataFrame:
                   "estimates")
 
 
-def _fit(rows_: DataFrame) -> DataFrame:
+def _fit(rows_: DataFrame, widen: float) -> DataFrame:
     names = list(FEATURES)
     sums = F.array(*(F.sum(name) for name in names))
     products = F.array(*(F.sum(F.col(names[i]) * F.col(names[j])) for i, j in PAIRS))
     return stored(rows_.groupBy(*GROUP).agg(F.count("*").alias("n"), sums.alias("sums"),
                                             products.alias("products")).mapInPandas(
-        _invert, "g_lang string, g_source string, centre array<double>, inverse array<double>"),
+        partial(_invert, widen=widen), "g_lang string, g_source string, centre array<double>, inverse array<double>"),
         "estimates")
 
 
@@ -135,7 +165,7 @@ def _distances(features: DataFrame, estimates: DataFrame) -> DataFrame:
             .drop("g_lang", "g_source", "centre", "inverse"))
 
 
-def judge_quality(docs: DataFrame, cutoff: float = 35.0, core: float = 0.75, rounds: int = 4,
+def judge_quality(docs: DataFrame, usual: float = 0.9999, core: float = 0.75, rounds: int = 4,
                   least_group: int = 100) -> DataFrame:
     """Reject texts that fail plain rules or lie far from their group.
 
@@ -144,15 +174,15 @@ def judge_quality(docs: DataFrame, cutoff: float = 35.0, core: float = 0.75, rou
     ``least_group`` of them share one per language, and where that is too small
     as well nothing is rejected by distance.  The first estimate is made of medians;
     each round estimates centre and covariance from the ``core`` share of texts
-    closest to the last one.
-    ``cutoff`` is a squared distance.  Null languages and sources are groups like
+    closest to the last one.  Texts farther away than ``usual`` of a normally
+    distributed group would lie are rejected.  Null languages and sources are groups like
     others; null and empty texts have no words and fail.  Returns ``doc_id``, the
     counts, ``base_failed``, ``distance`` and ``kept`` per row.
     """
     stats = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"),
                         F.col("source").cast("string"), "text").mapInArrow(
         _measure, "doc_id long, lang string, source string, "
-        + ", ".join(f"{name} long" for name in COUNTS))
+        + ", ".join(f"{name} long" for name in MEASURED))
     stats = stored(stats.withColumn("base_failed", F.expr(
         "n_words < 20 or 100 * n_repeat_words > 30 * n_words")), "statistics")
     sizes = (stats.where("not base_failed").groupBy(*GROUP).agg(F.count("*").alias("n_group"))
@@ -166,6 +196,7 @@ def judge_quality(docs: DataFrame, cutoff: float = 35.0, core: float = 0.75, rou
         "features")
 
     good = features.where("not base_failed")
+    widen = core / _chi_square(usual_distance(core))[1]
     estimates = _first_estimate(good)
     for _ in range(rounds):
         measured = _distances(good, estimates)
@@ -175,8 +206,8 @@ def judge_quality(docs: DataFrame, cutoff: float = 35.0, core: float = 0.75, rou
             .select(F.col("lang").alias("l_lang"), F.col("source").alias("l_source"), "limit"))
         estimates = _fit(measured.join(
             limits, F.col("lang").eqNullSafe(F.col("l_lang"))
-            & F.col("source").eqNullSafe(F.col("l_source"))).where("distance <= limit"))
-    far = F.coalesce(F.col("distance") > cutoff, F.lit(False))
+            & F.col("source").eqNullSafe(F.col("l_source"))).where("distance <= limit"), widen)
+    far = F.coalesce(F.col("distance") > usual_distance(usual), F.lit(False))
     return _distances(features, estimates).select(
         "doc_id", *COUNTS, "base_failed", "distance",
         (~F.col("base_failed") & ~far).alias("kept"))
