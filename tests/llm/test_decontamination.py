@@ -1,5 +1,6 @@
 """Benchmark passages against a plain search for every window."""
 
+import random
 import re
 from collections import defaultdict
 
@@ -68,6 +69,27 @@ def test_words_near_each_other_in_any_order(spark):
     assert {(row["doc_id"], row["kind"]) for row in matches} == {(1, "near")}
 
 
+def test_near_items_equal_those_of_a_plain_search(spark):
+    draw = random.Random(8)
+    words = [f"w{number}" for number in range(40)]
+    items = [(f"item {number}", draw.choices(words, k=9 + number)) for number in range(12)]
+    docs = [draw.choices(words, k=draw.randint(0, 60)) for _ in range(150)]
+    for number, (_, item) in enumerate(items * 4):
+        part = item[-10:]
+        draw.shuffle(part)
+        docs[number] = part + docs[number] if number % 2 else docs[number] + part
+    result = {}
+    for doc_id, text in enumerate(docs):
+        spans = [set(text[at:at + 20]) for at in range(max(len(text) - 19, 1))]
+        result[doc_id] = sorted(name for name, item in items if any(
+            set(item[at:at + 10]) <= span for at in range(max(len(item) - 9, 1)) for span in spans))
+    frame = spark.createDataFrame([(at, " ".join(text)) for at, text in enumerate(docs)],
+                                  "doc_id long, text string").coalesce(2)
+    found_ = contaminated_documents(frame, spark.createDataFrame(
+        [(name, " ".join(item)) for name, item in items], "item_id string, text string"))
+    assert {row["doc_id"]: row["near_items"] for row in found_.collect()} == result
+
+
 def test_clean_documents_stay(spark, docs, no_docs, texts):
     items = spark.createDataFrame([("whole", texts[1])], "item_id string, text string")
     kept = drop_contaminated(docs.withColumn("found_id", docs["lang"]), items)

@@ -22,6 +22,7 @@ from tickstream.sources.tables import read_table
 WANTED_CELLS = 1 << 20
 BLOCK_WORDS = 500_000
 QUERY_ITEMS = 2_000
+NEAR_PLACES = 20_000
 
 INDEX_SCHEMA = ("doc_ids array<long>, starts array<long>, n_words array<long>,"
                 " words array<long>, ends array<long>, places array<int>")
@@ -115,6 +116,12 @@ def _among(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     return places[np.minimum(np.searchsorted(places, values), len(places) - 1)] == values
 
 
+def _close(values: np.ndarray, places: np.ndarray, span: int) -> np.ndarray:
+    """Whether a place lies within ``span`` words of each value, both included."""
+    places = np.append(places, np.iinfo(np.int32).max)
+    return places[np.searchsorted(places, values - span + 1)] < values + span
+
+
 def _phrases(lists: _Lists, first: int, last: int, size: int) -> set[tuple[int, int]]:
     """Stretches of the block that equal ``size`` or more consecutive words of an item.
 
@@ -142,20 +149,46 @@ def _phrases(lists: _Lists, first: int, last: int, size: int) -> set[tuple[int,
     return found
 
 
-def _near(lists: _Lists, first: int, last: int, size: int, span: int) -> Iterator[int]:
-    """Starts of stretches of ``span`` words with all words of a piece of the item."""
-    for start in range(first, last - size + 1, size):
-        words = sorted(range(start, start + size), key=lambda word: lists.counts[word])
-        if not lists.counts[words[0]]:
-            continue
-        begins = (lists[words[0]][:, None] - np.arange(span)).ravel()
-        for word in words:
-            places = np.append(lists[word], np.iinfo(np.int32).max)
-            begins = begins[places[np.searchsorted(places, begins)] < begins + span]
-            if not len(begins):
-                break
-        begins = np.unique(begins)
-        yield from begins[np.diff(begins, prepend=-2) > 1].tolist()
+def _near(lists: _Lists, first: int, last: int, size: int, span: int, starts: np.ndarray,
+          ends: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Stretches where ``size`` consecutive words of an item stand within ``span`` words.
+
+    ``starts`` and ``ends`` are those of the documents; a stretch stays inside one.
+    Overlapping stretches that begin at consecutive words are given as one.  Each
+    window of the item is searched from its rarest word.
+    """
+    counts = np.lib.stride_tricks.sliding_window_view(lists.counts[first:last], size)
+    open_ = counts.min(1) > 0
+    found = [np.zeros(0, int)]
+    for anchor in np.unique((counts.argmin(1) + np.arange(len(counts)))[open_]) + first:
+        low, high = max(anchor - size + 1, first), min(anchor + size, last)
+        places = lists[anchor].astype(int)
+        reach = np.ones(len(places), int)
+        for words in (range(anchor - 1, low - 1, -1), range(anchor + 1, high)):
+            alive = np.arange(len(places))
+            for word in words:
+                alive = alive[_close(places[alive], lists[word], span)]
+                if not len(alive):
+                    break
+                reach[alive] += 1
+        places = places[reach >= size]
+        for at in range(0, len(places), NEAR_PLACES):
+            part = places[at:at + NEAR_PLACES, None]
+            doc = np.searchsorted(starts, part, "right") - 1
+            begins = part - np.arange(span)
+            limits = np.minimum(begins + span, ends[doc])
+            run, hit = np.zeros(begins.shape, int), np.zeros(begins.shape, bool)
+            for word in range(low, high):
+                known = np.append(lists[word], np.iinfo(np.int32).max)
+                run = np.where(known[np.searchsorted(known, begins)] < limits, run + 1, 0)
+                hit |= run >= size
+            found.append(begins[hit & (begins >= starts[doc])])
+    begins = np.unique(np.concatenate(found))
+    if len(begins):
+        cuts = np.flatnonzero(np.diff(begins) > 1)
+        heads, tails = begins[np.append(0, cuts + 1)], begins[np.append(cuts, len(begins) - 1)]
+        doc = np.searchsorted(starts, heads, "right") - 1
+        yield from zip(heads.tolist(), np.minimum(tails + span, ends[doc]).tolist())
 
 
 def _search(batches, item_ids, texts, size, span):
@@ -166,7 +199,7 @@ def _search(batches, item_ids, texts, size, span):
     for batch in batches:
         for at in range(batch.num_rows):
             row = {name: batch[name][at].values.to_numpy() for name in (
-                "starts", "words", "ends", "places")}
+                "starts", "n_words", "words", "ends", "places")}
             ids = batch["doc_ids"][at].as_py()
             lists, out = _Lists(row, words), []
             for item_id, first, last in zip(item_ids, np.append(0, ends), ends):
@@ -177,12 +210,11 @@ def _search(batches, item_ids, texts, size, span):
                     doc = np.searchsorted(row["starts"], start, "right") - 1
                     offset = int(row["starts"][doc])
                     out.append((ids[doc], item_id, "phrase", start - offset, end - offset))
-                for start in _near(lists, first, last, least, span) if span else ():
-                    doc = np.searchsorted(row["starts"], start + span, "left") - 1
+                for start, end in _near(lists, first, last, least, span, row["starts"],
+                                        row["starts"] + row["n_words"]) if span else ():
+                    doc = np.searchsorted(row["starts"], start, "right") - 1
                     offset = int(row["starts"][doc])
-                    if start >= offset:
-                        out.append((ids[doc], item_id, "near", start - offset,
-                                    start - offset + span))
+                    out.append((ids[doc], item_id, "near", start - offset, end - offset))
             yield pa.RecordBatch.from_pandas(
                 pd.DataFrame(out, columns=["doc_id", "item_id", "kind", "start", "end"]).astype(
                     {"doc_id": "Int64", "item_id": "string", "kind": "string", "start": "int64",
@@ -194,9 +226,9 @@ def find_passages(index: DataFrame, items: DataFrame, size: int = 10,
     """Matches of ``items`` in a stored index, in word places of each document.
 
     ``phrase``: ``size`` or more consecutive words of an item (all words of a
-    shorter one) stand in the document in that order.  ``near``: the item is cut
-    into pieces of ``size`` words, and all words of a piece stand within ``span``
-    words, in any order.  Items are searched in blocks of ``QUERY_ITEMS``, each
+    shorter one) stand in the document in that order.  ``near``: all of any
+    ``size`` consecutive words of an item stand within ``span`` words of the
+    document, in any order.  Items are searched in blocks of ``QUERY_ITEMS``, each
     sent to all tasks.
     """
     schema = "doc_id long, item_id string, kind string, start long, end long"
