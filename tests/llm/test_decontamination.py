@@ -98,3 +98,13 @@ def test_clean_documents_stay(spark, docs, no_docs, texts):
     assert {row["doc_id"] for row in kept.collect()} == clean
     assert drop_contaminated(docs, items.limit(0)).count() == len(texts)
     assert contaminated_documents(no_docs, items).count() == 0
+
+
+def test_passages_with_inserted_words_go_and_clean_documents_stay(spark):
+    item = [f"w{number}" for number in range(30)]
+    inserted = " ".join(word + " so" * (at % 5 == 4) for at, word in enumerate(item))
+    apart = " ".join(word + " so so so" for word in item)
+    docs = spark.createDataFrame([(1, inserted), (2, apart), (3, " ".join(item[:9])), (4, None)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([("a", " ".join(item))], "item_id string, text string")
+    assert {row["doc_id"] for row in drop_contaminated(docs, items).collect()} == {2, 3, 4}

@@ -278,9 +278,13 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, size: int = 10,
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
-    """The documents without any passage of ``size`` words from ``items``, columns unchanged."""
+    """The documents without any passage of ``size`` words from ``items``, columns unchanged.
+
+    Passages with words inserted or in another order count too, as far as
+    ``find_passages`` finds them.
+    """
     key = free_name(docs, "found_id")
-    found = find_passages(positional_index(docs, items), items, size, span=None)
+    found = find_passages(positional_index(docs, items), items, size)
     ids = stored(found.select(F.col("doc_id").alias(key)).distinct(), "found")
     return docs.join(ids, docs["doc_id"] == ids[key], "left_anti")
 
