@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from tickstream.llm.licenses import BASE_PHRASES, evaluate, scan_licenses, to_postfix
+from tickstream.llm.licenses import (BASE_PHRASES, _matcher, evaluate, scan_licenses, scan_text,
+                                      to_postfix)
 
 
 def test_places_equal_those_of_a_plain_search(spark, docs, no_docs):
@@ -41,3 +42,16 @@ def test_expressions(expression, labels, permissive):
 @pytest.mark.parametrize("expression", ["", "MIT AND", "OR MIT", "(MIT", "MIT)", "MIT GPL", "()"])
 def test_malformed_expressions(expression):
     assert to_postfix(expression) is None
+
+
+@pytest.mark.parametrize("rest, labels, permissive", [
+    ("MIT -->", "mit", True), ("MIT-->", "mit", True), ("MIT.", "mit", True), ("MIT */", "mit", True),
+    ("MIT Copyright 2020", "mit", True), ("MIT and some more words", "mit", True),
+    ("MIT or Apache-2.0 in this file", "apache,mit", True), ("MIT AND", "mit", True),
+    ("(MIT OR GPL-2.0-only) AND ISC (see below", "gpl,isc,mit", True),
+    ("GPL-2.0-only WITH Classpath-exception-2.0. All", "gpl", False),
+    ("MIT SPDX-License-Identifier: GPL-3.0-only", "gpl,mit", False), ("(MIT", "", None)])
+def test_text_after_a_tag_is_ignored(rest, labels, permissive):
+    found = scan_text(f"<!-- SPDX-License-Identifier: {rest}", _matcher())
+    assert (found[5], found[7]) == (labels, permissive)
+    assert (found[6] > 0.9) == bool(labels)

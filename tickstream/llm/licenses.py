@@ -34,7 +34,9 @@ FAMILIES = {"mit": "mit", "apache": "apache", "gpl": "gpl", "lgpl": "lgpl", "agp
             "bsd": "bsd", "mpl": "mpl", "epl": "epl", "cc0": "cc0"}
 PERMISSIVE = frozenset({"mit", "apache", "bsd", "cc0", "isc", "unlicense", "zlib", "bsl-1.0"})
 
-_TAGGED = re.compile(r"spdx-license-identifier:[ \t]*([A-Za-z0-9.+:() \t-]+)", re.IGNORECASE)
+_TAGGED = re.compile(r"spdx-license-identifier:", re.IGNORECASE)
+_NEXT = re.compile(r"[ \t]*([()]|[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?)")
+_VERSIONED = re.compile(r"licenseref-|[a-z].*[0-9]")
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
 _PRIORITY = {"or": 1, "and": 2, "with": 3}
 
@@ -73,6 +75,40 @@ def _family(identifier: str) -> str:
     return FAMILIES.get(re.split(r"[-+]", identifier)[0], identifier)
 
 
+def _names_licence(word: str) -> bool:
+    label = _family(word)
+    return label in FAMILIES.values() or label in PERMISSIVE or bool(_VERSIONED.match(word))
+
+
+def leading_expression(text: str, start: int = 0) -> str:
+    """The longest valid expression at ``start``, without the text that follows it.
+
+    An operator that is not in capitals may be an ordinary word, so it counts only
+    before something that looks like a licence.
+    """
+    at = end = start
+    depth, operand_next, doubtful = 0, True, False
+    while match := _NEXT.match(text, at):
+        token = match[1].lower()
+        if token in _PRIORITY or token == ")":
+            if operand_next or token == ")" and not depth:
+                break
+            if token == ")":
+                depth -= 1
+            else:
+                operand_next, doubtful = True, not match[1].isupper()
+        elif not operand_next or doubtful and token != "(" and not _names_licence(token):
+            break
+        elif token == "(":
+            depth += 1
+        else:
+            operand_next = False
+        at = match.end()
+        if not depth and not operand_next:
+            end = at
+    return text[start:end]
+
+
 def evaluate(expression: str) -> tuple[set[str], bool] | None:
     """Labels in a licence expression, and whether permissive licences alone can meet it."""
     postfix, stack = to_postfix(expression), []
@@ -124,7 +160,7 @@ def scan_text(text: str | None, matcher: ahocorasick.Automaton) -> tuple:
             places.append(word)
             base.add(label)
     for match in _TAGGED.finditer(text) if tagged else ():
-        found = evaluate(match[1])
+        found = evaluate(leading_expression(text, match.end()))
         if found:
             labels |= found[0]
             free = found[1] if free is None else free and found[1]
