@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 
 from tests.conftest import data_dir
+from tickstream.llm import decontamination
 from tickstream.llm.decontamination import (contaminated_documents, drop_contaminated,
                                             find_passages, positional_index)
 from tickstream.sources.tables import read_table
@@ -108,3 +109,14 @@ def test_passages_with_inserted_words_go_and_clean_documents_stay(spark):
                                  "doc_id long, text string")
     items = spark.createDataFrame([("a", " ".join(item))], "item_id string, text string")
     assert {row["doc_id"] for row in drop_contaminated(docs, items).collect()} == {2, 3, 4}
+
+
+def test_each_block_of_items_is_searched_before_the_next_is_fetched(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "QUERY_ITEMS", 2)
+    docs = spark.createDataFrame([(at, f"a{at} b{at} c{at}") for at in range(5)],
+                                 "doc_id long, text string").coalesce(1)
+    items = docs.select(docs["doc_id"].cast("string").alias("item_id"), "text")
+    matches = find_passages(positional_index(docs, items), items, span=None)
+    assert sorted((row["doc_id"], row["item_id"]) for row in matches.collect()) == [
+        (at, str(at)) for at in range(5)]
+    assert "Union" not in matches._jdf.queryExecution().toString()

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickstream.llm.tables import free_name, stored
 from tickstream.llm.words import PLAIN, WordHashes, rows, split_words
+from tickstream.session import run_folder
 from tickstream.sources.tables import read_table
 
 WANTED_CELLS = 1 << 20
@@ -229,25 +230,27 @@ def find_passages(index: DataFrame, items: DataFrame, size: int = 10,
     shorter one) stand in the document in that order.  ``near``: all of any
     ``size`` consecutive words of an item stand within ``span`` words of the
     document, in any order.  Items are searched in blocks of ``QUERY_ITEMS``, each
-    sent to all tasks.
+    sent to all tasks; its matches are stored before the next block is fetched.
     """
     schema = "doc_id long, item_id string, kind string, start long, end long"
-    matches, block = None, []
+    path, block = None, []
 
     def search(block):
-        item_ids, texts = zip(*block) if block else ((), ())
-        return index.mapInArrow(partial(_search, item_ids=item_ids, texts=texts, size=size,
-                                        span=span), schema)
+        item_ids, texts = zip(*block)
+        target = path or f"{run_folder(index.sparkSession, 'matches')}/table"
+        index.mapInArrow(partial(_search, item_ids=item_ids, texts=texts, size=size, span=span),
+                         schema).write.mode("append").parquet(target)
+        return target
 
     for item in items.select(F.col("item_id").cast("string"), "text").where(
             "text is not null").toLocalIterator():
         block.append(tuple(item))
         if len(block) == QUERY_ITEMS:
-            matches = search(block).union(matches) if matches else search(block)
-            block = []
+            path, block = search(block), []
     if block:
-        matches = search(block).union(matches) if matches else search(block)
-    return matches or index.sparkSession.createDataFrame([], schema)
+        path = search(block)
+    spark = index.sparkSession
+    return spark.read.schema(schema).parquet(path) if path else spark.createDataFrame([], schema)
 
 
 def contaminated_documents(docs: DataFrame, items: DataFrame, size: int = 10,
@@ -261,7 +264,7 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, size: int = 10,
     rows without one are searched, but get no matches.
     """
     index = positional_index(docs, items)
-    found = stored(find_passages(index, items, size, span), "matches")
+    found = find_passages(index, items, size, span)
     phrases = found.where("kind = 'phrase'")
     hits = (phrases.select("doc_id", F.explode(F.expr("sequence(start, end - 1)")).alias("place"))
             .distinct().groupBy("doc_id").agg(F.count("*").alias("n_hit")))
