@@ -60,7 +60,7 @@ def plain():
     return align
 
 
-@pytest.mark.parametrize("table_docs", [1000, 3])
+@pytest.mark.parametrize("table_docs", [500, 3])
 def test_same_as_a_plain_walk(spark, docs, texts, plain, monkeypatch, table_docs):
     monkeypatch.setattr(token_alignment, "TABLE_DOCS", table_docs)
     odd = spark.createDataFrame([(1000 + i, text) for i, text in enumerate(ODD)],

@@ -20,12 +20,16 @@ class Numbered(dict):
 
 
 class Lists:
-    """Integer lists laid end to end, taken by number."""
+    """Lists of the given sizes laid end to end in ``values``, taken by number."""
 
-    def __init__(self, lists: Sequence[Sequence[int]], kind=np.int32):
-        self.sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.values = np.fromiter(chain.from_iterable(lists), kind, int(self.sizes.sum()))
+    def __init__(self, values: np.ndarray, sizes: np.ndarray):
+        self.values, self.sizes = values, sizes
+        self.starts = np.cumsum(sizes) - sizes
+
+    @classmethod
+    def of(cls, lists: Sequence[Sequence[int]]) -> Lists:
+        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+        return cls(np.fromiter(chain.from_iterable(lists), np.int32, int(sizes.sum())), sizes)
 
     def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The values of the numbered lists in that order, and where each list ends."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -44,20 +45,30 @@ def segment_words(model: SentencePieceProcessor, words: list[str]) -> list[list[
     return [ids or marker for ids in model.encode([word[1:] for word in words], num_threads=1)]
 
 
+def encode_texts(model: SentencePieceProcessor, apart: bool,
+                 texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, and where each text's ids start and end.
+
+    ``apart`` says whether marked words can be segmented apart; otherwise each
+    distinct text is segmented as a whole.
+    """
+    table, numbers, sizes = Numbered(), [], []
+    for text in texts:
+        words = MARKED_WORDS.findall(model.normalize(text or "")) if apart else [text or ""]
+        numbers.append(table.of(words))
+        sizes.append(len(words))
+    words = list(table)
+    segments = segment_words(model, words) if apart else model.encode(words, num_threads=1)
+    ids, ends = Lists.of(segments).take(np.concatenate(numbers))
+    return ids, np.append(0, ends)[offsets(sizes)]
+
+
 def _encode(batches, model, with_text):
     model = SentencePieceProcessor(model_proto=model.value)
     apart = words_stand_alone(model)
     for part in rows(batches, TABLE_DOCS):
         doc_ids, texts = zip(*part)
-        table, numbers, sizes = Numbered(), [], []
-        for text in texts:
-            words = MARKED_WORDS.findall(model.normalize(text or "")) if apart else [text or ""]
-            numbers.append(table.of(words))
-            sizes.append(len(words))
-        words = list(table)
-        segments = segment_words(model, words) if apart else model.encode(words, num_threads=1)
-        ids, ends = Lists(segments).take(np.concatenate(numbers))
-        cuts = np.append(0, ends)[offsets(sizes)]
+        ids, cuts = encode_texts(model, apart, texts)
         columns = {"doc_id": pa.array(doc_ids, pa.int64()),
                    "ids": pa.ListArray.from_arrays(cuts.astype(np.int32), ids)}
         if with_text:

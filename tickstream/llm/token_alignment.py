@@ -19,13 +19,13 @@ from sentencepiece import SentencePieceProcessor
 
 from tickstream.llm.lists import Lists, Numbered, offsets
 from tickstream.llm.packing import SPLIT, default_ranks
-from tickstream.llm.pieces import MARKER, default_model
+from tickstream.llm.pieces import MARKER, default_model, encode_texts, words_stand_alone
 from tickstream.llm.tables import stored
 from tickstream.llm.words import rows
 from tickstream.sources.tables import read_table
 
 # Documents that share one table of windows.
-TABLE_DOCS = 1000
+TABLE_DOCS = 500
 # A link is kept as one number: the first tokenizer's id times this, plus the second one's.
 SECOND_IDS = 1 << 32
 
@@ -36,10 +36,11 @@ class Tokens:
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
         self.sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self.names = list(map(str, range(len(tokens))))
         self.spaced = np.fromiter((token.startswith(b" ") for token in tokens), bool, len(tokens))
 
-    def text(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def text(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
 def byte_tokenizer(ranks: bytes) -> tuple[tiktoken.Encoding, Tokens]:
@@ -64,60 +65,81 @@ def piece_tokenizer(model: bytes) -> tuple[SentencePieceProcessor, Tokens]:
     return processor, Tokens(tokens)
 
 
-def align_window(first: list[int], second: list[int], first_sizes: np.ndarray,
-                 second_sizes: np.ndarray) -> tuple[str, list[int]]:
-    """Groups of tokens between shared ends, as text, and the links of tokens that end together."""
-    _, own, other = np.intersect1d(np.cumsum(first_sizes[first]), np.cumsum(second_sizes[second]),
-                                   assume_unique=True, return_indices=True)
-    groups, links, a, b = [], [], 0, 0
-    for i, j in zip(own.tolist(), other.tolist()):
-        groups.append(f"{','.join(map(str, first[a:i + 1]))}|{','.join(map(str, second[b:j + 1]))}")
-        links.append(first[i] * SECOND_IDS + second[j])
-        a, b = i + 1, j + 1
-    return ";".join(groups), links
+def shared_ends(ids: list[np.ndarray], tokens: list[Tokens]) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the tokens in both sequences that end at the same byte."""
+    ends = (np.cumsum(known.sizes[own]) for own, known in zip(ids, tokens))
+    return np.intersect1d(*ends, assume_unique=True, return_indices=True)[1:]
 
 
-def _windows(first_ids, second_ids, first, second):
-    """Numbers of the windows in text order, the distinct windows, and the windows' byte offsets."""
+def align_windows(windows: list[tuple[bytes, bytes]],
+                  tokens: list[Tokens]) -> tuple[list[str], Lists]:
+    """For each window its groups of tokens between shared ends, as text, and its links.
+
+    Both sides of a window spell out the same bytes, so the windows can stand in a row.
+    """
+    ids = [np.frombuffer(b"".join(side), np.int32) for side in zip(*windows)] or [np.empty(0, int)] * 2
+    at = shared_ends(ids, tokens)
+    links = ids[0][at[0]].astype(np.int64) * SECOND_IDS + ids[1][at[1]]
+    parts = []
+    for own, known, ends in zip(ids, tokens, at):
+        names = list(map(known.names.__getitem__, own.tolist()))
+        ends = [0, *(ends + 1).tolist()]
+        parts.append([",".join(names[start:end]) for start, end in zip(ends, ends[1:])])
+    groups = list(map("|".join, zip(*parts)))
+    cuts = np.searchsorted(at[0], offsets([len(own) // 4 for own, _ in windows]))
+    texts = [";".join(groups[start:end]) for start, end in zip(cuts.tolist(), cuts[1:].tolist())]
+    return texts, Lists(links, np.diff(cuts))
+
+
+def _windows(ids: list[np.ndarray], tokens: list[Tokens]):
+    """Each window's number in text order, the distinct windows, and the byte each window starts at."""
     starts = []
-    for ids, tokens in ((first_ids, first), (second_ids, second)):
-        sizes = tokens.sizes[ids]
+    for own, known in zip(ids, tokens):
+        sizes = known.sizes[own]
         starts.append(np.cumsum(sizes) - sizes)
-    anchors = np.intersect1d(starts[0][first.spaced[first_ids]],
-                             starts[1][second.spaced[second_ids]], assume_unique=True)
-    cuts = [np.append(np.searchsorted(own, anchors), len(own)).tolist() for own in starts]
+    anchors = np.intersect1d(*(start[known.spaced[own]] for start, own, known in
+                               zip(starts, ids, tokens)), assume_unique=True)
+    raw, cuts = [], []
+    for start, own in zip(starts, ids):
+        raw.append(own.astype(np.int32).tobytes())
+        cuts.append((4 * np.append(np.searchsorted(start, anchors), len(own))).tolist())
     table = Numbered()
-    first_ids, second_ids = first_ids.tolist(), second_ids.tolist()
-    numbers = table.of([(tuple(first_ids[a:b]), tuple(second_ids[c:d])) for a, b, c, d in
-                        zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])])
+    numbers = np.fromiter(
+        (table[raw[0][a:b], raw[1][c:d]] for a, b, c, d in
+         zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])), np.int64, len(anchors))
     return numbers, table, anchors
 
 
 def _align(batches, ranks, model):
     encoding, first = byte_tokenizer(ranks.value)
     processor, second = piece_tokenizer(model.value)
+    apart = words_stand_alone(processor)
+    none = np.empty(0, np.int32)
     for part in rows(batches, TABLE_DOCS):
         doc_ids, texts = zip(*part)
-        pairs = []
-        for text, other in zip(texts, processor.encode([text or "" for text in texts], num_threads=1)):
-            own = encoding.encode_ordinary(f" {text}") if text else []
-            whole = f" {text}".encode()
-            same = first.text(own) == whole == second.text(other)
-            pairs.append((own, other, len(whole)) if same else ([], [], 0))
-        first_ids, second_ids = (np.concatenate([np.array(pair[side], np.int64) for pair in pairs])
-                                 for side in (0, 1))
-        numbers, table, anchors = _windows(first_ids, second_ids, first, second)
-        aligned = [align_window(list(a), list(b), first.sizes, second.sizes) for a, b in table]
+        other_ids, cuts = encode_texts(processor, apart, texts)
+        ids, lengths = ([], []), []
+        for text, start, end in zip(texts, cuts, cuts[1:]):
+            whole = f" {text}".encode() if text else b""
+            own = encoding.encode_to_numpy(whole.decode(), disallowed_special=())
+            other = other_ids[start:end]
+            if not first.text(own) == whole == second.text(other):
+                own, other, whole = none, none, b""
+            ids[0].append(own)
+            ids[1].append(other)
+            lengths.append(len(whole))
+        numbers, table, anchors = _windows([*map(np.concatenate, ids)], [first, second])
+        groups, links = align_windows(list(table), [first, second])
         # Every text starts with a space, so it starts with a window of its own.
-        cuts = np.searchsorted(anchors, offsets([size for *_, size in pairs]))
-        links, ends = Lists([links for _, links in aligned], np.int64).take(numbers)
-        groups, numbers = [text for text, _ in aligned], numbers.tolist()
+        cuts = np.searchsorted(anchors, offsets(lengths))
+        links, ends = links.take(numbers)
+        numbers = numbers.tolist()
         yield pa.RecordBatch.from_pydict({
             "doc_id": pa.array(doc_ids, pa.int64()),
-            "n_first": pa.array([len(own) for own, *_ in pairs], pa.int64()),
-            "n_second": pa.array([len(other) for _, other, _ in pairs], pa.int64()),
-            "groups": pa.array([";".join(map(groups.__getitem__, numbers[start:end]))
-                                for start, end in zip(cuts, cuts[1:])], pa.string()),
+            "n_first": pa.array(map(len, ids[0]), pa.int64()),
+            "n_second": pa.array(map(len, ids[1]), pa.int64()),
+            "groups": pa.array((";".join(map(groups.__getitem__, numbers[start:end]))
+                                for start, end in zip(cuts, cuts[1:])), pa.string()),
             "links": pa.ListArray.from_arrays(np.append(0, ends)[cuts].astype(np.int32), links)})
 
 
