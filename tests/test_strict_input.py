@@ -4,9 +4,10 @@ from pyspark.sql import functions as F
 
 from tickstream.functions import jsonfields as J
 from tickstream.functions.codes import decode_weight
-from tickstream.functions.text import csv_fields
+from tickstream.functions.text import csv_fields, strip_noise
 from tickstream.operators import messages as M
 from tickstream.operators.clustering import fit_batches
+from tickstream.operators.instruments import clean_flag
 from tickstream.operators.pages import bank_rows, page_links
 from tickstream.sources import sinks
 
@@ -19,12 +20,34 @@ def column(spark, values, expr):
 def test_only_one_whole_json_object_counts(spark):
     good = ['{"a": 1}', ' {"a": "x"}\n', "{}"]
     bad = ["{'a': 1}", '{"a": 1} x', '{"a": 1} {"a": 2}', '{"a": 1}, {"a": 2}', '{"a": 1', "[1]",
+           '{"a": 1}],[{"b": 1}', '{"a": 1}]],[[{"b": 1}', '{"a": 1}]', '{"a": 1}}',
            '{"a": NaN}', '[{"a": 1}]', "7", '"x"', "null", "", None]
     found = column(spark, good + bad, lambda v: J.text_fields(v, ["a"]))
     assert [row and row["a"] for row in found[:3]] == ["1", "x", None] and found[2] is not None
     assert found[3:] == [None] * len(bad)
-    parsed = column(spark, good + bad[1:5], lambda v: J.is_object(J.parse_json(v)))
-    assert parsed == [True] * 3 + [False] * 4
+    parsed = column(spark, good + bad[1:9], lambda v: J.is_object(J.parse_json(v)))
+    assert parsed == [True] * 3 + [False] * 8
+
+
+def test_inferred_types(spark):
+    # Made-up messages: numbers at the limits of 64 bits, a repeated key, keys that differ in case.
+    values = ['{"whole": 9223372036854775807, "large": 9223372036854775808, "point": 100.0, "mixed": 1}',
+              '{"whole": -5, "large": 1, "twice": 1, "twice": "x", "mixed": true, "Mixed": null}',
+              '{"whole": 1}],[{"never": 1}', "[1]", None]
+    frame = spark.createDataFrame([("trades", value) for value in values], "topic string, value string")
+    found = {row[0]: tuple(row[1:]) for row in M.infer_schema(frame).collect()}
+    assert found == {"whole": ("bigint", 2, 2), "large": ("double", 2, 2), "point": ("double", 1, 1),
+                     "mixed": ("string", 2, 2), "twice": ("string", 1, 1), "Mixed": ("string", 1, 0)}
+
+
+def test_clean_fields_end_where_the_line_ends(spark):
+    lines = ["Plain name", "Name\u2028", "Name\u0085", "Name\n"]
+    assert column(spark, lines, clean_flag) == [True, False, False, True]
+
+
+def test_comments_and_scripts_hide_each_other(spark):
+    html = ['<!-- <script> --><a href="/a">a</a><script>"<a>"</script>', '<script>"<!--"</script><a>b</a><!-- -->']
+    assert column(spark, html, strip_noise) == ['<a href="/a">a</a>', "<a>b</a>"]
 
 
 def test_numbers(spark):

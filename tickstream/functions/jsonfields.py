@@ -1,8 +1,8 @@
 """Column expressions for JSON trade messages.
 
-Values are parsed once into a VARIANT with ``try_parse_json``; invalid or
-truncated JSON becomes NULL instead of failing the task.  Fields are then
-read with ``try_variant_get`` so that a field of the wrong kind gives NULL.
+``from_json`` reads a message once, into a struct of just the fields that a query
+needs: as text, or as VARIANTs where the JSON kind of a field matters.  Anything but
+exactly one JSON object gives NULL instead of failing the task.
 """
 
 from __future__ import annotations
@@ -20,17 +20,23 @@ FEATURE_NAMES = ("exchange", "party", "country", "currency")
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def object_fields(value: Column, names, kind: str) -> Column:
-    """Struct of the named top-level fields as ``kind``, parsed in one streaming pass.
+def only_object(value: Column, kind: str) -> Column:
+    """The text's one JSON object as ``kind``, a struct or map type; NULL for anything else.
 
-    NULL for anything but exactly one JSON object: truncated text, arrays,
-    numbers, bare strings, and an object with other text after it.  To catch
-    the latter, the text is parsed as the only element of an array.
+    That is truncated text, arrays, numbers, bare strings, and an object with other
+    text after it.  To catch the latter, the text is parsed as the only element of
+    the first of two arrays, whose second one has to stay empty.
     """
+    parsed = F.from_json(F.concat(F.lit("[["), value, F.lit("],[]]")), f"array<array<{kind}>>", STRICT)
+    alone = F.transform(F.array(parsed), lambda found: F.when(
+        (F.size(found) == 2) & (F.size(found[0]) == 1) & (F.size(found[1]) == 0), found[0][0]))
+    return alone[0]
+
+
+def object_fields(value: Column, names, kind: str) -> Column:
+    """Struct of the named top-level fields as ``kind``; NULL for anything but one JSON object."""
     fields = ", ".join(f"`{n}`: {kind}" for n in [*names, "_"])
-    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<struct<{fields}>>", STRICT)
-    only = F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, found[0]))
-    return F.when(value.rlike(r"^\s*\{[\s\S]*\}\s*\z"), only[0])
+    return only_object(value, f"struct<{fields}>")
 
 
 def text_fields(value: Column, names) -> Column:
@@ -60,9 +66,10 @@ def once(expr: Column, name: str) -> Column:
 
 def parse_json(value: Column) -> Column:
     """VARIANT of the text, or NULL when it is not valid JSON, or has text after it."""
-    parsed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    closed = F.try_variant_get(parsed, "$[1]", "variant").isNull()
-    return F.when(closed, F.try_variant_get(parsed, "$[0]", "variant"))
+    parsed = F.try_parse_json(F.concat(F.lit("[["), value, F.lit('],"end"]')))
+    alone = F.try_variant_get(parsed, "$[0][1]", "variant").isNull() \
+        & (F.try_variant_get(parsed, "$[1]", "string") == "end")
+    return F.when(alone, F.try_variant_get(parsed, "$[0][0]", "variant"))
 
 
 def is_object(variant: Column) -> Column:

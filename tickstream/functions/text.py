@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 # One CSV field followed by its comma; commas between two quotes belong to the field.
 # Possessive, so that long fields take no stack.  Applied to the line with a comma added.
 CSV_FIELD = r'((?:[^",]++|"[^"]*+"|")*+),'
-SCRIPT = r"(?is)<script\b.*?</script\s*>"
-COMMENT = r"(?s)<!--.*?-->"
+# Script elements and comments; what starts first hides the other.
+NOISE = r"(?is)<!--.*?-->|<script\b.*?</script\s*>"
 # The rest of a start tag after its name; a > between quotes does not end it.
 ATTRIBUTES = r"""((?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>"""
 ANCHOR = rf"(?is)<a{ATTRIBUTES}(.*?)</a\s*>"
@@ -38,7 +38,7 @@ def csv_fields(line: Column) -> Column:
 
 def strip_noise(html: Column) -> Column:
     """HTML without script elements and comments."""
-    return F.regexp_replace(F.regexp_replace(html, SCRIPT, ""), COMMENT, "")
+    return F.regexp_replace(html, NOISE, "")
 
 
 def attribute(attributes: Column, name: str) -> Column:

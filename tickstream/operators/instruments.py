@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickstream.functions import jsonfields as J
 
 # A field of a clean line: ASCII letters, '&', white space, '-', '.', '(' and ')'.
-CLEAN_FIELD = r"^[a-zA-Z&\s\-.()]+$"
+CLEAN_FIELD = r"^[a-zA-Z&\s\-.()]+\z"
 # Columns of a refreshed instrument row, in file order.
 REFRESHED_COLUMNS = ("Symbol", "Name", "Exchange", "Type", "Category", "Currency", "Unit",
                      "LastPrice", "YearLow", "YearHigh", "MarketCapitalisation", "AverageDailyVolume")

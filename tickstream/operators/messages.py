@@ -48,11 +48,6 @@ def with_json(messages: DataFrame) -> DataFrame:
     return messages.select("*", J.once(J.parse_json(F.col("value")), "j"))
 
 
-def trade_objects(messages: DataFrame, topic: str = TRADE_TOPIC) -> DataFrame:
-    """Messages of the topic whose value parses as a JSON object, with VARIANT ``j``."""
-    return with_json(on_topic(messages, topic)).filter(J.is_object(F.col("j")))
-
-
 def trade_fields(messages: DataFrame, names, topic: str = TRADE_TOPIC) -> DataFrame:
     """JSON-object messages of the topic with struct ``t`` of the named fields as text."""
     msgs = on_topic(messages, topic).select("*", J.once(J.text_fields(F.col("value"), names), "t"))
@@ -362,34 +357,44 @@ def leg_pair_check(messages: DataFrame) -> DataFrame:
                                                        "symbol", "side")
 
 
-def infer_schema(messages: DataFrame) -> DataFrame:
-    """Field names and merged JSON kinds over all trade messages.
+def json_kind(value: Column) -> Column:
+    """Kind of a VARIANT: string, boolean, array, object, bigint or double; NULL for JSON null.
 
-    Kinds: string, boolean, array, object, bigint (integer literals) and
-    double (other numbers, ``1.0`` included, as JSON schema inference reads
-    them).  Merge: one kind stays; bigint with double is double; any other
-    mix, or a key only ever null, is string.  The VARIANT gives each value's
-    kind and a text map gives its literal, which tells integers apart.
+    A number written without fraction or exponent that fits 64 bits is a bigint,
+    any other number a double.
     """
-    objs = trade_objects(messages).select(
-        F.from_json("value", "map<string,string>").alias("tm"),
-        F.explode(F.try_variant_get(F.col("j"), "$", "map<string,variant>")).alias("field", "v"))
-    sch = F.schema_of_variant(F.col("v"))
-    literal = F.col("tm")[F.col("field")]
-    number = sch.isin("BIGINT", "DOUBLE", "FLOAT") | sch.startswith("DECIMAL")
-    kind = (F.when(sch == "STRING", "string").when(sch == "BOOLEAN", "boolean")
-            .when(sch.startswith("ARRAY"), "array").when(sch.startswith("OBJECT"), "object")
-            .when(number & literal.rlike(r"^-?[0-9]+$"), "bigint")
-            .when(number, "double"))
-    agg = objs.select("field", kind.alias("kind")).groupBy("field").agg(
-        F.collect_set("kind").alias("kinds"), F.count(F.lit(1)).alias("present"),
+    kind = F.schema_of_variant(value)
+    return (F.when(kind == "STRING", "string").when(kind == "BIGINT", "bigint")
+            .when(kind == "BOOLEAN", "boolean").when(kind.startswith("ARRAY"), "array")
+            .when(kind.startswith("OBJECT"), "object").when(kind != "VOID", "double"))
+
+
+def merged_kind(kinds: Column) -> Column:
+    """Type that holds values of all kinds in an array: one kind stays, numbers become double,
+    any other mix (and no kind at all) is text."""
+    numbers = (F.size(kinds) == 2) & F.array_contains(kinds, "bigint") & F.array_contains(kinds, "double")
+    return F.when(F.size(kinds) == 1, F.get(kinds, F.lit(0))).when(numbers, "double").otherwise("string")
+
+
+def object_entries(messages: DataFrame, topic: str = TRADE_TOPIC) -> DataFrame:
+    """One row per top-level key of every JSON object on the topic: the message's columns,
+    ``field`` and the VARIANT ``v``.  Of a key that a message repeats, the last value counts."""
+    objects = on_topic(messages, topic).select(
+        "*", J.once(F.map_entries(J.only_object(F.col("value"), "map<string,variant>")), "_all"))
+    keys = F.col("_all.key")
+    last = F.filter("_all", lambda entry, i: ~F.exists(
+        F.slice("_all", i + 2, F.size("_all")), lambda later: later["key"] == entry["key"]))
+    kept = F.when(F.size(F.array_distinct(keys)) == F.size(keys), F.col("_all")).otherwise(last)
+    return objects.withColumn("_entry", F.explode(kept)).select(
+        *messages.columns, F.col("_entry.key").alias("field"), F.col("_entry.value").alias("v"))
+
+
+def infer_schema(messages: DataFrame) -> DataFrame:
+    """Field names and merged JSON kinds over all trade messages."""
+    found = object_entries(messages.select("topic", "value")).select("field", json_kind(F.col("v")).alias("kind"))
+    return found.groupBy("field").agg(
+        merged_kind(F.collect_set("kind")).alias("json_type"), F.count(F.lit(1)).alias("present"),
         F.count("kind").alias("non_null"))
-    kinds = F.col("kinds")
-    json_type = (F.when(F.size(kinds) == 1, kinds[0])
-                 .when((F.size(kinds) == 2) & F.array_contains(kinds, "bigint")
-                       & F.array_contains(kinds, "double"), F.lit("double"))
-                 .otherwise(F.lit("string")))
-    return agg.select("field", json_type.alias("json_type"), "present", "non_null")
 
 
 def report_feed(messages: DataFrame) -> DataFrame:

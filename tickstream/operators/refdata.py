@@ -152,22 +152,6 @@ def expand_legs(executions: DataFrame, banks: DataFrame) -> DataFrame:
         "trade_id", F.col("leg").cast("int"), "party", "counterparty", "side", "country", "price", "volume")
 
 
-def leg_weights(legs: DataFrame) -> DataFrame:
-    """Adds the six weight texts of each leg.
-
-    Needs the leg's party and counterparty SWIFT codes, its own country, and
-    the instrument's exchange, symbol and currency.
-    """
-    return legs.withColumns({
-        "party_weight": weight_text(F.substring("party", 1, 4)),
-        "counterparty_weight": weight_text(F.substring("counterparty", 1, 4)),
-        "exchange_weight": weight_text(F.col("exchange")),
-        "country_weight": weight_text(F.col("country")),
-        "symbol_weight": weight_text(F.col("symbol")),
-        "currency_weight": weight_text(bucket_currency(F.col("currency"))),
-    })
-
-
 def enriched_legs(executions: DataFrame, banks: DataFrame, symbols: DataFrame,
                   ccps: DataFrame, weights: bool = False) -> DataFrame:
     """Both legs of every enrichable execution with instrument attributes.

@@ -38,15 +38,6 @@ def batch_counts(messages: DataFrame, seconds: int = M.BATCH_SECONDS) -> DataFra
         .withColumn("dropped", F.col("received") - F.col("vectors"))
 
 
-def batch_summary(messages: DataFrame, seconds: int = M.BATCH_SECONDS) -> DataFrame:
-    """Messages received, vectors, and feature means and variances per arrival batch."""
-    msgs = M.on_topic(messages).select(
-        M.batch_time(seconds=seconds).alias("batch_time"),
-        J.once(J.text_fields(F.col("value"), J.FEATURE_WEIGHTS), "t")) \
-        .withColumn("is_object", F.coalesce(J.is_object_struct(F.col("t")), F.lit(False)))
-    return summary_from_parsed(msgs)
-
-
 def summary_from_parsed(parsed: DataFrame) -> DataFrame:
     """Per arrival batch: received, vectors, feature means and sample variances.
 

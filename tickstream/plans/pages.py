@@ -11,7 +11,7 @@ from tickstream.sources import sinks
 from tickstream.sources.tables import read_table
 
 # DuckDB forms of the HTML rules.
-_CLEAN = r"regexp_replace(regexp_replace(html, '(?is)<script\b.*?</script\s*>', '', 'g'), '(?s)<!--.*?-->', '', 'g')"
+_CLEAN = r"regexp_replace(html, '(?is)<!--.*?-->|<script\b.*?</script\s*>', '', 'g')"
 _TEXT = r"regexp_replace(regexp_replace({x}, '(?s)<[^>]*>', '', 'g'), '^\s+|\s+$', '', 'g')"
 
 LINKS_CTE = rf"""

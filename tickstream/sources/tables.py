@@ -18,9 +18,3 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """One table of the folder.  Column pruning and filter pushdown reach the
     Parquet scan because every operator downstream is declarative."""
     return spark.read.parquet(table_path(base, name))
-
-
-def register_views(spark: SparkSession, base: str, names=TABLES) -> None:
-    """Register each table as a temporary view under its own name, for SQL."""
-    for name in names:
-        read_table(spark, base, name).createOrReplaceTempView(name)
