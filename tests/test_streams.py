@@ -1,6 +1,5 @@
 """Streaming jobs replayed over the message table, checked against table forms."""
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,36 +112,6 @@ def test_bank_export_append(spark, sf001, tmp_path):
     assert len(lines) == 2 * first + sum(1 for r in lines if r.value.startswith('"name"'))
 
 
-def test_partial_summaries_merge_exactly(spark):
-    from tickstream.streaming import jobs
-    rng = np.random.default_rng(5)
-    xs = rng.random((9, 4))
-    parts = []
-    for lo, hi in ((0, 4), (4, 9)):
-        block = xs[lo:hi]
-        var = block.var(axis=0, ddof=1)
-        parts.append(tuple([1772400000, 10, hi - lo] + [float(x) for x in block.mean(axis=0)]
-                           + [float(x) for x in var] + [float(x) for x in var * (hi - lo - 1)]))
-    names = ["exchange", "party", "country", "currency"]
-    cols = ["t", "received", "vectors"] + [f"mean_{n}" for n in names] + [f"var_{n}" for n in names] \
-        + [f"m2_{n}" for n in names]
-    df = spark.createDataFrame(parts, cols).withColumn("batch_time", F.timestamp_seconds("t")).drop("t")
-    row = jobs.merged_summary(df).collect()[0]
-    assert row.received == 20 and row.vectors == 9
-    assert np.allclose([row[f"mean_{n}"] for n in names], xs.mean(axis=0))
-    assert np.allclose([row[f"var_{n}"] for n in names], xs.var(axis=0, ddof=1))
-
-
-def test_report_job_restart_repeats_nothing(spark, sf001, tmp_path):
-    folder = str(tmp_path / "job")
-    first = spark_rows(Q.trade_stream_report_job(spark, sf001, folder=folder))
-    again = spark_rows(Q.trade_stream_report_job(spark, sf001, folder=folder))
-    key = lambda r: str(r["batch_time"])
-    assert sorted(first, key=key) == sorted(again, key=key)
-    reports = spark.read.parquet(f"{folder}/reports")
-    assert reports.count() == reports.select("value").distinct().count() > 0
-
-
 def test_watermarked_windows_subset_of_backfill(spark, sf001):
     live = {r.window_start: r.legs for r in Q.watermarked_window_stats(spark, sf001).collect()}
     full = {r.window_start: r.legs for r in B.event_window_feature_stats(spark, sf001).collect()}

@@ -10,6 +10,8 @@ size allows it and splits a skewed batch otherwise.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,19 +23,23 @@ K = 5
 MAX_ITER = 100
 SAMPLE_SEED = 1
 EXAMPLES = 20
+# Rounds of k-means in one job, and the relative change of a centre that is only rounding.
+ROUNDS_PER_JOB = 6
+SETTLED = 1e-12
 # The largest sample of a batch.
 MOST_DRAWS = 130
 
 
-def standin_centres(vectors: DataFrame, k: int = K, by: str = "batch_time") -> DataFrame:
-    """The first k distinct vectors of each batch in lexicographic order.
+def standin_centres(vectors: DataFrame, k: int = K, by: str = "batch_time",
+                    shuffled: bool = False) -> DataFrame:
+    """The first k distinct vectors of each batch in lexicographic order, or in that of their hashes.
 
     ``row_number() <= k`` lets Spark insert a partial per-partition group
     limit before the shuffle, so a huge batch only ships k candidates from
     each partition.
     """
     distinct = vectors.select(by, F.col("features").alias("centre")).distinct()
-    w = Window.partitionBy(by).orderBy("centre")
+    w = Window.partitionBy(by).orderBy(*[F.xxhash64("centre")] * shuffled, "centre")
     return distinct.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k) \
         .select(by, (F.col("_rank") - 1).cast("int").alias("cluster"), "centre")
 
@@ -116,73 +122,59 @@ def cluster_examples(drawn: DataFrame, limit: int = EXAMPLES, by: str = "batch_t
     the text, never from the double.
     """
     w = Window.partitionBy(by, "cluster").orderBy("draw")
-    labels = F.array(*[decode_weight(F.col(c)) for c in FEATURE_WEIGHTS])
+    labels = F.transform(F.array(*FEATURE_WEIGHTS), decode_weight)
     return drawn.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= limit) \
         .select(by, "cluster", F.col("pos").cast("int"), "msg_id", "features",
                 labels.alias("labels"))
 
 
-def _weighted_means(assigned: DataFrame, by: str, dims: int = 4) -> DataFrame:
-    """Per (batch, cluster): the mean of its vectors, counted with multiplicity ``n``."""
-    f, n = F.col("features"), F.col("n")
-    aggs = [F.sum(n * f[i]).alias(f"_s{i}") for i in range(dims)] + [F.sum(n).alias("size")]
-    return assigned.groupBy(by, "cluster").agg(*aggs).select(
-        by, "cluster", F.array(*[F.col(f"_s{i}") / F.col("size") for i in range(dims)]).alias("centre"),
-        "size")
+def _lloyd_round(weighted: DataFrame, sets: DataFrame, by: str, dims: int) -> DataFrame:
+    """The centre sets after one more round, and whether a batch's centres still move."""
+    sums = ", ".join(f"sum(n * features[{i}]) / sum(n)" for i in range(dims))
+    drift = f"abs(new - old) > {SETTLED} * (abs(new) + abs(old))"
+    means = (weighted.join(sets, by)
+             .withColumn("_old", F.get("centres", nearest(F.col("features"), F.col("centres"))["cluster"])["centre"])
+             .groupBy(by, "_old").agg(F.expr(f"array({sums})").alias("centre"), F.sum("n").alias("size")))
+    return means.groupBy(by).agg(
+        F.expr("transform(array_sort(collect_list(struct(centre, size))),"
+               " (c, i) -> struct(i as cluster, c.centre, c.size))").alias("centres"),
+        F.expr(f"bool_or(exists(zip_with(centre, _old, (new, old) -> {drift}), moved -> moved))").alias("moving"))
 
 
 def fit_batches(vectors: DataFrame, k: int = K, max_iter: int = MAX_ITER,
-                by: str = "batch_time") -> DataFrame:
-    """Lloyd's k-means on every batch at once, starting from the stand-in centres.
+                by: str = "batch_time", dims: int = 4) -> DataFrame:
+    """Lloyd's k-means on every batch at once, starting from vectors picked by hash.
 
     Vectors are first folded into distinct vectors with their multiplicity
-    (features take few distinct values), and the rounds run on those.  A
-    batch with at most k distinct vectors is solved outright: each distinct
-    vector is a centre.  For the others, each round assigns the distinct
-    vectors to the weighted means of the previous assignment; a batch is
-    done when no vector changes cluster, and its centres are then the means
-    of exactly the vectors nearest to them.  Centres are numbered anew in
-    ascending order each round, so ties go to the same cluster as in the result.  Clusters that lose all vectors
-    are dropped, so no centre is empty.
-
-    Each round writes one table under the checkpoint root - the new
-    assignment, flagged per batch as still moving or done - so lineage stays
-    one round long, a lost executor recomputes at most one round, and only
-    moving batches are carried into the next round.
+    (features take few distinct values), and the rounds run on those.  A batch
+    with at most k distinct vectors thus keeps them as its centres.  A batch is
+    done when its centres stay where they are.  Centres are numbered anew in
+    ascending order each round, so ties go to the same cluster as in the result.
+    Clusters that lose all vectors are dropped, so no centre is empty.
+
+    A round passes on only each batch's centres.  A few rounds run in one job,
+    which writes them under the checkpoint root: lineage stays that short, and
+    only moving batches are carried on.
     """
     spark = vectors.sparkSession
     folder = run_folder(spark, "kmeans")
-    weighted = vectors.groupBy(by, "features").agg(F.count(F.lit(1)).alias("n"))
-    weighted.write.parquet(f"{folder}/weighted")
-    weighted = spark.read.parquet(f"{folder}/weighted")
-    distinct = weighted.groupBy(by).agg(F.count(F.lit(1)).alias("_d"))
-    small = distinct.filter(F.col("_d") <= k).select(by)
-    solved = weighted.join(small, by, "left_semi").select(
-        by, F.col("features").alias("centre"), F.col("n").alias("size"))
-    large = weighted.join(small, by, "left_anti")
-    state = assign_clusters(large, standin_centres(large, k, by), by).select(by, "features", "n", "cluster")
-    rounds = []
-    for it in range(max_iter):
-        in_order = Window.partitionBy(by).orderBy("centre")
-        centres = _weighted_means(state, by).select(
-            by, (F.row_number().over(in_order) - 1).cast("int").alias("cluster"), "centre")
-        moved = assign_clusters(state.withColumnRenamed("cluster", "prev"), centres, by)
-        moving = moved.groupBy(by).agg(F.max((F.col("cluster") != F.col("prev")).cast("int")).alias("_moving"))
-        path = f"{folder}/round-{it}"
-        moved.join(moving, by).select(by, "features", "n", "cluster", "_moving").write.parquet(path)
-        result = spark.read.parquet(path)
-        if it == max_iter - 1:
-            rounds.append(result)
-            break
-        rounds.append(result.filter(F.col("_moving") == 0))
-        state = result.filter(F.col("_moving") == 1).select(by, "features", "n", "cluster")
-        if state.isEmpty():
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
+
+    weighted = stored(vectors.groupBy(by, "features").agg(F.count(F.lit(1)).alias("n")), "weighted")
+    sets = centre_sets(standin_centres(weighted, k, by, shuffled=True), by)
+    done, rounds = [], 0
+    while rounds < max_iter:
+        for _ in range(min(ROUNDS_PER_JOB, max_iter - rounds)):
+            sets = _lloyd_round(weighted, sets.select(by, "centres"), by, dims)
+            rounds += 1
+        result = stored(sets, f"round-{rounds}")
+        done.append(result if rounds == max_iter else result.filter(~F.col("moving")))
+        sets = result.filter("moving")
+        if sets.isEmpty():
             break
-    fitted = [_weighted_means(r.select(by, "features", "n", "cluster"), by).select(by, "centre", "size")
-              for r in rounds]
-    final = solved
-    for part in fitted:
-        final = final.unionByName(part)
-    w = Window.partitionBy(by).orderBy("centre")
-    return final.withColumn("cluster", (F.row_number().over(w) - 1).cast("int")) \
-        .select(by, "cluster", "centre", F.col("size").cast("bigint"))
+    return reduce(DataFrame.unionByName, done).select(by, F.explode("centres").alias("c")).select(
+        by, F.col("c.cluster").alias("cluster"), F.col("c.centre").alias("centre"),
+        F.col("c.size").cast("bigint").alias("size"))

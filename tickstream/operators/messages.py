@@ -397,6 +397,20 @@ def infer_schema(messages: DataFrame) -> DataFrame:
         F.count("kind").alias("non_null"))
 
 
+REPORT = ("time string, `rdd-stats` array<array<double>>, `cluster-centers` array<array<double>>,"
+          " `cluster-nums` array<bigint>")
+
+
+def read_reports(records: DataFrame) -> DataFrame:
+    """What batch reports say: batch_time, centres, sampled rows, means and variances."""
+    report = F.from_json("value", REPORT)
+    return records.select(J.once(report, "r")).select(
+        F.timestamp_millis(F.col("r.time").cast("bigint")).alias("batch_time"),
+        F.size("r.`cluster-centers`").alias("centres"),
+        F.aggregate("r.`cluster-nums`", F.lit(0).cast("bigint"), lambda total, n: total + n).alias("sampled"),
+        F.col("r.`rdd-stats`")[0].alias("means"), F.col("r.`rdd-stats`")[1].alias("variances"))
+
+
 def report_feed(messages: DataFrame) -> DataFrame:
     """Published batch reports read back, one per distinct report time text."""
     j = F.col("j")

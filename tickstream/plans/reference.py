@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickstream.operators import refdata as R
 from tickstream.session import run_folder
 from tickstream.sources import sinks
+from tickstream.sources.broker import Broker
 from tickstream.sources.tables import read_table
 
 
@@ -222,19 +223,20 @@ r AS (
 SELECT trade_id, reasons FROM r WHERE len(reasons) > 0"""
 
 
-def trade_production_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def trade_production_job(spark: SparkSession, base: str, out: str | None = None,
+                         broker: Broker | None = None) -> DataFrame:
     """Executions turned into enriched, weighted legs and published as JSON messages.
 
-    Writes the messages (topic ``trades``, null key) to the message sink
-    folder and the executions that cannot be enriched to a quarantine table;
-    returns the legs.
+    Publishes the messages to the broker's topic ``trades``, by default files in the
+    job's folder, and writes the executions that cannot be enriched to a quarantine
+    table; returns the legs.
     """
     ex, banks, symbols, ccps = (_t(spark, base, n) for n in ("executions", "banks", "symbols", "ccps"))
     stage = run_folder(spark, "trade_production")
     folder = out or stage
     R.production_legs(ex, banks, symbols, ccps).write.parquet(f"{stage}/legs")
     legs = spark.read.parquet(f"{stage}/legs")
-    sinks.publish_messages(legs.select("value"), f"{folder}/messages", "trades")
+    (broker or Broker(f"{folder}/messages")).publish(legs, "trades")
     R.orphans(ex, banks, symbols).write.mode("append").parquet(f"{folder}/quarantine")
     return legs.select("trade_id", "leg", "trade_date", "trade_time", "party", "counterparty", "ccp",
                        "exchange", "symbol", "currency", "side", "type", "category", "unit",

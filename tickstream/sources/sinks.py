@@ -1,9 +1,4 @@
-"""File sinks: message topic stand-in, CSV and JSON exports.
-
-The message sink writes rows shaped like a broker record (``topic``,
-``key``, ``value``) as Parquet.  With a Kafka connector on the classpath the
-same DataFrame can go to ``write.format("kafka")`` unchanged.
-"""
+"""CSV and JSON exports, and reading them back."""
 
 from __future__ import annotations
 
@@ -12,22 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def as_messages(values: DataFrame, topic: str) -> DataFrame:
-    """Rows of one ``value`` column as broker records with a null key."""
-    return values.select(F.lit(topic).alias("topic"), F.lit(None).cast("string").alias("key"),
-                         F.col("value").cast("string").alias("value"))
-
-
-def publish_messages(values: DataFrame, path: str, topic: str, fmt: str = "parquet",
-                     options: dict[str, str] | None = None) -> None:
-    """Append ``value`` rows to a topic: a Parquet folder, or Kafka when ``fmt='kafka'``."""
-    records = as_messages(values, topic)
-    if fmt == "kafka":
-        records.write.format("kafka").options(**(options or {})).option("topic", topic).save()
-    else:
-        records.write.mode("append").parquet(path)
-
-
 def quoted(col: str) -> F.Column:
     """A CSV field: the value in double quotes with inner quotes doubled; NULL stays NULL."""
     return F.concat(F.lit('"'), F.replace(F.col(col), F.lit('"'), F.lit('""')), F.lit('"'))
