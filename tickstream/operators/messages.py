@@ -110,7 +110,7 @@ def all_present(t: Column, weights=J.FEATURE_WEIGHTS) -> Column:
 
 
 def feature_vectors(messages: DataFrame, weights=J.FEATURE_WEIGHTS,
-                    keep: tuple[str, ...] = ()) -> DataFrame:
+                    keep: tuple[str, ...] = (), topic: str = TRADE_TOPIC) -> DataFrame:
     """One row per trade message with a full vector: msg_id, batch_time, features.
 
     ``features`` holds the four weights as doubles in exchange, party,
@@ -120,7 +120,7 @@ def feature_vectors(messages: DataFrame, weights=J.FEATURE_WEIGHTS,
     weight texts that labels are decoded from).
     """
     t = F.col("t")
-    objs = trade_fields(messages, list(weights) + [k for k in keep if k not in weights])
+    objs = trade_fields(messages, list(weights) + [k for k in keep if k not in weights], topic)
     cols = [F.col("msg_id"), batch_time().alias("batch_time"), features_of(t, weights).alias("features")]
     cols += [t[k].alias(k) for k in keep]
     return objs.filter(all_present(t, weights)).select(*cols)

@@ -8,8 +8,6 @@ report use real Lloyd fits.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,15 +15,13 @@ from tickstream.functions.jsonfields import FEATURE_WEIGHTS
 from tickstream.operators import clustering as C
 from tickstream.operators import messages as M
 from tickstream.operators import stats as S
+from tickstream.operators.kmeans import best_fit
 from tickstream.plans.batches import VECTORS_CTE
 from tickstream.session import run_folder
+from tickstream.sources.broker import Broker
 from tickstream.sources.tables import read_table
 
 
-# Distinct vectors per partition when k-means fits are scored.
-PART_VECTORS = 50_000
-
-
 def _vectors(spark: SparkSession, base: str, keep=()) -> DataFrame:
     return M.feature_vectors(read_table(spark, base, "trade_messages"), keep=keep)
 
@@ -160,52 +156,53 @@ def batch_cluster_report(spark: SparkSession, base: str, seed: int = C.SAMPLE_SE
     return cluster_report(vec, centres, seed)
 
 
+def _distinct_vectors(vectors: DataFrame) -> DataFrame:
+    """Distinct vectors and how often each occurs, stored for the many passes of a fit."""
+    path = f"{run_folder(vectors.sparkSession, 'distinct')}/vectors"
+    vectors.groupBy("features").agg(F.count(F.lit(1)).alias("n")).write.parquet(path)
+    return vectors.sparkSession.read.parquet(path)
+
+
 def clustering_score(spark: SparkSession, base: str, ks=(34,), runs: int = 10,
                      max_iter: int = 20) -> DataFrame:
     """Score each k by the mean distance to the centre under the best of ``runs`` fits.
 
-    Fits MLlib k-means over the distinct feature vectors, weighted by how often
-    they occur, once per seed
-    (seeds 1 to ``runs``); the fit with the lowest within-cluster cost wins,
-    and the score is the mean Euclidean distance of the vectors to their
-    centre under it.  Only the k centres of each fit reach Spark's driver.
+    The fit with the lowest within-cluster cost wins; ``best_seed`` counts the fits from 1.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
-    folder = run_folder(spark, "score")
-    _vectors(spark, base).groupBy("features").agg(F.count(F.lit(1)).cast("double").alias("n")) \
-        .write.parquet(f"{folder}/distinct")
-    distinct = spark.read.parquet(f"{folder}/distinct")
-    # Starting centres depend on how rows are dealt out, so the data alone decides that.
-    parts = distinct.count() // PART_VECTORS + 1
-    vec = distinct.repartition(parts, "features").sortWithinPartitions("features") \
-        .select("features", "n", array_to_vector("features").alias("fv")).cache()
+    distinct = _distinct_vectors(_vectors(spark, base))
     rows = []
-
-    def fit(k: int, seed: int):
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="fv", weightCol="n").fit(vec)
-        return seed, model.summary.trainingCost, model
-
-    try:
-        for k in ks:
-            # The fits are independent; driver threads overlap their many small jobs.
-            with ThreadPoolExecutor(max_workers=4) as pool:
-                fits = list(pool.map(lambda s: fit(k, s), range(1, runs + 1)))
-            # Fits that reach the same clustering differ in cost only by rounding in
-            # the parallel sums; among those, the lowest seed wins, so the choice
-            # does not depend on task timing.
-            best = min(f[1] for f in fits)
-            seed, cost, model = min((f for f in fits if f[1] <= best + 1e-9 * abs(best)), key=lambda f: f[0])
-            # At most k rows: a proven bound, so broadcasting them is safe.
-            centres = spark.createDataFrame(
-                [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
-                "cluster int, centre array<double>")
-            dist = model.transform(vec).select("features", "n", F.col("prediction").cast("int").alias("cluster")) \
-                .join(F.broadcast(centres), "cluster") \
-                .select("n", F.sqrt(C.squared_distance(F.col("features"), F.col("centre"))).alias("d"))
-            mean_d = dist.agg(F.sum(F.col("n") * F.col("d")) / F.sum("n")).first()[0]
-            rows.append((k, runs, seed, float(cost), None if mean_d is None else float(mean_d)))
-    finally:
-        vec.unpersist()
+    for k in ks:
+        fit = best_fit(distinct, k, runs, max_iter)
+        if fit:
+            rows.append((k, runs, fit.run + 1, fit.cost, fit.mean_distance))
     return spark.createDataFrame(rows, "k int, runs int, best_seed int, cost double, mean_distance double")
+
+
+def trade_predict_job(spark: SparkSession, base: str, broker: Broker | None = None, k: int = C.K,
+                      topic: str = "ttrades") -> DataFrame:
+    """Clusters fitted on the trade topic, put on every trade of another topic.
+
+    Publishes each label to ``kpredict`` and the centres to ``kclusters``, by default in
+    files.  Without trades to learn from nothing is labelled.
+    """
+    folder = run_folder(spark, "predict")
+    broker = broker or Broker(f"{folder}/topics")
+    messages = read_table(spark, base, "trade_messages")
+    fit = best_fit(_distinct_vectors(M.feature_vectors(messages)), k)
+    centres = [] if fit is None else list(enumerate(fit.centres.tolist()))
+    table = spark.createDataFrame(centres, "cluster int, centre array<double>")
+    vectors = M.feature_vectors(messages, topic=topic)
+    if centres:
+        model = F.array(*(F.struct(F.lit(number).alias("cluster"), F.array(*map(F.lit, centre)).alias("centre"))
+                          for number, centre in centres))
+        near = vectors.withColumn("_n", C.nearest(F.col("features"), model)).select(
+            "msg_id", F.col("_n.cluster").alias("cluster"), model[F.col("_n.cluster")]["centre"].alias("centre"),
+            F.sqrt("_n.d2").alias("distance"))
+    else:
+        near = spark.createDataFrame([], "msg_id long, cluster int, centre array<double>, distance double")
+    near.write.parquet(f"{folder}/labels")
+    labels = spark.read.parquet(f"{folder}/labels")
+    as_json = F.to_json(F.struct("*")).alias("value")
+    broker.publish(table.select(as_json), "kclusters")
+    broker.publish(labels.select(as_json), "kpredict")
+    return labels
