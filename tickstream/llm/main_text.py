@@ -2,7 +2,8 @@
 
 A page is read as a flat row of text blocks.  A small decision tree keeps or drops
 each block by its number of words, its share of linked words, those of its two
-neighbours, and what the page's markup says about its place.
+neighbours, what the page's markup says about its place, and how much of the page
+its markup calls an article.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 VOID = frozenset({"hr"})
 # Elements whose text is not shown as text.
-HIDDEN = frozenset("""button canvas datalist head iframe math noscript object script select style svg
+HIDDEN = frozenset("""button canvas datalist head iframe noscript object script select style svg
     template textarea title audio video""".split())
+# What the head of a page can hold; anything else ends it.
+HEAD = frozenset("base link meta noscript script style template title".split())
 # An open element of the first kind ends when one of the second kind starts.
 ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
             "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
@@ -38,6 +41,10 @@ ASIDE_NAMES = frozenset("""ad ads advert advertisement adverts advertising alert
     navigation newsletter notice notices notification overlay pager pagination popup promo promotion
     recommended related replies reply respond search share sharing sidebar signup skip social sponsor
     sponsored subscribe subscription tags toolbar widget""".split())
+# Class names by which an article element is a reader's comment.
+COMMENT_NAMES = frozenset({"comment", "reply"})
+# Words from which on a block counts as long, and the fewest labelled blocks that a rule rests on.
+LONG, LEAST_BLOCKS = 30, 4
 LAYOUT_WORDS = frozenset({"has", "no", "with", "without", "wrapper", "layout"})
 
 # Blocks of made-up pages.  Columns: whether the block is main text, words, linked words, and
@@ -65,6 +72,40 @@ LABELLED = """
 0 6 6 x | 1 9 0 a | 1 4 4 a | 1 3 3 a | 1 5 5 a | 1 10 3 a | 1 1 1 a | 1 2 2 a | 0 20 1 x
 --
 0 3 3 - | 1 5 0 - | 1 18 1 - | 1 1 0 - | 1 22 0 - | 0 30 2 x | 0 2 0 x
+--
+0 2 0 - | 0 5 0 - | 0 4 4 - | 0 3 3 - | 1 8 0 - | 1 60 2 - | 1 45 0 - | 1 38 1 - | 0 6 0 - | 0 3 3 -
+--
+0 3 0 - | 0 1 1 - | 0 1 1 - | 1 6 0 - | 1 30 0 - | 1 5 0 - | 1 42 3 - | 1 71 0 - | 0 7 0 - | 0 4 0 -
+--
+0 6 0 - | 0 2 2 - | 0 2 2 - | 0 2 0 - | 0 4 4 - | 1 9 0 - | 1 55 0 - | 1 24 1 - | 0 5 0 - | 0 2 2 - | 0 8 0 -
+--
+0 4 0 - | 0 7 0 - | 0 5 5 - | 1 4 0 - | 1 90 0 - | 1 3 0 - | 1 33 0 - | 1 20 0 - | 0 5 0 - | 0 6 0 -
+--
+0 3 0 - | 0 2 0 - | 0 6 0 - | 0 3 0 - | 1 7 0 - | 1 28 2 - | 1 51 0 - | 0 4 0 - | 0 3 0 - | 0 2 0 -
+--
+0 40 0 - | 0 5 0 - | 1 7 0 a | 1 80 3 a | 1 60 0 a | 1 12 0 a | 0 35 1 - | 0 28 0 - | 0 6 0 -
+--
+0 22 0 - | 1 9 0 a | 1 3 0 a | 1 150 3 a | 0 50 0 - | 0 19 0 -
+--
+0 2 2 - | 1 6 0 - | 1 140 1 - | 1 90 0 - | 1 66 0 - | 0 3 3 - | 1 14 0 a | 0 9 9 x
+--
+0 35 0 - | 0 44 0 - | 0 26 1 - | 1 70 0 a | 1 55 0 a | 1 90 2 a | 0 41 0 - | 0 60 0 - | 0 33 0 -
+--
+0 3 3 - | 0 2 2 - | 1 50 0 - | 1 61 2 - | 0 12 12 - | 0 9 9 - | 0 15 14 - | 1 47 0 - | 0 5 5 -
+--
+0 14 0 - | 0 31 0 - | 1 44 0 a | 1 38 1 a | 1 11 0 a | 1 66 0 a | 0 37 0 - | 0 12 0 -
+--
+0 8 8 - | 1 64 0 - | 0 6 6 - | 0 11 10 - | 1 33 0 - | 1 48 1 - | 0 10 9 - | 0 7 7 - | 1 52 0 - | 0 3 3 -
+--
+0 2 0 - | 0 24 0 - | 1 31 0 a | 1 75 2 a | 1 5 5 a | 1 33 0 a | 0 22 0 - | 0 45 3 - | 0 4 0 -
+--
+0 4 4 - | 0 5 5 - | 1 34 0 - | 1 16 0 - | 1 19 1 - | 1 21 0 - | 1 13 0 - | 1 40 0 - | 0 4 0 - | 0 2 2 -
+--
+0 30 0 x | 0 12 0 x | 1 6 0 - | 1 44 0 - | 1 52 1 - | 0 38 0 x | 0 45 2 x | 0 25 0 x | 0 9 0 x
+--
+0 16 0 x | 0 21 0 x | 1 12 0 a | 0 33 0 x | 0 28 0 x | 0 47 0 x | 0 11 0 x
+--
+0 5 0 x | 1 39 0 - | 1 35 0 - | 0 60 0 x | 0 42 0 x | 0 14 0 x | 1 22 0 - | 0 18 0 x
 """
 
 
@@ -95,8 +136,10 @@ class BlockReader(HTMLParser):
         self._parts, self._linked = [], 0
 
     def handle_starttag(self, tag, attrs):
+        if self._hidden == ["head"] and tag not in HEAD:
+            self._hidden = []
         if self._hidden:
-            if tag == self._hidden[-1]:
+            if tag == self._hidden[-1] or self._hidden[-1] == "head" and tag in HIDDEN:
                 self._hidden.append(tag)
             return
         if tag in HIDDEN:
@@ -132,6 +175,8 @@ class BlockReader(HTMLParser):
                     pass
 
     def handle_data(self, data):
+        if self._hidden == ["head"] and data.strip():
+            self._hidden = []
         if not self._hidden:
             self._parts.append(data)
             if self._in_link:
@@ -148,6 +193,10 @@ class BlockReader(HTMLParser):
             return "x"
         for names in (attrs.get("class"), attrs.get("id"), attrs.get("role")):
             for name in (names or "").split():
+                if tag in MAIN:
+                    if name.lower() in COMMENT_NAMES:
+                        return "x"
+                    continue
                 words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower())
                 if ASIDE_NAMES.intersection(words) and not LAYOUT_WORDS.intersection(words):
                     return "x"
@@ -167,12 +216,18 @@ def page_blocks(html: str | None) -> list[Block]:
 
 
 def features(blocks: list[Block]) -> np.ndarray:
-    """Words and link density of each block and of its neighbours, and its place."""
+    """Words and link density of each block and of its neighbours, its place, and the page's
+    share of words in articles."""
     own = np.array([(block.words, block.linked / block.words) for block in blocks], float)
     own = own.reshape(-1, 2)
+    words = own[:, 0].copy()
+    # Longer blocks are as clearly text, and single links in a text say as little.
+    own[:, 0], own[:, 1] = np.minimum(words, LONG), np.round(own[:, 1], 1)
     padded = np.vstack([[0, 0], own, [0, 0]])
     place = np.array([(block.place == "a", block.place == "x") for block in blocks], float)
-    return np.hstack([own, padded[:-2], padded[2:], place.reshape(-1, 2)])
+    place = place.reshape(-1, 2)
+    share = np.full((len(own), 1), (words @ place[:, 0]) / max(words.sum(), 1))
+    return np.hstack([own, padded[:-2], padded[2:], place, share])
 
 
 def _impurity(labels: np.ndarray) -> float:
@@ -180,7 +235,7 @@ def _impurity(labels: np.ndarray) -> float:
     return len(labels) * share * (1 - share)
 
 
-def fit_tree(x: np.ndarray, y: np.ndarray, depth: int = 5):
+def fit_tree(x: np.ndarray, y: np.ndarray, depth: int = 8):
     """A decision tree: a share of main text, or (feature, limit, tree below, tree above)."""
     best = None
     if depth and 0 < y.mean() < 1:
@@ -188,6 +243,8 @@ def fit_tree(x: np.ndarray, y: np.ndarray, depth: int = 5):
             values = np.unique(x[:, feature])
             for limit in (values[1:] + values[:-1]) / 2:
                 below = x[:, feature] <= limit
+                if min(below.sum(), (~below).sum()) < LEAST_BLOCKS:
+                    continue
                 score = _impurity(y[below]) + _impurity(y[~below])
                 if best is None or score < best[0] - 1e-9:
                     best = score, feature, float(limit), below
