@@ -12,6 +12,7 @@ from tickstream.plans import refcsv as R
 CASES = [
     (Q.extract_links, Q.EXTRACT_LINKS_SQL, ["page_id", "pos"]),
     (Q.extend_page_frontier, Q.EXTEND_PAGE_FRONTIER_SQL, ["path"]),
+    (Q.directory_crawl_job, Q.DIRECTORY_CRAWL_JOB_SQL, ["path"]),
     (Q.extract_bank_rows, Q.EXTRACT_BANK_ROWS_SQL, ["page_id", "row_no"]),
     (Q.bank_directory_job, Q.BANK_DIRECTORY_JOB_SQL, ["page_id", "row_no"]),
     (Q.matrix_to_links, Q.MATRIX_TO_LINKS_SQL, ["matrix_id", "i", "j"]),
@@ -26,6 +27,21 @@ def test_matches_sql(spark, sf001, query, sql, key):
     assert_same(query(spark, sf001), duck(sf001), sql, key)
 
 
+def test_clicks_from_the_index(spark, tmp_path):
+    def page(url, *links):
+        return url, "".join(f'<a href="{link}">x</a>' for link in links)
+
+    pages = [page("http://b/browse/A", "/one", "/two"), page("http://b/one", "/deep", "/browse/A"),
+             page("http://b/deep", "/deeper", "/one"), page("http://b/one", "/two"), page("http://b/alone", "/far")]
+    frame = spark.createDataFrame([(i, url, html) for i, (url, html) in enumerate(pages)],
+                                  "page_id long, url string, html string") \
+        .withColumns({"country": F.lit(None).cast("string"), "fetched_at": F.current_timestamp()})
+    frame.write.parquet(str(tmp_path / "bank_pages.parquet"))
+    found = {row.path: (row.clicks, row.fetches) for row in Q.directory_crawl_job(spark, str(tmp_path)).collect()}
+    assert found == {"/browse/A": (0, 1), "/one": (1, 2), "/two": (1, 0), "/deep": (2, 1), "/deeper": (3, 0),
+                     "/alone": (None, 1)}
+
+
 def test_matrix_law(spark):
     df = spark.createDataFrame([(1, i, [float(3 * i + j) for j in range(3)]) for i in range(3)],
                                "matrix_id long, row_idx int, cells array<double>")

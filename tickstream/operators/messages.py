@@ -8,6 +8,8 @@ streaming micro-batch and on a historical table.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -397,6 +399,75 @@ def infer_schema(messages: DataFrame) -> DataFrame:
         F.count("kind").alias("non_null"))
 
 
+def labeled_points(rows: DataFrame, label: Column, features: list[Column]) -> DataFrame:
+    """Columns ``label`` and ``features`` as doubles; rows where one is not numeric are dropped."""
+    picked = [number(column) for column in (label, *features)]
+    points = rows.withColumn("label", picked[0]).withColumn("features", F.array(*picked[1:]))
+    return points.filter(F.col("label").isNotNull() & F.forall("features", lambda value: value.isNotNull()))
+
+
+LINE_FIELDS = ("trade_date", "trade_time", "party", "party_weight", "counterparty", "counterparty_weight",
+               "ccp", "exchange", "symbol", "currency", "currency_weight")
+
+
+def trade_lines(messages: DataFrame) -> DataFrame:
+    """Each trade as one comma-separated line of its main fields, text as sent and without quotes."""
+    fields = [F.coalesce(F.col("t")[name], F.lit("")) for name in LINE_FIELDS]
+    return trade_fields(messages, LINE_FIELDS).select("msg_id", F.concat_ws(",", *fields).alias("line"))
+
+
+def typed_rows(messages: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Every JSON object on the topic as a row with a column of the given type for each key.
+
+    Types are those of ``infer_schema``; texts, lists and objects stay as their text.  Of
+    keys that differ in case alone, later ones get a number after their name.
+    """
+    found = J.once(J.only_object(F.col("value"), "map<string,string>"), "_t")
+    # Last key first: of a key that a message repeats, the last value counts.
+    rows = on_topic(messages).select("msg_id", "arrival_time", found).filter(F.col("_t").isNotNull()).select(
+        "msg_id", "arrival_time", F.reverse(F.map_keys("_t")).alias("_k"), F.reverse(F.map_values("_t")).alias("_v"))
+    columns = []
+    for (field, kind), name in zip(types.items(), column_names(types)):
+        place = F.array_position("_k", F.lit(field)).cast("int")
+        value = F.when(place > 0, F.get("_v", place - 1))
+        columns.append((value.try_cast(kind) if kind in ("bigint", "double", "boolean") else value).alias(name))
+    return rows.select("msg_id", "arrival_time", *columns)
+
+
+def column_names(fields: Iterable[str]) -> list[str]:
+    """A column name for each field; no two are equal when case is ignored."""
+    taken, names = {"msg_id", "arrival_time"}, []
+    for field in fields:
+        name, tries = field, 1
+        while name.lower() in taken:
+            tries += 1
+            name = f"{field}_{tries}"
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
+def field_types(messages: DataFrame) -> DataFrame:
+    """Type of each field that is ever non-null, and in how many arrival batches it drifts from it.
+
+    Columns field, json_type, non_null, batches, and drifted: batches whose messages
+    alone give the field another type.
+    """
+    found = object_entries(messages.select("topic", "value", "arrival_time")) \
+        .select("field", batch_time().alias("batch_time"), json_kind(F.col("v")).alias("kind")) \
+        .filter(F.col("kind").isNotNull())
+    batches = found.groupBy("field", "batch_time").agg(F.array_sort(F.collect_set("kind")).alias("kinds"),
+                                                       F.count(F.lit(1)).alias("n"))
+    # A field has few different sets of kinds, however many batches there are.
+    sets = batches.groupBy("field", "kinds").agg(F.count(F.lit(1)).alias("batches"), F.sum("n").alias("n"))
+    whole = sets.groupBy("field").agg(
+        merged_kind(F.array_distinct(F.flatten(F.collect_set("kinds")))).alias("json_type"), F.sum("n").alias("non_null"),
+        F.sum("batches").alias("batches"), F.collect_list(F.struct("kinds", "batches")).alias("_sets"))
+    drifted = F.aggregate("_sets", F.lit(0).cast("bigint"), lambda total, one: total + F.when(
+        merged_kind(one["kinds"]) == F.col("json_type"), 0).otherwise(one["batches"]))
+    return whole.select("field", "json_type", "non_null", "batches", drifted.alias("drifted"))
+
+
 REPORT = ("time string, `rdd-stats` array<array<double>>, `cluster-centers` array<array<double>>,"
           " `cluster-nums` array<bigint>")
 

@@ -7,6 +7,8 @@ map-side running minimum.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,3 +69,26 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     """The latest fetch of each url (by fetched_at, ties to the highest page_id)."""
     latest = pages.groupBy("url").agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
     return pages.join(latest.select("page_id"), "page_id", "left_semi")
+
+
+def clicks_from(pages: DataFrame, start: str, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Every stored or reachable path: least number of links from a start page, and stored fetches.
+
+    Start pages are stored paths that begin with ``start``.  Each round follows the links
+    of the paths found in the round before, and drops those already known, so loops end.
+    ``store`` writes a table and reads it back, to keep every round's plan short.
+    """
+    stored = pages.withColumn("path", F.regexp_replace("url", URL_ORIGIN, ""))
+    fetches = stored.groupBy("path").agg(F.count(F.lit(1)).alias("fetches"))
+    # A link's target is also called path.
+    links = page_links(stored).join(stored.select("page_id", F.col("path").alias("source")), "page_id") \
+        .select("source", F.col("path").alias("target")).distinct()
+    links = store(links, "links")
+    found = store(fetches.filter(F.col("path").startswith(start)).select("path", F.lit(0).alias("clicks")), "clicks-0")
+    last, rounds = found, 0
+    while not last.isEmpty():
+        rounds += 1
+        reached = links.join(last, links["source"] == last["path"]).select(F.col("target").alias("path")).distinct()
+        last = store(reached.join(found, "path", "left_anti").withColumn("clicks", F.lit(rounds)), f"clicks-{rounds}")
+        found = found.union(last)
+    return found.join(fetches, "path", "full").select("path", "clicks", F.coalesce("fetches", F.lit(0)).alias("fetches"))

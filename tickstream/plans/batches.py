@@ -285,6 +285,52 @@ def labeled_trade_points(spark: SparkSession, base: str) -> DataFrame:
                       M.features_of(t, weights).alias("features"))
 
 
+def labeled_line_points(spark: SparkSession, base: str, label: int = 3, features=(3, 5, 10)) -> DataFrame:
+    """Labelled points from comma-separated trade lines, picked by their position in the line."""
+    lines = M.trade_lines(_messages(spark, base)).select("msg_id", J.once(F.split("line", ",", -1), "f"))
+    points = M.labeled_points(lines, F.get("f", F.lit(label)), [F.get("f", F.lit(i)) for i in features])
+    return points.select("msg_id", "label", "features")
+
+
+LABELED_LINE_POINTS_SQL = r"""
+WITH o AS (SELECT msg_id, value FROM trade_messages
+           WHERE topic = 'trades' AND json_valid(value) AND json_type(value) = 'OBJECT'),
+l AS (SELECT msg_id, string_split(array_to_string(list_transform(
+        ['trade_date', 'trade_time', 'party', 'party_weight', 'counterparty', 'counterparty_weight', 'ccp',
+         'exchange', 'symbol', 'currency', 'currency_weight'],
+        lambda f: coalesce(json_extract_string(value, '$.' || f), '')), ','), ',') AS f FROM o),
+p AS (SELECT msg_id, TRY_CAST(f[4] AS DOUBLE) AS label,
+             [TRY_CAST(f[4] AS DOUBLE), TRY_CAST(f[6] AS DOUBLE), TRY_CAST(f[11] AS DOUBLE)] AS features FROM l)
+SELECT * FROM p WHERE label IS NOT NULL AND features[2] IS NOT NULL AND features[3] IS NOT NULL"""
+
+
+def inferred_archive_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Trade messages archived as typed rows, with columns and types taken from the JSON itself.
+
+    Returns the archive's fields: type, non-null values, smallest and largest number,
+    and in how many arrival batches the messages alone would give another type.
+    """
+    folder = folder or run_folder(spark, "inferred_archive")
+    messages = _messages(spark, base)
+    M.field_types(messages).write.parquet(f"{folder}/fields")
+    fields = spark.read.parquet(f"{folder}/fields")
+    # One row per column of the archive.
+    types = {row["field"]: row["json_type"] for row in fields.orderBy("field").collect()}
+    M.typed_rows(messages, types).write.parquet(f"{folder}/archive")
+    archive = spark.read.parquet(f"{folder}/archive")
+    numeric = [(field, name) for (field, kind), name in zip(types.items(), M.column_names(types))
+               if kind in ("bigint", "double")]
+    schema = "field string, least double, greatest double"
+    ranges = spark.createDataFrame([], schema)
+    if numeric:
+        ends = archive.agg(F.array(*(F.struct(
+            F.lit(field).alias("field"), F.min(f"`{name}`").cast("double").alias("least"),
+            F.max(f"`{name}`").cast("double").alias("greatest")) for field, name in numeric)).alias("r"))
+        ranges = ends.select(F.explode("r").alias("r")).select("r.*")
+    return fields.join(ranges, "field", "left").select(
+        "field", "json_type", "non_null", "least", "greatest", "batches", "drifted")
+
+
 def _jtext(f: str) -> str:
     return f"json_extract_string(value, '$.{f}')"
 

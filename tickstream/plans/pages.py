@@ -31,6 +31,30 @@ links AS (
          unnest(kept) AS a FROM an)"""
 
 
+def directory_crawl_job(spark: SparkSession, base: str, start: str = "/browse/") -> DataFrame:
+    """How many clicks each page of the bank directory is from its index, and which were never fetched."""
+    folder = run_folder(spark, "crawl")
+
+    def store(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
+
+    return P.clicks_from(read_table(spark, base, "bank_pages"), start, store)
+
+
+# Paths are followed breadth first; a path is kept at the least depth at which it was met.
+DIRECTORY_CRAWL_JOB_SQL = "WITH RECURSIVE " + LINKS_CTE + r""",
+stored AS (SELECT page_id, regexp_replace(url, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*', '') AS path FROM bank_pages),
+edges AS (SELECT DISTINCT s.path AS source, l.a.path AS target FROM links l JOIN stored s USING (page_id)),
+walk AS (
+  SELECT DISTINCT path, 0 AS depth FROM stored WHERE path LIKE '/browse/%'
+  UNION
+  SELECT target, depth + 1 FROM walk JOIN edges ON source = path WHERE depth < 40),
+near AS (SELECT path, min(depth) AS clicks FROM walk GROUP BY path),
+had AS (SELECT path, count(*) AS fetches FROM stored GROUP BY path)
+SELECT path, clicks, coalesce(fetches, 0) AS fetches FROM near FULL JOIN had USING (path)"""
+
+
 def extract_links(spark: SparkSession, base: str) -> DataFrame:
     """Named links of every stored page, in page order."""
     return P.page_links(read_table(spark, base, "bank_pages")).select("page_id", "pos", "text", "path")
