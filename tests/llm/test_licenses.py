@@ -50,6 +50,8 @@ def test_malformed_expressions(expression):
     ("MIT or Apache-2.0 in this file", "apache,mit", True), ("MIT AND", "mit", True),
     ("(MIT OR GPL-2.0-only) AND ISC (see below", "gpl,isc,mit", True),
     ("GPL-2.0-only WITH Classpath-exception-2.0. All", "gpl", False),
+    ("NONE", "", None), ("NOASSERTION", "", None), ("see LICENSE file", "", None),
+    ("LicenseRef-own AND NONE", "licenseref-own", False), ("OFL-1.1", "ofl-1.1", False),
     ("MIT SPDX-License-Identifier: GPL-3.0-only", "gpl,mit", False), ("(MIT", "", None)])
 def test_text_after_a_tag_is_ignored(rest, labels, permissive):
     found = scan_text(f"<!-- SPDX-License-Identifier: {rest}", _matcher())

@@ -42,6 +42,15 @@ def test_documents_can_be_read_back(docs, texts, part_size):
     assert len(sequences) <= -(-total // 2048) + 1
 
 
+def test_texts_that_spell_out_an_added_token(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "<|endoftext|><|endoftext|>x", "<|endoftext", "<|ENDOFTEXT|>"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row["doc_id"]: row["ids"] for row in pack_documents(rows, default_ranks(), with_ids=True).collect()}
+    assert found == {number: tokenizer.encode(text, add_special_tokens=False).ids + [0]
+                     for number, text in enumerate(texts)}
+
+
 def test_no_documents(no_docs):
     assert pack_documents(no_docs, default_ranks()).count() == 0
 

@@ -56,5 +56,16 @@ def test_latest_earlier_response(spark):
     assert len(outcomes) == 4
 
 
+def test_repeated_rows_stay_as_many(spark):
+    start = datetime(2026, 1, 1)
+    response = (1, "response", "http://h.org/", start, {"etag": "a"}, "text")
+    revisit = (2, "revisit", "http://h.org/", start + timedelta(hours=2), {"etag": "a"}, None)
+    lonely = (3, "revisit", "http://other.org/", start, {"etag": "a"}, None)
+    rows = [(*row, "x") for row in [response, revisit, lonely] * 2]
+    found = resolve_revisits(spark.createDataFrame(rows, SCHEMA + ", outcome string")).collect()
+    assert sorted((row["record_id"], row["body"]) for row in found if row["body"]) == [(2, "text")] * 2
+    assert [row["outcome"] for row in found].count("no earlier response") == 2 and len(found) == 4
+
+
 def test_no_records(spark):
     assert resolve_revisits(spark.createDataFrame([], SCHEMA)).count() == 0

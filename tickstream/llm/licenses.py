@@ -33,6 +33,10 @@ TAG = "spdx license identifier"
 FAMILIES = {"mit": "mit", "apache": "apache", "gpl": "gpl", "lgpl": "lgpl", "agpl": "agpl",
             "bsd": "bsd", "mpl": "mpl", "epl": "epl", "cc0": "cc0"}
 PERMISSIVE = frozenset({"mit", "apache", "bsd", "cc0", "isc", "unlicense", "zlib", "bsl-1.0"})
+# First parts of other licence identifiers.
+OTHER_LICENCES = frozenset("""0bsd afl artistic blueoak bsl cc cddl cecill cpl ecl efl eupl fsfap ftl gfdl
+    hpnd icu ijg imagemagick ipl json libpng lppl mulan ms naist ncsa npl odbl odc ofl openssl osl php
+    postgresql psf python qpl ruby sgi sleepycat spl tcl unicode upl vim w3c wtfpl x11 xnet zend zpl""".split())
 
 _TAGGED = re.compile(r"spdx-license-identifier:", re.IGNORECASE)
 _NEXT = re.compile(r"[ \t]*([()]|[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?)")
@@ -75,6 +79,13 @@ def _family(identifier: str) -> str:
     return FAMILIES.get(re.split(r"[-+]", identifier)[0], identifier)
 
 
+def is_licence(identifier: str) -> bool:
+    """Whether a lower-case identifier is a known licence or a reference to the text's own one."""
+    family = _family(identifier)
+    return (family in FAMILIES.values() or family in PERMISSIVE or identifier.startswith("licenseref-")
+            or re.split(r"[-+]", identifier)[0] in OTHER_LICENCES)
+
+
 def _names_licence(word: str) -> bool:
     label = _family(word)
     return label in FAMILIES.values() or label in PERMISSIVE or bool(_VERSIONED.match(word))
@@ -110,14 +121,17 @@ def leading_expression(text: str, start: int = 0) -> str:
 
 
 def evaluate(expression: str) -> tuple[set[str], bool] | None:
-    """Labels in a licence expression, and whether permissive licences alone can meet it."""
+    """Labels in a licence expression, and whether permissive licences alone can meet it.
+
+    A word that is no known licence, such as ``NONE``, gives no label.
+    """
     postfix, stack = to_postfix(expression), []
     if postfix is None:
         return None
     for token in postfix:
         if token not in _PRIORITY:
             label = _family(token)
-            stack.append(({label}, label in PERMISSIVE))
+            stack.append(({label} if is_licence(token) else set(), label in PERMISSIVE))
             continue
         (right, right_free), (left, left_free) = stack.pop(), stack.pop()
         if token == "with":
@@ -161,7 +175,7 @@ def scan_text(text: str | None, matcher: ahocorasick.Automaton) -> tuple:
             base.add(label)
     for match in _TAGGED.finditer(text) if tagged else ():
         found = evaluate(leading_expression(text, match.end()))
-        if found:
+        if found and found[0]:
             labels |= found[0]
             free = found[1] if free is None else free and found[1]
             doubt *= 0.01

@@ -20,17 +20,19 @@ SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 # Items that one task packs, and the share of a sequence that counts as nearly full.
 TASK_ITEMS = 20_000
 NEARLY_FULL = 0.995
+# Tokens that a text can spell out, besides those of the ranks.
+ADDED = {"<|endoftext|>": 50256}
 
 
 def _tokenise(batches, ranks, size, with_ids):
     lines = map(bytes.split, ranks.value.splitlines())
     encoding = tiktoken.Encoding(
-        "documents", pat_str=SPLIT, special_tokens={},
+        "documents", pat_str=SPLIT, special_tokens=ADDED,
         mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in lines})
     for part in rows(batches, 500):
         out = []
         for doc_id, text in part:
-            ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), 0)
+            ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), 0)
             ids = ids.astype("<u4")
             first = len(ids) % size or size
             cuts = [0, *range(first, len(ids) + 1, size)]

@@ -9,6 +9,7 @@ identifier, and it is treated as personal data too, in every text that has it.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from functools import partial
 
@@ -75,20 +76,19 @@ def identifiers(text: str) -> list[tuple[int, int, int]]:
 
 def _neighbours(text: str, spans: list, reach: int, hashes: WordHashes) -> list[tuple]:
     """Words of four or more letters near an identifier: hashes of the identifier, the
-    word and the surroundings.  ``reach`` words, of 20 characters on average at most, are
-    looked at on either side.
+    word and the surroundings.  ``reach`` whole words are looked at on either side.
     """
-    out, width = [], 20 * reach
+    if not spans:
+        return []
+    words = [(match.start(), match.end()) for match in _WORD.finditer(text)]
+    out, starts, ends = [], [first for first, _ in words], [last for _, last in words]
     for _, start, end in spans:
-        left = max(start - width, 0)
-        before = [(m[0], left + m.start(), left + m.end())
-                  for m in _WORD.finditer(text[left:start])][-reach:]
-        after = [(m[0], end + m.start(), end + m.end())
-                 for m in _WORD.finditer(text[end:end + width])][:reach]
-        words = [(word.encode().translate(LOWER), *span) for word, *span in before + after]
-        context = hashes[b" ".join(word for word, _, _ in words)]
+        left, right = bisect_right(ends, start), bisect_left(starts, end)
+        near = [(text[first:last].encode().translate(LOWER), first, last)
+                for first, last in words[max(left - reach, 0):left] + words[right:right + reach]]
+        context = hashes[b" ".join(word for word, _, _ in near)]
         entity = hashes[text[start:end].encode().translate(LOWER)]
-        out += [(entity, hashes[word], context) for word, first, last in words
+        out += [(entity, hashes[word], context) for word, first, last in near
                 if len(word) > 3 and not any(a < last and first < b for _, a, b in spans)]
     return out
 

@@ -66,14 +66,19 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     The outcome is ``resolved``, ``no earlier response`` (also for a null url or
     time), ``no validator`` or ``changed``; only resolved ones have a body, the
     others keep their own headers.  Of responses at the same instant the one with
-    the largest id counts; one at the revisit's own instant is not earlier.
+    the largest id counts; one at the revisit's own instant is not earlier.  Repeated
+    rows of a revisit each get their result.
     """
-    sources = stored(_earlier_responses(records), "sources")
+    # Each record once, so that repeated rows stay as many as they were.
+    sources = stored(_earlier_responses(records).dropDuplicates(["record_id"]), "sources")
     revisits = records.where("kind = 'revisit'").select("record_id", "url", "captured", "headers")
     responses = records.where("kind = 'response'").select(
-        F.col("record_id").alias("source_id"), F.col("headers").alias("stored"), "body")
-    joined = (revisits.join(sources, "record_id", "left")
-              .join(responses, "source_id", "left"))
+        F.col("record_id").alias("response_id"), F.col("headers").alias("stored"), "body") \
+        .dropDuplicates(["response_id"])
+    # Revisits without a response look for one each under a key of their own, not all under null.
+    wanted = F.coalesce(F.col("source_id").cast("string"), F.concat(F.lit("none "), "record_id"))
+    joined = revisits.join(sources, "record_id", "left").withColumn("wanted", wanted) \
+        .join(responses.withColumn("wanted", F.col("response_id").cast("string")), "wanted", "left")
     tag, date = (_validator(F.col("headers"), name) for name in ("etag", "last-modified"))
     same = F.when(tag.isNotNull(), tag.eqNullSafe(_validator(F.col("stored"), "etag"))).when(
         date.isNotNull(), date.eqNullSafe(_validator(F.col("stored"), "last-modified")))
