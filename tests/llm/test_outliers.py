@@ -72,3 +72,17 @@ def test_outliers_in_one_statistic_and_in_groups_full_of_symbols(spark):
     assert {names[row["doc_id"]] for row in found} == {
         *planted, *(f"junk {number}" for number in range(20))}
     assert not any(row["base_failed"] for row in found)
+
+
+def test_groups_of_any_size_are_judged(spark):
+    """One junk text in each group, however small, goes; no other text does."""
+    draw, rows, junk = random.Random(8), [], set()
+    for source, size in (("a", 600), ("b", 101), ("c", 99), ("d", 12), ("e", 2), (None, 30)):
+        for number in range(size):
+            words = ["".join(draw.choices("abcdefgh", k=draw.randint(2, 9))) for _ in range(draw.randint(60, 400))]
+            if number == 1:
+                words = [word + "###$$$" for word in words]
+                junk.add(len(rows))
+            rows.append((len(rows), " ".join(words), "en", source))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {row["doc_id"] for row in judge_quality(docs).where("not kept").collect()} == junk

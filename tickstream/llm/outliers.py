@@ -30,6 +30,7 @@ MEASURED = (*COUNTS, "n_lines")
 FEATURES = {"size": 0.5, "word_length": 0.25, "symbols": 0.1, "dup_lines": 0.1, "repeats": 0.07}
 PAIRS = list(combinations_with_replacement(range(len(FEATURES)), 2))
 GROUP = ("lang", "source")
+ESTIMATE = "g_lang string, g_source string, centre array<double>, inverse array<double>"
 
 
 def text_statistics(text: str | None, hashes: WordHashes, run: int = 8) -> tuple[int, ...]:
@@ -108,19 +109,23 @@ def usual_distance(share: float) -> float:
     return high
 
 
-def _invert(frames, widen):
-    """Centre and inverse covariance of each group, from its sums.
+def _invert(frames, widen, prior, overall):
+    """Centre and inverse covariance of each group, from the means of its values and products.
 
-    ``widen`` makes up for the spread that the rows left out would have added.
+    A group's own means are mixed with those of its language, as if it had ``prior``
+    more texts like these, and the language's with those of all texts.  ``widen`` makes
+    up for the spread that the rows left out would have added.
     """
     size, floors = len(FEATURES), np.array(list(FEATURES.values()))
     for frame in frames:
         centres, inverses = [], []
-        for sums, products, n in zip(frame["sums"], frame["products"], frame["n"]):
-            centre = np.asarray(sums) / n
+        for own, n, around, n_around in zip(*(frame[name] for name in ("sums", "n", "lang_sums", "lang_n"))):
+            around = (np.asarray(around) + prior * overall) / (n_around + prior)
+            means = (np.asarray(own) + prior * around) / (n + prior)
+            centre = means[:size]
             cov = np.empty((size, size))
-            for (i, j), total in zip(PAIRS, products):
-                cov[i, j] = cov[j, i] = total / n - centre[i] * centre[j]
+            for (i, j), mean in zip(PAIRS, means[size:]):
+                cov[i, j] = cov[j, i] = mean - centre[i] * centre[j]
             cov *= widen
             cov += np.diag(np.maximum(floors ** 2 - np.diag(cov), 1e-9))
             centres.append(centre.tolist())
@@ -145,13 +150,24 @@ def _first_estimate(good: DataFrame) -> DataFrame:
                   "estimates")
 
 
-def _fit(rows_: DataFrame, widen: float) -> DataFrame:
+def _totals(frame: DataFrame, by: list[str]) -> DataFrame:
+    """Rows and element-wise sums of the arrays in ``sums``."""
+    cells = range(len(FEATURES) + len(PAIRS))
+    return frame.groupBy(*by).agg(F.sum("n").alias("n"), F.array(*(F.sum(F.col("sums")[i]) for i in cells)).alias("sums"))
+
+
+def _fit(rows_: DataFrame, widen: float, prior: float) -> DataFrame:
     names = list(FEATURES)
-    sums = F.array(*(F.sum(name) for name in names))
-    products = F.array(*(F.sum(F.col(names[i]) * F.col(names[j])) for i, j in PAIRS))
-    return stored(rows_.groupBy(*GROUP).agg(F.count("*").alias("n"), sums.alias("sums"),
-                                            products.alias("products")).mapInPandas(
-        partial(_invert, widen=widen), "g_lang string, g_source string, centre array<double>, inverse array<double>"),
+    values = [F.col(name) for name in names] + [F.col(names[i]) * F.col(names[j]) for i, j in PAIRS]
+    groups = stored(rows_.groupBy(*GROUP).agg(
+        F.count("*").alias("n"), F.array(*map(F.sum, values)).alias("sums")), "groups")
+    overall = _totals(groups, []).first()
+    if not overall["n"]:
+        return groups.sparkSession.createDataFrame([], ESTIMATE)
+    around = _totals(groups, ["lang"]).select(
+        F.col("lang").alias("g_lang"), F.col("n").alias("lang_n"), F.col("sums").alias("lang_sums"))
+    return stored(groups.join(around, F.col("lang").eqNullSafe(F.col("g_lang"))).drop("g_lang").mapInPandas(
+        partial(_invert, widen=widen, prior=prior, overall=np.array(overall["sums"]) / overall["n"]), ESTIMATE),
         "estimates")
 
 
@@ -166,13 +182,13 @@ def _distances(features: DataFrame, estimates: DataFrame) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, usual: float = 0.9999, core: float = 0.75, rounds: int = 4,
-                  least_group: int = 100) -> DataFrame:
+                  prior: float = 100) -> DataFrame:
     """Reject texts that fail plain rules or lie far from their group.
 
     Plain rules: fewer than 20 words, or over 30 % repeated words.  The others of
-    a ``lang`` and ``source`` form a group; sources with fewer than
-    ``least_group`` of them share one per language, and where that is too small
-    as well nothing is rejected by distance.  The first estimate is made of medians;
+    a ``lang`` and ``source`` form a group.  Its estimate is mixed with that of its
+    language, which weighs as much as ``prior`` texts: the smaller a group, the more it
+    is judged by its language, and a small language by all texts.  The first estimate is made of medians;
     each round estimates centre and covariance from the ``core`` share of texts
     closest to the last one.  Texts farther away than ``usual`` of a normally
     distributed group would lie are rejected.  Null languages and sources are groups like
@@ -185,28 +201,18 @@ def judge_quality(docs: DataFrame, usual: float = 0.9999, core: float = 0.75, ro
         + ", ".join(f"{name} long" for name in MEASURED))
     stats = stored(stats.withColumn("base_failed", F.expr(
         "n_words < 20 or 100 * n_repeat_words > 30 * n_words")), "statistics")
-    sizes = (stats.where("not base_failed").groupBy(*GROUP).agg(F.count("*").alias("n_group"))
-             .select(F.col("lang").alias("g_lang"), F.col("source").alias("g_source"), "n_group"))
-    features = _features(stats).join(
-        sizes, F.col("lang").eqNullSafe(F.col("g_lang"))
-        & F.col("source").eqNullSafe(F.col("g_source")), "left")
-    small = F.coalesce("n_group", F.lit(0)) < least_group
-    features = stored(features.withColumn("source", F.when(~small, F.concat(
-        F.lit("="), F.coalesce("source", F.lit(""))))).drop("g_lang", "g_source", "n_group"),
-        "features")
-
+    features = stored(_features(stats), "features")
     good = features.where("not base_failed")
     widen = core / _chi_square(usual_distance(core))[1]
     estimates = _first_estimate(good)
     for _ in range(rounds):
         measured = _distances(good, estimates)
         limits = (measured.groupBy(*GROUP).agg(
-            F.percentile_approx("distance", core).alias("limit"), F.count("*").alias("n"))
-            .where(F.col("n") >= least_group)
+            F.percentile_approx("distance", core).alias("limit"))
             .select(F.col("lang").alias("l_lang"), F.col("source").alias("l_source"), "limit"))
         estimates = _fit(measured.join(
             limits, F.col("lang").eqNullSafe(F.col("l_lang"))
-            & F.col("source").eqNullSafe(F.col("l_source"))).where("distance <= limit"), widen)
+            & F.col("source").eqNullSafe(F.col("l_source"))).where("distance <= limit"), widen, prior)
     far = F.coalesce(F.col("distance") > usual_distance(usual), F.lit(False))
     return _distances(features, estimates).select(
         "doc_id", *COUNTS, "base_failed", "distance",
