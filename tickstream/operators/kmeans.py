@@ -31,17 +31,17 @@ class Fit:
 
 def _points(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     features = batch["features"].flatten().to_numpy().reshape(batch.num_rows, -1)
-    return features, batch["n"].to_numpy().astype(np.float64)
+    return np.asfortranarray(features), batch["n"].to_numpy().astype(np.float64)
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number of each point's nearest centre and the squared distance to it."""
-    best, at = np.full(len(points), np.inf), np.zeros(len(points), np.int64)
-    for number, centre in enumerate(centres):
-        far = ((points - centre) ** 2).sum(1)
-        nearer = far < best
-        best[nearer], at[nearer] = far[nearer], number
-    return at, best
+    far = np.zeros((len(centres), len(points)))
+    for values, places in zip(points.T, centres.T):
+        apart = values - places[:, None]
+        far += apart * apart
+    at = far.argmin(0)
+    return at, far[at, np.arange(len(points))]
 
 
 def _chance(points: np.ndarray, run: int) -> np.ndarray:
@@ -77,8 +77,8 @@ def _measure(batches, centres):
         points, n = _points(batch)
         for own, total in zip(centres.values(), totals):
             at, far = _nearest(points, own)
-            values = np.column_stack([n, n * far, n * np.sqrt(far), points * n[:, None]])
-            np.add.at(total, at, values)
+            for place, values in enumerate((n, n * far, n * np.sqrt(far), *(points * n[:, None]).T)):
+                total[:, place] += np.bincount(at, values, len(own))
     for run, total in zip(centres, totals):
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.full(len(total), run)), pa.array(np.arange(len(total))),

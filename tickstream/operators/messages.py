@@ -359,6 +359,9 @@ def leg_pair_check(messages: DataFrame) -> DataFrame:
                                                        "symbol", "side")
 
 
+KINDS = ("string", "boolean", "array", "object", "bigint", "double")
+
+
 def json_kind(value: Column) -> Column:
     """Kind of a VARIANT: string, boolean, array, object, bigint or double; NULL for JSON null.
 
@@ -422,15 +425,21 @@ def typed_rows(messages: DataFrame, types: dict[str, str]) -> DataFrame:
     Types are those of ``infer_schema``; texts, lists and objects stay as their text.  Of
     keys that differ in case alone, later ones get a number after their name.
     """
-    found = J.once(J.only_object(F.col("value"), "map<string,string>"), "_t")
-    # Last key first: of a key that a message repeats, the last value counts.
-    rows = on_topic(messages).select("msg_id", "arrival_time", found).filter(F.col("_t").isNotNull()).select(
-        "msg_id", "arrival_time", F.reverse(F.map_keys("_t")).alias("_k"), F.reverse(F.map_values("_t")).alias("_v"))
-    columns = []
-    for (field, kind), name in zip(types.items(), column_names(types)):
-        place = F.array_position("_k", F.lit(field)).cast("int")
-        value = F.when(place > 0, F.get("_v", place - 1))
-        columns.append((value.try_cast(kind) if kind in ("bigint", "double", "boolean") else value).alias(name))
+    # Fields of one struct must differ in more than case, so such keys are read apart.
+    structs: list[dict[str, str]] = []
+    place = {}
+    for field in types:
+        at = next((i for i, known in enumerate(structs) if field.lower() not in known), len(structs))
+        if at == len(structs):
+            structs.append({})
+        structs[at][field.lower()] = field
+        place[field] = F.col(f"_t{at}")[field]
+    rows = on_topic(messages).select("msg_id", "arrival_time", "value")
+    for at, known in enumerate(structs or [{}]):
+        rows = rows.select("*", J.once(J.text_fields(F.col("value"), known.values()), f"_t{at}"))
+    rows = rows.filter(F.col("_t0").isNotNull())
+    columns = [(place[field].try_cast(kind) if kind in ("bigint", "double", "boolean") else place[field]).alias(name)
+               for (field, kind), name in zip(types.items(), column_names(types))]
     return rows.select("msg_id", "arrival_time", *columns)
 
 
@@ -453,18 +462,23 @@ def field_types(messages: DataFrame) -> DataFrame:
     Columns field, json_type, non_null, batches, and drifted: batches whose messages
     alone give the field another type.
     """
+    kinds = F.create_map(*(F.lit(item) for i, kind in enumerate(KINDS) for item in (kind, 1 << i)))
     found = object_entries(messages.select("topic", "value", "arrival_time")) \
-        .select("field", batch_time().alias("batch_time"), json_kind(F.col("v")).alias("kind")) \
-        .filter(F.col("kind").isNotNull())
-    batches = found.groupBy("field", "batch_time").agg(F.array_sort(F.collect_set("kind")).alias("kinds"),
-                                                       F.count(F.lit(1)).alias("n"))
+        .select("field", batch_time().alias("batch_time"), kinds[json_kind(F.col("v"))].alias("kinds")) \
+        .filter(F.col("kinds").isNotNull())
+    # Each set of kinds is one number with a bit per kind, which adds up without lists.
+    batches = found.groupBy("field", "batch_time").agg(F.bit_or("kinds").alias("kinds"), F.count(F.lit(1)).alias("n"))
     # A field has few different sets of kinds, however many batches there are.
     sets = batches.groupBy("field", "kinds").agg(F.count(F.lit(1)).alias("batches"), F.sum("n").alias("n"))
+
+    def merged(bits: Column) -> Column:
+        return merged_kind(F.filter(F.array(*map(F.lit, KINDS)), lambda kind, i: F.getbit(bits, i) == 1))
+
     whole = sets.groupBy("field").agg(
-        merged_kind(F.array_distinct(F.flatten(F.collect_set("kinds")))).alias("json_type"), F.sum("n").alias("non_null"),
+        merged(F.bit_or("kinds")).alias("json_type"), F.sum("n").alias("non_null"),
         F.sum("batches").alias("batches"), F.collect_list(F.struct("kinds", "batches")).alias("_sets"))
     drifted = F.aggregate("_sets", F.lit(0).cast("bigint"), lambda total, one: total + F.when(
-        merged_kind(one["kinds"]) == F.col("json_type"), 0).otherwise(one["batches"]))
+        merged(one["kinds"]) == F.col("json_type"), 0).otherwise(one["batches"]))
     return whole.select("field", "json_type", "non_null", "batches", drifted.alias("drifted"))
 
 
