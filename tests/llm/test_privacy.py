@@ -1,9 +1,11 @@
 """Personal data against the plain patterns.  All persons, numbers and addresses are made up."""
 
+import hashlib
 import random
 import re
 
-from tickstream.llm.privacy import identifiers, personal_data, sanitise
+from tests.conftest import data_dir
+from tickstream.llm.privacy import KINDS, identifiers, personal_data, personal_data_report, sanitise, secrets
 
 
 def plain(text):
@@ -36,8 +38,35 @@ def test_spans_equal_those_of_the_patterns():
 
 
 def test_long_runs_take_linear_time():
-    for text in ("1" * 300_000, "a" * 300_000, "+" * 300_000, "1." * 150_000, "a@" * 150_000):
-        assert len(identifiers(text)) < 40_000
+    for text in ("1" * 300_000, "a" * 300_000, "+" * 300_000, "1." * 150_000, "a@" * 150_000,
+                 "token=" * 50_000, "=" * 300_000, "eyJ" * 100_000, "-----BEGIN PRIVATE KEY-----" * 10_000):
+        assert len(identifiers(text)) < 40_000 and len(secrets(text)) < 40_000
+
+
+def test_secrets():
+    # Made up for the test; none of these opens anything.
+    key, block = "AKIA" + "MADEUP0123456789", "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
+    cases = {'token = "0123abcd0123"': ["0123abcd0123"], "DB_PASSWORD=made-up-1.": ["made-up-1"],
+             '{"api_key": "made0up0key", "n": 1}': ["made0up0key"], f"use {key}, then": [key], f"x {block} y": [block],
+             "my access key: abcdefg7": ["abcdefg7"], "token = tokenizer.next()": [], "tokens: 12345678": [],
+             "password: forgotten": [], "a = 0123abcd0123": [], "-----BEGIN PRIVATE KEY----- cut": [], "": []}
+    for text, want in cases.items():
+        assert [text[start:end] for start, end in secrets(text)] == want, text
+
+
+def test_report_of_whole_documents(spark):
+    base = data_dir("sf0.01")
+    texts = dict(spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text").collect())
+    rows = personal_data_report(spark, base).collect()
+    assert len(rows) == len(texts) and sum(row["n_secret"] for row in rows) > 0
+    for row in rows:
+        own = plain(texts[row["doc_id"]] or "")
+        listed = [f"{KINDS[kind]}:{start}:{end}" for kind, start, end in own]
+        assert [row[f"n_{name}"] for name in KINDS[:4]] == [sum(kind == n for kind, *_ in own) for n in range(4)]
+        assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        spans = row["spans"].split(",") if row["spans"] else []
+        assert [span for span in spans if span.split(":")[0] in KINDS[:4]] == listed
+        assert sum(span.startswith("secret:") for span in spans) == row["n_secret"]
 
 
 def revealing_docs(spark):

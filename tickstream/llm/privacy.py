@@ -1,6 +1,7 @@
 """Personal data in texts, and the terms that give it away.
 
-Identifiers with a fixed form are found by pattern.  Other terms are judged by
+Identifiers with a fixed form are found by pattern, as are secrets: keys with a known
+form, and values with letters and digits that are assigned to a telling name.  Other terms are judged by
 how much they reveal: if a term stands near one identifier in several different
 texts and hardly anywhere else, seeing the term is as good as seeing the
 identifier, and it is treated as personal data too, in every text that has it.
@@ -23,7 +24,7 @@ from tickstream.llm.tables import free_name, stored
 from tickstream.llm.words import LOWER, PLAIN, WordHashes, rows, split_words
 from tickstream.sources.tables import read_table
 
-KINDS = ("email", "ip", "card", "phone", "term")
+KINDS = ("email", "ip", "card", "phone", "secret", "term")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A run of digits is tried from its first digit only, so long runs take linear time.
@@ -31,6 +32,13 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+# Keys that are known by their form: cloud access keys, tokens of code hosts and chats, signed web tokens.
+_KEY = re.compile(r"(?<![A-Za-z0-9_])(?:A[KS]IA[A-Z0-9]{16}|gh[oprsu]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}"
+                  r"|eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]+)")
+_KEY_BLOCK = re.compile(r"-----(BEGIN|END) [A-Z ]{0,20}PRIVATE KEY-----")
+_ASSIGNED = re.compile(r"""[:=][ \t]?["']?([A-Za-z0-9_+/.~=-]{8,})""")
+_SECRET_NAME = re.compile(r"""(?:secret|token|passw(?:or)?d|passphrase|pwd|credentials?|(?:api|access|auth|private)[ _-]?key)"""
+                          r"""[A-Za-z0-9_-]{0,16}["']?[ \t]{0,4}:?$""", re.IGNORECASE)
 WANTED_CELLS = 1 << 22
 
 
@@ -74,6 +82,33 @@ def identifiers(text: str) -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda span: (span[1], span[0]))
 
 
+def secrets(text: str) -> list[tuple[int, int]]:
+    """Start and end of each secret, in order and without overlaps.
+
+    An assigned value counts if it has letters and digits and a name such as
+    ``password`` or ``api_key`` stands right before it; the name is not part of it.
+    """
+    found, opened = [match.span() for match in _KEY.finditer(text)], None
+    for match in _KEY_BLOCK.finditer(text):
+        if match[1] == "BEGIN":
+            opened = match.start() if opened is None else opened
+        elif opened is not None:
+            found.append((opened, match.end()))
+            opened = None
+    for match in _ASSIGNED.finditer(text):
+        value = match[1].rstrip(".")
+        if (len(value) >= 8 and any(c in "0123456789" for c in value) and any(c.isalpha() for c in value)
+                and _SECRET_NAME.search(text[max(match.start() - 48, 0):match.start()])):
+            found.append((match.start(1), match.start(1) + len(value)))
+    apart = []
+    for start, end in sorted(found):
+        if apart and start < apart[-1][1]:
+            apart[-1] = (apart[-1][0], max(end, apart[-1][1]))
+        else:
+            apart.append((start, end))
+    return apart
+
+
 def _neighbours(text: str, spans: list, reach: int, hashes: WordHashes) -> list[tuple]:
     """Words of four or more letters near an identifier: hashes of the identifier, the
     word and the surroundings.  ``reach`` whole words are looked at on either side.
@@ -194,19 +229,20 @@ def revealing_terms(docs: DataFrame, disclosure: float, min_texts: int,
 
 
 def _scan(batches, wanted):
-    """Identifiers of each text, and the places of words whose cell is wanted."""
+    """Identifiers and secrets of each text, and the places of words whose cell is wanted."""
     hashes, wanted = WordHashes(), np.unpackbits(wanted.value).astype(bool)
     spans_type, places_type = (pa.list_(pa.struct([(name, pa.int64()) for name in names]))
                                for names in (("start", "kind", "end"), ("word", "start", "end")))
     for part in rows(batches):
-        ids, spans, places = [], [], []
+        ids, spans, hidden, places = [], [], [], []
         for doc_id, text in part:
             found, own = identifiers(text or ""), []
+            keys = [(start, KINDS.index("secret"), end) for start, end in secrets(text or "")]
             words = hashes.of(split_words(text, PLAIN))
             hits = wanted[_cells(words)]
             if hits.any():
                 taken = np.zeros(len(text) + 1, bool)
-                for _, start, end in found:
+                for start, end in [span[1:] for span in found] + [span[::2] for span in keys]:
                     taken[start:end] = True
                 own = [{"word": _signed(word), "start": match.start(), "end": match.end()}
                        for match, word, hit in zip(_WORD.finditer(text), words.tolist(),
@@ -214,18 +250,19 @@ def _scan(batches, wanted):
                        if hit and not taken[match.start():match.end()].any()]
             ids.append(doc_id)
             spans.append([{"start": a, "kind": kind, "end": b} for kind, a, b in found])
+            hidden.append([{"start": a, "kind": kind, "end": b} for a, kind, b in keys])
             places.append(own)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(spans, spans_type),
-             pa.array(places, places_type)], ["doc_id", "spans", "places"])
+            [pa.array(ids, pa.int64()), pa.array(spans, spans_type), pa.array(hidden, spans_type),
+             pa.array(places, places_type)], ["doc_id", "spans", "secrets", "places"])
 
 
 def personal_data(docs: DataFrame, disclosure: float = 0.7, min_texts: int = 3,
                   reach: int = 8) -> DataFrame:
-    """Identifiers in each text, and the terms that reveal one, wherever they stand.
+    """Identifiers and secrets in each text, and the terms that reveal one, wherever they stand.
 
-    Returns per row of ``docs``: ``doc_id``, ``spans`` (the identifiers) and
-    ``terms`` (the rest), arrays of ``start``, ``kind`` (a place in ``KINDS``) and
+    Returns per row of ``docs``: ``doc_id``, ``spans`` (the identifiers), ``secrets`` and
+    ``terms`` (words that reveal an identifier), arrays of ``start``, ``kind`` (a place in ``KINDS``) and
     ``end`` in characters, sorted; terms also have their ``share``.  Null and
     empty texts have none.  Repeated rows each get their own result.
     """
@@ -234,6 +271,7 @@ def personal_data(docs: DataFrame, disclosure: float = 0.7, min_texts: int = 3,
     found = stored(docs.mapInArrow(
         partial(_scan, wanted=_cell_bits(revealing, "word")),
         "doc_id long, spans array<struct<start: long, kind: long, end: long>>,"
+        " secrets array<struct<start: long, kind: long, end: long>>,"
         " places array<struct<word: long, start: long, end: long>>")
         .withColumn("row", F.monotonically_increasing_id()), "identifiers")
     terms = (found.select("row", F.inline("places")).join(revealing, "word")
@@ -241,23 +279,24 @@ def personal_data(docs: DataFrame, disclosure: float = 0.7, min_texts: int = 3,
                  "start", F.lit(KINDS.index("term")).cast("long").alias("kind"), "end", "share")))
                  .alias("terms")))
     return found.join(terms, "row", "left").select(
-        "doc_id", "spans", F.coalesce("terms", F.expr(
+        "doc_id", "spans", "secrets", F.coalesce("terms", F.expr(
             "cast(array() as array<struct<start: long, kind: long, end: long, share: double>>)"))
         .alias("terms"))
 
 
 def sanitise(docs: DataFrame, disclosure: float = 0.7, removal: float = 0.9) -> DataFrame:
-    """The documents with identifiers replaced by their kind.
+    """The documents with identifiers and secrets replaced by their kind.
 
     Terms that reveal at least ``removal`` of an identifier are removed, others
     over ``disclosure`` are generalised to ``[term]``.  Other columns stay; rows
-    without ``doc_id`` get only their identifiers replaced.
+    without ``doc_id`` get only their identifiers and secrets replaced.
     """
     def rewrite(texts: pd.Series, terms: pd.Series) -> pd.Series:
         out = []
         for text, own in zip(texts, terms):
             marks = [(start, end, f"[{KINDS[kind]}]")
                      for kind, start, end in identifiers(text or "")]
+            marks += [(start, end, "[secret]") for start, end in secrets(text or "")]
             marks += [(term["start"], term["end"], "" if term["share"] >= removal else "[term]")
                       for term in (own if own is not None else ())]
             parts, done = [], 0
@@ -283,11 +322,12 @@ def _listed(spans):
 
 
 def personal_data_report(spark: SparkSession, base: str) -> DataFrame:
-    """Per document: identifiers of each kind, a digest of their places, and all spans."""
+    """Per document: identifiers of each kind, a digest of their places, all spans, and the number of secrets."""
     found = personal_data(read_table(spark, base, "documents"))
     counts = [F.expr(f"cast(size(filter(spans, span -> span.kind = {kind})) as long)")
               .alias(f"n_{KINDS[kind]}") for kind in range(4)]
     plain = F.transform("terms", lambda term: F.struct(term["start"], term["kind"], term["end"]))
     return found.select("doc_id", *counts,
                         F.sha2(_listed(F.col("spans")), 256).alias("base_sha256"),
-                        _listed(F.array_sort(F.concat("spans", plain))).alias("spans"))
+                        _listed(F.array_sort(F.concat("spans", "secrets", plain))).alias("spans"),
+                        F.size("secrets").cast("long").alias("n_secret"))
