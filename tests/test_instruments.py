@@ -28,6 +28,15 @@ def test_matches_sql(spark, sf001, query, sql, key):
     assert_same(query(spark, sf001), duck(sf001), sql, key)
 
 
+def test_audit_counted_while_writing(spark, sf001, tmp_path):
+    lines = spark.read.parquet(f"{sf001}/symbol_lines.parquet").repartition(5)
+    for name, part in (("all", lines), ("none", lines.limit(0))):
+        I.write_clean(part, str(tmp_path / name))
+        audit = spark.read.parquet(f"{tmp_path}/{name}/audit").collect()
+        assert audit == I.clean_audit(part).collect()
+        assert spark.read.text(f"{tmp_path}/{name}/symbols_csv").count() == audit[0].lines_kept
+
+
 def test_clean_literals(spark):
     lines = spark.createDataFrame(
         [(1, "ABC\tAcme (UK)"), (2, "3M\tAcme"), (3, "ABC\t"), (4, ""), (5, "Ab\tSchön")],

@@ -2,6 +2,7 @@
 
 from tickstream.operators import clustering as C
 from tickstream.operators import messages as M
+from tickstream.operators import refcsv
 from tickstream.operators import refdata as R
 from tickstream.plans import batches as B
 
@@ -26,3 +27,8 @@ def test_standin_centres_limit_before_shuffle(spark, sf001):
 def test_execution_copies_removed_by_hash_aggregate(spark, sf001):
     plan = _plan(R.distinct_executions(spark.read.parquet(f"{sf001}/executions.parquet")))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_reference_lines_are_not_shuffled_to_their_headers(spark, sf001):
+    plan = _plan(refcsv.split_lines(spark.read.parquet(f"{sf001}/ref_csv_lines.parquet")))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

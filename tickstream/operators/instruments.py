@@ -8,7 +8,7 @@ appends the rows to the refreshed file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tickstream.functions import jsonfields as J
@@ -40,12 +40,31 @@ def clean_lines(lines: DataFrame) -> DataFrame:
         "line_no", F.array_join(F.split(F.col("line"), "\t", -1), ",").alias("line"))
 
 
+def _counts() -> list[Column]:
+    return [F.count(F.lit(1)).alias("lines_read"), F.count_if(clean_flag(F.col("line"))).alias("lines_kept")]
+
+
+def _audit(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("lines_rejected", F.col("lines_read") - F.col("lines_kept")) \
+        .withColumn("kept_ratio", F.try_divide("lines_kept", "lines_read"))
+
+
 def clean_audit(lines: DataFrame) -> DataFrame:
     """Lines read, kept and rejected by a cleaning run, in one aggregation pass."""
-    return lines.agg(F.count(F.lit(1)).alias("lines_read"),
-                     F.count_if(clean_flag(F.col("line"))).alias("lines_kept")) \
-        .withColumn("lines_rejected", F.col("lines_read") - F.col("lines_kept")) \
-        .withColumn("kept_ratio", F.col("lines_kept") / F.col("lines_read"))
+    return _audit(lines.agg(*_counts()))
+
+
+def write_clean(lines: DataFrame, folder: str) -> None:
+    """Writes the clean lines to ``symbols_csv`` and the run's audit to ``audit``.
+
+    The lines are read once: the audit is counted while they are written.  The write
+    has no shuffle, so a task that runs again after a lost executor counts once.
+    """
+    seen = Observation("lines")
+    clean_lines(lines.observe(seen, *_counts())).select("line").write.text(f"{folder}/symbols_csv")
+    counts = lines.sparkSession.createDataFrame([(seen.get["lines_read"], seen.get["lines_kept"])],
+                                                "lines_read long, lines_kept long")
+    _audit(counts).write.parquet(f"{folder}/audit")
 
 
 def candidates(clean: DataFrame, types=("currency",)) -> DataFrame:

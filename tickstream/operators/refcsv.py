@@ -28,7 +28,9 @@ def split_lines(lines: DataFrame) -> DataFrame:
     """
     fields = lines.withColumn("fields", csv_fields(F.col("line")))
     data = fields.filter((F.col("line_no") > 1) & (F.col("line") != ""))
-    return data.join(headers(lines), "file_name", "left").select(
+    # One row per file, and every file becomes a table of its own: always few enough to send to
+    # all tasks.  So the lines stay where they are read, though they have few different file names.
+    return data.join(F.broadcast(headers(lines)), "file_name", "left").select(
         "file_name", "line_no", "line", "fields", "header",
         F.size("fields").alias("n_fields"), F.size("header").alias("header_fields"),
         (F.size("fields") != F.size("header")).alias("flagged"))

@@ -36,11 +36,8 @@ def clean_symbol_lines(spark: SparkSession, base: str, out: str | None = None) -
     and kept (see ``symbol_clean_audit``); returns the clean lines.
     """
     lines = _lines(spark, base)
-    clean = I.clean_lines(lines)
-    folder = out or run_folder(spark, "symbol_clean")
-    clean.select("line").write.text(f"{folder}/symbols_csv")
-    I.clean_audit(lines).write.parquet(f"{folder}/audit")
-    return clean
+    I.write_clean(lines, out or run_folder(spark, "symbol_clean"))
+    return I.clean_lines(lines)
 
 
 CLEAN_SYMBOL_LINES_SQL = "WITH " + CLEAN_CTE + " SELECT line_no, line FROM clean"
