@@ -1,12 +1,13 @@
 """Benchmark passages against a plain search for every window."""
 
+import hashlib
 import random
 import re
 from collections import defaultdict
 
 from tests.conftest import data_dir
 from tickstream.llm import decontamination
-from tickstream.llm.decontamination import (contaminated_documents, drop_contaminated,
+from tickstream.llm.decontamination import (benchmark_passages, contaminated_documents, drop_contaminated,
                                             find_passages, positional_index)
 from tickstream.sources.tables import read_table
 
@@ -61,6 +62,16 @@ def test_hits_in_the_documents_table(spark):
     assert found(contaminated_documents(docs, items)) == plain(texts, named)
 
 
+def test_digests_of_the_report(spark):
+    base = data_dir("sf0.01")
+    texts = dict(read_table(spark, base, "documents").select("doc_id", "text").collect())
+    items = [(str(item_id), text) for item_id, text in
+             read_table(spark, base, "benchmark").select("item_id", "text").collect()]
+    want = {doc_id: (n_words, n_hit, len(names), hashlib.sha256(",".join(names).encode()).hexdigest(), n_hit > 0)
+            for doc_id, (n_words, n_hit, names) in plain(texts, items).items()}
+    assert {row[0]: tuple(row)[1:6] for row in benchmark_passages(spark, base).collect()} == want
+
+
 def test_words_near_each_other_in_any_order(spark):
     docs = spark.createDataFrame(
         [(1, "x x five four three and two and one x x"), (2, "one two x x x x x x three four five"),

@@ -1,5 +1,6 @@
 """Repeated-line removal against a plain count of lines."""
 
+import hashlib
 import re
 from collections import defaultdict
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.conftest import data_dir
-from tickstream.llm.line_dedup import drop_repeated_lines, perfect_hash, positions
+from tickstream.llm.line_dedup import drop_repeated_lines, perfect_hash, positions, repeated_line_report
 from tickstream.sources.tables import read_table
 
 
@@ -47,6 +48,13 @@ def test_lines_of_the_documents_table(spark):
     assert found(drop_repeated_lines(docs)) == plain(texts)
 
 
+def test_digests_of_the_report(spark):
+    docs = read_table(spark, data_dir("sf0.01"), "documents").select("doc_id", "text")
+    want = {doc_id: (n_lines, n_dropped, hashlib.sha256(text.encode()).hexdigest())
+            for doc_id, (text, n_lines, n_dropped) in plain(dict(docs.collect())).items()}
+    assert {row[0]: tuple(row)[1:] for row in repeated_line_report(spark, data_dir("sf0.01")).collect()} == want
+
+
 def test_other_columns_stay(docs, no_docs):
     odd = docs.withColumns({"drops": docs["lang"], "Made": docs["lang"], "line": docs["lang"]})
     assert drop_repeated_lines(odd).columns == [*odd.columns, "n_lines", "n_dropped"]
