@@ -32,3 +32,8 @@ def test_execution_copies_removed_by_hash_aggregate(spark, sf001):
 def test_reference_lines_are_not_shuffled_to_their_headers(spark, sf001):
     plan = _plan(refcsv.split_lines(spark.read.parquet(f"{sf001}/ref_csv_lines.parquet")))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_opposite_legs_are_not_gathered_to_be_broadcast(spark, sf001):
+    plan = _plan(B.leg_pair_check(spark, sf001))
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan

@@ -328,8 +328,10 @@ def leg_pair_check(messages: DataFrame) -> DataFrame:
     banks are swapped and the sides are B and S.  Instead of joining legs to
     each other (which would pair up every copy), legs are counted per
     (execution key, party, side); a leg is matched when the count for its
-    counterparty with the opposite side is positive.  Only counts are
-    shuffled, so a heavily repeated execution costs no more than one row.
+    counterparty with the opposite side is positive.  A heavily repeated
+    execution costs one row of counts.  Both sides are sorted and merged: Spark
+    takes columns read out of a parsed VARIANT for far smaller than they are, and
+    would gather the counts of a large topic in one place to broadcast them.
     """
     j = F.col("v")
     names = ("party", "counterparty", "symbol", "side", "trade_time", "price", "volume")
@@ -355,7 +357,7 @@ def leg_pair_check(messages: DataFrame) -> DataFrame:
     cond = [F.col(c) == F.col("c_" + c) for c in key]
     cond += [F.col("k_party") == F.col("c_party"), F.col("k_cp") == F.col("c_cp"),
              F.col("side_s") == F.col("c_side")]
-    return legs.join(counts, cond, "left_anti").select("msg_id", "party", "counterparty",
+    return legs.join(counts.hint("merge"), cond, "left_anti").select("msg_id", "party", "counterparty",
                                                        "symbol", "side")
 
 
