@@ -37,3 +37,9 @@ def test_reference_lines_are_not_shuffled_to_their_headers(spark, sf001):
 def test_opposite_legs_are_not_gathered_to_be_broadcast(spark, sf001):
     plan = _plan(B.leg_pair_check(spark, sf001))
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
+def test_tokens_are_dealt_out_before_they_are_counted(spark, sf001):
+    plan = _plan(B.token_counts(spark, sf001))
+    counted, read = plan.split("Exchange hashpartitioning")
+    assert "HashAggregate" in counted and "HashAggregate" not in read

@@ -292,8 +292,13 @@ def tokens(messages: DataFrame) -> DataFrame:
 
 
 def token_counts(messages: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
-    """Occurrences of each token in each arrival batch (partial aggregation map-side)."""
-    return tokens(messages).groupBy(batch_time(seconds=seconds).alias("batch_time"), "token") \
+    """Occurrences of each token in each arrival batch.
+
+    Most tokens of a batch are its own, so counting them before they are dealt out
+    saves little and would keep all tokens of an input file in one task's memory.
+    """
+    found = tokens(messages).select(batch_time(seconds=seconds).alias("batch_time"), "token")
+    return found.repartition("batch_time", "token").groupBy("batch_time", "token") \
         .agg(F.count(F.lit(1)).alias("count"))
 
 
