@@ -5,6 +5,7 @@ from tickstream.operators import messages as M
 from tickstream.operators import refcsv
 from tickstream.operators import refdata as R
 from tickstream.plans import batches as B
+from tickstream.plans import streams
 
 
 def _plan(df) -> str:
@@ -43,3 +44,8 @@ def test_tokens_are_dealt_out_before_they_are_counted(spark, sf001):
     plan = _plan(B.token_counts(spark, sf001))
     counted, read = plan.split("Exchange hashpartitioning")
     assert "HashAggregate" in counted and "HashAggregate" not in read
+
+
+def test_panes_are_shuffled_once_for_all_their_windows(spark, sf001):
+    plan = _plan(streams.sliding_token_counts(spark, sf001))
+    assert plan.count("Exchange hashpartitioning") == 1

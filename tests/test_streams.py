@@ -63,6 +63,19 @@ def test_sliding_tokens_match_batch_form(spark, sf001):
     assert total == 6 * per_msg
 
 
+def test_windows_take_each_pane_at_its_latest_count(spark):
+    from tickstream.streaming import jobs
+
+    written = [(590, "a", 1, 0), (590, "a", 3, 1), (600, "a", 2, 1), (650, "a", 1, 0), (1190, "b", 4, 2), (-10, "b", 1, 0)]
+    panes = spark.createDataFrame(written, "s long, token string, count long, batch_id int") \
+        .select(F.timestamp_seconds("s").alias("pane_start"), "token", "count", "batch_id")
+    got = {(row.s, row.token): row["count"] for row in jobs.window_counts(panes).select(
+        F.unix_seconds("window_start").alias("s"), "token", "count").collect()}
+    want = {}
+    for start, token, count in [(590, "a", 3), (600, "a", 2), (650, "a", 1), (1190, "b", 4), (-10, "b", 1)]:
+        for back in range(0, 60, 10):
+            want[start - back, token] = want.get((start - back, token), 0) + count
+    assert got == want
 
 
 STREAM_CASES = [
