@@ -102,6 +102,44 @@ def test_kmeans_laws(spark):
             assert np.allclose(members.mean(0), cs[i])
 
 
+def _points_in_batches(spark, batches):
+    """Vectors of one changing feature, a list of its values for each batch."""
+    rows = [(b, [float(x), 0.0, 0.0, 0.0]) for b, values in enumerate(batches) for x in values]
+    return spark.createDataFrame(rows, "b int, features array<double>") \
+        .select(F.timestamp_seconds(F.col("b") * 5).alias("batch_time"), "features")
+
+
+def test_large_and_small_batches_are_fitted_alike(spark):
+    rng = np.random.default_rng(11)
+    vec = _points_in_batches(spark, [rng.integers(0, 50, size).tolist() for size in (1, 3, 7, 30, 90, 200)]).cache()
+    together, spread, mixed = (C.fit_batches(vec, whole=whole).orderBy("batch_time", "cluster").collect()
+                               for whole in (C.WHOLE, 0, 25))
+    for other in (spread, mixed):
+        assert [(r.batch_time, r.cluster, r["size"]) for r in other] == \
+            [(r.batch_time, r.cluster, r["size"]) for r in together]
+        assert np.allclose([r.centre for r in other], [r.centre for r in together])
+
+
+def test_rounds_of_small_batches_need_no_jobs(spark):
+    def jobs(name, values):
+        spark.sparkContext.setJobGroup(name, name)
+        C.fit_batches(_points_in_batches(spark, [values]))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    # Evenly spread values take many rounds, five values none.
+    assert jobs("many rounds", range(400)) == jobs("no rounds", range(5))
+
+
+def test_counted_examples_know_all_draws(spark):
+    rows = [(draw, draw % 2 if draw < 20 else 1, draw, [0.5] * 4, *["0.085083068"] * 4) for draw in range(1, 61)]
+    drawn = spark.createDataFrame(rows, "draw int, cluster int, msg_id long, features array<double>, " + ", ".join(
+        f"{name} string" for name in C.FEATURE_WEIGHTS)).withColumn("batch_time", F.timestamp_seconds(F.lit(0)))
+    found = C.cluster_examples(drawn, counted=True).groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("sampled"), F.max("sampled")).orderBy("cluster").collect()
+    assert [tuple(row) for row in found] == [(0, 9, 9, 9), (1, 20, 51, 51)]
+
+
 def test_report_is_json(spark, sf001):
     rep = Q.batch_cluster_report(spark, sf001).limit(50).collect()
     assert rep

@@ -10,22 +10,24 @@ size allows it and splits a skewed batch otherwise.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.functions.codes import decode_weight
 from tickstream.functions.jsonfields import FEATURE_WEIGHTS
+from tickstream.operators.small_fits import SETTLED, fit_sorted
 from tickstream.session import run_folder
 
 K = 5
 MAX_ITER = 100
 SAMPLE_SEED = 1
 EXAMPLES = 20
-# Rounds of k-means in one job, and the relative change of a centre that is only rounding.
+# The most distinct vectors of a batch that one task fits alone, and the rounds in one job for larger batches.
+WHOLE = 4096
 ROUNDS_PER_JOB = 6
-SETTLED = 1e-12
 # The largest sample of a batch.
 MOST_DRAWS = 130
 
@@ -47,7 +49,7 @@ def standin_centres(vectors: DataFrame, k: int = K, by: str = "batch_time",
 def centre_sets(centres: DataFrame, by: str = "batch_time") -> DataFrame:
     """One row per batch holding its centres as an array of (cluster, centre)."""
     return centres.groupBy(by).agg(
-        F.array_sort(F.collect_list(F.struct("cluster", "centre"))).alias("centres"))
+        F.sort_array(F.collect_list(F.struct("cluster", "centre"))).alias("centres"))
 
 
 def squared_distance(a: Column, b: Column) -> Column:
@@ -115,17 +117,22 @@ def cluster_sizes(centres: DataFrame, assigned: DataFrame, drawn: DataFrame,
                 F.coalesce("sampled", F.lit(0)).alias("sampled"))
 
 
-def cluster_examples(drawn: DataFrame, limit: int = EXAMPLES, by: str = "batch_time") -> DataFrame:
+def cluster_examples(drawn: DataFrame, limit: int = EXAMPLES, by: str = "batch_time",
+                     counted: bool = False) -> DataFrame:
     """The first ``limit`` draws of each cluster in draw order, with decoded labels.
 
     ``drawn`` carries the four feature weight texts; labels are decoded from
-    the text, never from the double.
+    the text, never from the double.  When ``counted``, each row also says how many
+    draws its cluster has in all (``sampled``).
     """
-    w = Window.partitionBy(by, "cluster").orderBy("draw")
+    cluster = Window.partitionBy(by, "cluster")
+    if counted:
+        drawn = drawn.withColumn("sampled", F.count(F.lit(1)).over(cluster))
+    w = cluster.orderBy("draw")
     labels = F.transform(F.array(*FEATURE_WEIGHTS), decode_weight)
     return drawn.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= limit) \
         .select(by, "cluster", F.col("pos").cast("int"), "msg_id", "features",
-                labels.alias("labels"))
+                labels.alias("labels"), *["sampled"] * counted)
 
 
 def _lloyd_round(weighted: DataFrame, sets: DataFrame, by: str, dims: int) -> DataFrame:
@@ -142,7 +149,7 @@ def _lloyd_round(weighted: DataFrame, sets: DataFrame, by: str, dims: int) -> Da
 
 
 def fit_batches(vectors: DataFrame, k: int = K, max_iter: int = MAX_ITER,
-                by: str = "batch_time", dims: int = 4) -> DataFrame:
+                by: str = "batch_time", dims: int = 4, whole: int = WHOLE) -> DataFrame:
     """Lloyd's k-means on every batch at once, starting from vectors picked by hash.
 
     Vectors are first folded into distinct vectors with their multiplicity
@@ -152,9 +159,8 @@ def fit_batches(vectors: DataFrame, k: int = K, max_iter: int = MAX_ITER,
     ascending order each round, so ties go to the same cluster as in the result.
     Clusters that lose all vectors are dropped, so no centre is empty.
 
-    A round passes on only each batch's centres.  A few rounds run in one job,
-    which writes them under the checkpoint root: lineage stays that short, and
-    only moving batches are carried on.
+    A batch with at most ``whole`` distinct vectors is sent to one task, which
+    runs all its rounds.  Larger batches stay spread over the tasks.
     """
     spark = vectors.sparkSession
     folder = run_folder(spark, "kmeans")
@@ -163,7 +169,29 @@ def fit_batches(vectors: DataFrame, k: int = K, max_iter: int = MAX_ITER,
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
 
-    weighted = stored(vectors.groupBy(by, "features").agg(F.count(F.lit(1)).alias("n")), "weighted")
+    weighted = stored(vectors.filter(F.col(by).isNotNull()).groupBy(by, "features")
+                      .agg(F.count(F.lit(1)).alias("n")), "weighted")
+    # There is at most one large batch for every ``whole`` vectors, so their keys are few.
+    large = F.broadcast(stored(weighted.groupBy(by).agg(F.count(F.lit(1)).alias("_distinct"))
+                               .filter(F.col("_distinct") > whole).select(by), "large"))
+    small = weighted.join(large, by, "left_anti").repartition(by) \
+        .sortWithinPartitions(by, F.xxhash64("features"), "features")
+    kind = weighted.schema[by].dataType.simpleString()
+    fits = stored(small.mapInArrow(partial(fit_sorted, by=by, k=k, max_iter=max_iter),
+                                   f"`{by}` {kind}, cluster int, centre array<double>, size bigint"), "small")
+    if large.isEmpty():
+        return fits
+    return fits.unionByName(_fit_spread(weighted.join(large, by, "left_semi"), k, max_iter, by, dims, stored))
+
+
+def _fit_spread(weighted: DataFrame, k: int, max_iter: int, by: str, dims: int,
+                stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The fits of batches whose vectors stay spread over the tasks.
+
+    A round passes on only each batch's centres.  A few rounds run in one job,
+    which writes them under the checkpoint root: lineage stays that short, and
+    only moving batches are carried on.
+    """
     sets = centre_sets(standin_centres(weighted, k, by, shuffled=True), by)
     done, rounds = [], 0
     while rounds < max_iter:

@@ -125,11 +125,11 @@ def cluster_report(vectors: DataFrame, centres: DataFrame, seed: int = C.SAMPLE_
     """
     stats = S.feature_stats(vectors, by)
     drawn = C.assign_clusters(C.sample_batches(vectors, seed, by), centres.select(by, "cluster", "centre"), by)
-    sampled = drawn.groupBy(by, "cluster").agg(F.count(F.lit(1)).alias("sampled"))
-    examples = C.cluster_examples(drawn, by=by).groupBy(by, "cluster").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "features", "labels"))).alias("ex"))
-    per_cluster = centres.join(sampled, [by, "cluster"], "left").join(examples, [by, "cluster"], "left")
-    per_batch = per_cluster.groupBy(by).agg(F.array_sort(F.collect_list(F.struct(
+    examples = C.cluster_examples(drawn, by=by, counted=True).groupBy(by, "cluster").agg(
+        F.max("sampled").alias("sampled"),
+        F.sort_array(F.collect_list(F.struct("pos", "features", "labels"))).alias("ex"))
+    per_cluster = centres.join(examples, [by, "cluster"], "left")
+    per_batch = per_cluster.groupBy(by).agg(F.sort_array(F.collect_list(F.struct(
         "cluster", "centre", F.coalesce("sampled", F.lit(0)).alias("sampled"),
         F.coalesce("ex", F.array().cast("array<struct<pos:int,features:array<double>,labels:array<string>>>"))
         .alias("ex")))).alias("cl"))

@@ -33,7 +33,8 @@ class BatchReports:
 
     Under ``root``: ``archive`` holds the typed trade legs, ``summary`` one row per
     reported batch, ``held-0`` and ``held-1`` by turns the messages that wait (and
-    ``parsed-0`` and ``parsed-1`` those that have just come).
+    ``parsed-0`` and ``parsed-1`` those that have just come, and ``vectors`` the vectors
+    of those reported last).
     Reports go to the broker's report topic.  All output belongs to a part, two for
     each micro-batch: one that ended normally, and one for ``finish``.  A repeated
     micro-batch replaces its own parts, so a restart neither skips nor repeats a batch.
@@ -66,7 +67,10 @@ class BatchReports:
 
     def _publish(self, closed: DataFrame, part: int) -> None:
         """Cluster closed batches and publish their reports."""
+        # The fit and each part of the report read the stored vectors, whose numbers are checked once.
         vectors = M.vectors_from_parsed(closed, keep=FEATURE_WEIGHTS)
+        vectors.write.mode("overwrite").parquet(f"{self.root}/vectors")
+        vectors = self.spark.read.schema(vectors.schema).parquet(f"{self.root}/vectors")
         centres = C.fit_batches(vectors.select("batch_time", "features"), self.k, self.max_iter)
         self.broker.publish(cluster_report(vectors, centres, self.seed), M.REPORT_TOPIC, part)
 
